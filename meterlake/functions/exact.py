@@ -81,6 +81,19 @@ def r2_sum(c: Column | str) -> Column:
     return sum_from_micros(micro_sum(c))
 
 
+def exact_total(c: Column | str) -> Column:
+    """Aggregate: sum of values given to the millionth, unrounded, independent of order.
+
+    The millionth sum is exact; the result is the double nearest to it.
+    """
+    return (micro_sum(c).cast("double") / float(MICROS_PER_UNIT))
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Aggregate: unrounded mean of values given to the millionth, independent of order."""
+    return micro_sum(c).cast("double") / (value_count(c).cast("double") * float(MICROS_PER_UNIT))
+
+
 def r2(c: Column | str) -> Column:
     """Row-level half-up rounding of a double to 2 places, on its decimal text."""
     return F.round(_col(c), 2)

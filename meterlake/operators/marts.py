@@ -104,7 +104,8 @@ def mart_revenue_trends(daily: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF
     rev_micros = micros("daily_revenue")
     prev = F.lag("daily_revenue", 1).over(by_date)
     return kept.select(
-        "*",
+        "trip_date", "pickup_month", "total_trips", "daily_revenue", "avg_fare", "avg_distance",
+        "active_pickup_zones",
         mean_from_micros(
             F.sum(rev_micros.cast(SUM_TYPE)).over(last7), F.count(rev_micros).over(last7)
         ).alias("revenue_7day_avg"),

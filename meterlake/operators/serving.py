@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.exact import r2_mean
+from meterlake.functions.exact import exact_mean, exact_total, r2_mean
 from meterlake.operators.marts import DEFAULT_CUTOFF
 
 
@@ -31,7 +31,7 @@ def kpi_totals(trends: DataFrame, cutoff: dt.date | str | None = DEFAULT_CUTOFF)
     """Total trips and revenue over the revenue-trend rows since the cutoff."""
     return _since(trends, cutoff).agg(
         F.sum("total_trips").cast("bigint").alias("total_trips"),
-        F.sum("daily_revenue").alias("total_revenue"),
+        exact_total("daily_revenue").alias("total_revenue"),
     )
 
 
@@ -168,7 +168,7 @@ def tip_rate_by_payment(payment_insights: DataFrame) -> DataFrame:
     """Plain, unrounded mean of the monthly tip rates per label, lowest first."""
     return (
         payment_insights.groupBy("payment_type_desc")
-        .agg(F.avg("tip_rate_pct").alias("avg_tip_rate_pct"))
+        .agg(exact_mean("tip_rate_pct").alias("avg_tip_rate_pct"))
         .orderBy(F.asc_nulls_last("avg_tip_rate_pct"), "payment_type_desc")
     )
 
