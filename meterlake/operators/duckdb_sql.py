@@ -95,11 +95,15 @@ PLAUSIBLE_PRED = (
     f"coalesce({MINUTES} > 0 AND {MINUTES} < 180, false) AND coalesce({SPEED} < 150, false)"
 )
 
-SILVER_CTES = f"""
-clean AS (SELECT {RAW_COLS} FROM yellow_trips WHERE {CLEAN_PRED}),
+def silver_ctes(source: str = "yellow_trips", keep: str = "", label: bool = True) -> str:
+    """`clean` and `silver` CTEs over `source`; `keep` lists extra leading columns."""
+    lead = f"{keep}, " if keep else ""
+    audit = "'yellow_taxi_2024_q1' AS source_file," if label else ""
+    return f"""
+clean AS (SELECT {lead}{RAW_COLS} FROM {source} WHERE {CLEAN_PRED}),
 silver AS (
-  SELECT {RAW_COLS},
-    'yellow_taxi_2024_q1' AS source_file,
+  SELECT {lead}{RAW_COLS},
+    {audit}
     {MINUTES} AS trip_duration_minutes,
     {SPEED} AS speed_mph,
     CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
@@ -118,6 +122,9 @@ silver AS (
   FROM clean WHERE {PLAUSIBLE_PRED}
 )"""
 
+
+SILVER_CTES = silver_ctes()
+
 HOURLY_SELECT = f"""
 SELECT pickup_month, pickup_day_of_week, pickup_hour, time_of_day, is_weekend,
   CAST(count(*) AS BIGINT) AS total_trips,

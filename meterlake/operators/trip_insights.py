@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import ntz_literal
 from meterlake.functions.exact import (
     SUM_TYPE,
     mean_from_micros,
@@ -157,8 +158,7 @@ def stray_timestamps(
     join against a silver table is needed.
     """
     pickup = F.col("tpep_pickup_datetime")
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    lo, hi = ntz_literal(start), ntz_literal(end)
     outside = raw.filter(pickup.isNotNull() & ((pickup < lo) | (pickup >= hi)))
     return outside.groupBy(
         F.year(pickup).alias("pickup_year"), F.month(pickup).alias("pickup_month")
