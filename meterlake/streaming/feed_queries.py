@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.plans import inputs
 from meterlake.plans.lake_jobs import lake_for
 from meterlake.streaming import feed_jobs as jobs
+from meterlake.streaming import trip_files
 
 FEED_FILES = "trip_feed.parquet"
 
@@ -68,3 +69,24 @@ def feed_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-partition message counts, redeliveries, malformed messages, offsets and delay."""
     return jobs.lag_monitor(inputs.feed(spark, data_dir))
+
+
+# Arriving trip files -------------------------------------------------------------
+
+TRIP_FILES = "yellow_trips.parquet"
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze built by the restartable file stream over the raw trip files."""
+    base = f"{lake_for(spark, data_dir).streams}/incremental_bronze"
+    trip_files.run_incremental_ingest(
+        spark, data_dir, f"{base}/bronze", f"{base}/checkpoint", file_glob=TRIP_FILES
+    )
+    return trip_files.read_incremental_bronze(spark, f"{base}/bronze")
+
+
+def gold_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summary kept current by merging the dates each arriving file touches."""
+    paths = trip_files.DailyMergePaths(f"{lake_for(spark, data_dir).streams}/daily_merge")
+    trip_files.run_daily_merge(spark, data_dir, paths, file_glob=TRIP_FILES)
+    return trip_files.read_daily(spark, paths)
