@@ -521,3 +521,38 @@ PAYMENT_BY_MONTH_SQL = _with(
     "SELECT pickup_month, payment_type_desc, total_trips, market_share_pct, total_revenue "
     "FROM mart_payment_insights ORDER BY pickup_month, total_trips DESC, payment_type_desc",
 )
+
+# Row counts of written tables -----------------------------------------------------
+
+_GOLD_COUNTS = """
+SELECT 'hourly_stats' AS t, count(*) AS n FROM hourly_stats
+UNION ALL SELECT 'location_stats', count(*) FROM location_stats
+UNION ALL SELECT 'payment_stats', count(*) FROM payment_stats
+UNION ALL SELECT 'daily_summary', count(*) FROM daily_summary"""
+_MART_COUNTS = """
+SELECT 'mart_peak_hours' AS t, count(*) AS n FROM mart_peak_hours
+UNION ALL SELECT 'mart_revenue_trends', count(*) FROM mart_revenue_trends
+UNION ALL SELECT 'mart_location_performance', count(*) FROM mart_location_performance
+UNION ALL SELECT 'mart_payment_insights', count(*) FROM mart_payment_insights"""
+
+WAREHOUSE_LOAD_COUNTS_SQL = _with(
+    GOLD_CTES, f"SELECT t AS table_name, CAST(n AS BIGINT) AS rows_loaded FROM ({_GOLD_COUNTS})"
+)
+REPLICATED_TABLE_COUNTS_SQL = _with(
+    MART_CTES,
+    f"SELECT 'public' AS table_schema, t AS table_name, CAST(n AS BIGINT) AS rows_copied FROM ({_GOLD_COUNTS}) "
+    f"UNION ALL SELECT 'analytics', t, CAST(n AS BIGINT) FROM ({_MART_COUNTS})",
+)
+PUBLISHED_LAYER_COUNTS_SQL = _with(
+    GOLD_CTES,
+    "SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS rows_published FROM yellow_trips "
+    "UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM silver "
+    f"UNION ALL SELECT 'gold', CAST(sum(n) AS BIGINT) FROM ({_GOLD_COUNTS})",
+)
+FULL_REFRESH_COUNTS_SQL = _with(
+    MART_CTES,
+    "SELECT 'bronze' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM yellow_trips "
+    "UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM silver "
+    f"UNION ALL SELECT t, CAST(n AS BIGINT) FROM ({_GOLD_COUNTS}) "
+    f"UNION ALL SELECT t, CAST(n AS BIGINT) FROM ({_MART_COUNTS})",
+)
