@@ -1,16 +1,16 @@
 """Parsing and validation of trip-feed messages.
 
-A message payload is parsed once into a VARIANT; every check and typed field
-then reads that variant with JVM-side expressions, so validation runs in
-whole-stage codegen for batch and streaming alike. `classify` adds the typed
-trip fields and a `reason` column that is NULL exactly for well-formed
-messages.
+Validation is a single projection of built-in JSON expressions (no Python),
+so it runs inside whole-stage codegen for batch and streaming alike.
+`classify` adds the typed trip fields and a `reason` column that is NULL
+exactly for well-formed messages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from meterlake.sources.schema import RAW_SCHEMA
 
@@ -18,88 +18,89 @@ STATUSES = ("completed", "corrected", "voided")
 VOIDED = "voided"
 # Times in payloads: `YYYY-MM-DD HH:MM:SS` with up to six fraction digits.
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_JSON_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-NUMBER_JSON_TYPES = INTEGER_JSON_TYPES + ("DOUBLE", "FLOAT")
+# Payload fields checked for being JSON text rather than for their typed parse.
+TEXT_FIELDS = ("trip_key", "status", "store_and_fwd_flag", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+_TIME_FIELDS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+# Strict JSON numbers: the text "NaN" is not a number.
+_STRICT = {"allowNonNumericNumbers": "false"}
 
 MESSAGE_ID = ["feed_partition", "feed_offset"]
 
 
-def _path(name: str) -> str:
-    return f"$.{name}"
-
-
-def _json_type(v: Column, name: str) -> Column:
-    """Variant type name of a payload field; NULL when absent, VOID for JSON null."""
-    return F.schema_of_variant(F.variant_get(v, _path(name), "variant"))
+def _typed_schema() -> StructType:
+    fields = [StructField("revision", IntegerType())]
+    for f in RAW_SCHEMA.fields:
+        t = StringType() if f.name in _TIME_FIELDS else f.dataType
+        fields.append(StructField(f.name, t))
+    return StructType(fields)
 
 
-def _is_absent_or_null(t: Column) -> Column:
-    return t.isNull() | (t == "VOID")
+def _text_schema() -> StructType:
+    names = ["trip_key", "status"] + [f.name for f in _typed_schema().fields]
+    return StructType([StructField(n, StringType()) for n in names])
 
 
-def _field(v: Column, name: str, spark_type: str) -> tuple[Column, Column]:
-    """(typed value, type is acceptable) for one raw trip field of the payload."""
-    t = _json_type(v, name)
-    absent = _is_absent_or_null(t)
-    if spark_type in ("int", "bigint"):
-        value = F.try_variant_get(v, _path(name), spark_type)
-        ok = t.isin(*INTEGER_JSON_TYPES) & value.isNotNull()
-    elif spark_type == "double":
-        value = F.try_variant_get(v, _path(name), "double")
-        ok = (t.isin(*NUMBER_JSON_TYPES) | t.startswith("DECIMAL")) & value.isNotNull()
-    elif spark_type == "timestamp_ntz":
-        text = F.try_variant_get(v, _path(name), "string")
-        value = text.try_cast("timestamp_ntz")
-        ok = (t == "STRING") & text.rlike(TIME_PATTERN) & value.isNotNull()
-    else:
-        value = F.try_variant_get(v, _path(name), "string")
-        ok = t == "STRING"
-    return F.when(ok, value), absent | ok
+def _is_json_text(v: Column, name: str) -> Column:
+    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")) == "STRING"
 
 
 def classify(messages: DataFrame) -> DataFrame:
     """The messages' own columns plus `revision`, `status`, the 19 raw fields and `reason`.
 
-    `reason` names the first failed rule and is NULL for a well-formed message.
+    The payload is parsed three ways in one projection: strictly typed (a
+    field whose JSON type does not fit its column comes back NULL), as text
+    (NULL only when the field is absent or JSON null), and as a VARIANT for
+    the few fields that must be JSON strings. A field present as text but
+    NULL when typed has the wrong type. `reason` names the first failed rule
+    and is NULL for a well-formed message.
     """
-    # Parsed once into its own column; every check below reads that column.
-    v = F.col("_v")
-    key_t, rev_t, status_t = _json_type(v, "trip_key"), _json_type(v, "revision"), _json_type(v, "status")
-    payload_key = F.try_variant_get(v, "$.trip_key", "string")
-    revision = F.try_variant_get(v, "$.revision", "int")
-    status = F.try_variant_get(v, "$.status", "string")
-
+    payload = F.col("payload")
+    parsed = messages.withColumns(
+        {
+            "_v": F.try_parse_json(payload),
+            "_t": F.from_json(payload, _typed_schema(), _STRICT),
+            "_s": F.from_json(payload, _text_schema()),
+        }
+    )
+    v, t, s = F.col("_v"), F.col("_t"), F.col("_s")
+    status = F.when(_is_json_text(v, "status"), s["status"])
     typed: dict[str, Column] = {}
     checks: list[tuple[Column, str]] = [
-        (F.col("payload").isNull() | (F.col("payload") == ""), "empty payload"),
+        (payload.isNull() | (payload == ""), "empty payload"),
         (v.isNull(), "payload is not JSON"),
-        (~F.schema_of_variant(v).startswith("OBJECT"), "payload is not a JSON object"),
+        (~payload.rlike(r"^\s*\{"), "payload is not a JSON object"),
         (F.col("trip_key").isNull(), "trip_key column is NULL"),
-        ((key_t != "STRING") | key_t.isNull(), "trip_key missing or not text"),
-        (payload_key != F.col("trip_key"), "trip_key differs from the message key"),
-        (~F.coalesce(rev_t.isin(*INTEGER_JSON_TYPES) & (revision >= 0), F.lit(False)),
-         "revision missing or not a non-negative integer"),
-        (~F.coalesce((status_t == "STRING") & status.isin(*STATUSES), F.lit(False)),
-         "status missing or unknown"),
+        (~_is_json_text(v, "trip_key"), "trip_key missing or not text"),
+        (s["trip_key"] != F.col("trip_key"), "trip_key differs from the message key"),
+        (~F.coalesce(t["revision"] >= 0, F.lit(False)), "revision missing or not a non-negative integer"),
+        (~F.coalesce(status.isin(*STATUSES), F.lit(False)), "status missing or unknown"),
     ]
     for f in RAW_SCHEMA.fields:
-        value, ok = _field(v, f.name, f.dataType.simpleString())
-        typed[f.name] = value.cast(f.dataType)
-        checks.append((~F.coalesce(ok, F.lit(False)), f"{f.name} has the wrong type"))
+        present = s[f.name].isNotNull()
+        if f.name in _TIME_FIELDS:
+            value = s[f.name].try_cast("timestamp_ntz")
+            ok = _is_json_text(v, f.name) & s[f.name].rlike(TIME_PATTERN) & value.isNotNull()
+        elif f.name in TEXT_FIELDS:
+            value = s[f.name]
+            ok = _is_json_text(v, f.name)
+        else:
+            value = t[f.name]
+            ok = value.isNotNull()
+        typed[f.name] = F.when(present & ok, value).cast(f.dataType)
+        checks.append((present & ~F.coalesce(ok, F.lit(False)), f"{f.name} has the wrong type"))
 
     reason = None
     for failed, text in checks:
         cond = F.coalesce(failed, F.lit(False))
         reason = F.when(cond, text) if reason is None else reason.when(cond, text)
 
-    with_v = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
-    return with_v.select(
+    return parsed.select(
         *messages.columns,
-        revision.alias("revision"),
+        t["revision"].alias("revision"),
         status.alias("status"),
         *[c.alias(n) for n, c in typed.items()],
         reason.alias("reason"),
-    ).drop("_v")
+    )
 
 
 TRIP_MESSAGE_COLUMNS = (
