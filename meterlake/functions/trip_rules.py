@@ -66,16 +66,25 @@ def cleaning_rules(rules: TripRules = DEFAULT_RULES) -> list[tuple[str, Column]]
     ]
 
 
-def _all(preds: list[Column]) -> Column:
+def _conjunction(preds: list[Column]) -> Column:
     out = preds[0]
     for p in preds[1:]:
         out = out & p
-    return F.coalesce(out, F.lit(False))
+    return out
+
+
+def cleaning_filter(rules: TripRules = DEFAULT_RULES) -> Column:
+    """The twelve rules as one plain conjunction, for `filter`.
+
+    Kept free of wrappers so Catalyst splits it into conjuncts and pushes the
+    comparisons into the Parquet scan; a NULL result drops the row.
+    """
+    return _conjunction([p for _, p in cleaning_rules(rules)])
 
 
 def passes_cleaning(rules: TripRules = DEFAULT_RULES) -> Column:
-    """True when a raw row passes all twelve cleaning rules (never NULL)."""
-    return _all([p for _, p in cleaning_rules(rules)])
+    """True when a raw row passes all twelve cleaning rules (never NULL), for flags and counts."""
+    return F.coalesce(cleaning_filter(rules), F.lit(False))
 
 
 def duration_minutes() -> Column:
@@ -99,10 +108,15 @@ def plausibility_rules(
     ]
 
 
-def passes_plausibility(rules: TripRules = DEFAULT_RULES) -> Column:
-    """True when a row with derived features has a plausible duration and speed."""
+def plausibility_filter(rules: TripRules = DEFAULT_RULES) -> Column:
+    """Duration and speed rules over the derived feature columns, for `filter`."""
     preds = plausibility_rules(F.col("trip_duration_minutes"), F.col("speed_mph"), rules)
-    return _all([p for _, p in preds])
+    return _conjunction([p for _, p in preds])
+
+
+def passes_plausibility(rules: TripRules = DEFAULT_RULES) -> Column:
+    """True when a row with derived features has a plausible duration and speed (never NULL)."""
+    return F.coalesce(plausibility_filter(rules), F.lit(False))
 
 
 def time_of_day(hour: Column) -> Column:

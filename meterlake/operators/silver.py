@@ -15,10 +15,11 @@ from meterlake.functions.exact import round_ratio
 from meterlake.functions.trip_rules import (
     DEFAULT_RULES,
     TripRules,
+    cleaning_filter,
     cleaning_rules,
     duration_minutes,
     passes_cleaning,
-    passes_plausibility,
+    plausibility_filter,
     plausibility_rules,
     speed_mph,
     trip_features,
@@ -42,7 +43,7 @@ def add_ingestion_metadata(
 
 def clean_trips(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Rows passing all twelve cleaning rules; values and repeats unchanged."""
-    return df.filter(passes_cleaning(rules))
+    return df.filter(cleaning_filter(rules))
 
 
 def add_features(df: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def add_features(df: DataFrame) -> DataFrame:
 
 def plausible_trips(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Rows with 0 < duration < 180 minutes and speed under 150 mph."""
-    return df.filter(passes_plausibility(rules))
+    return df.filter(plausibility_filter(rules))
 
 
 def silver_from_bronze(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.trip_rules import passes_cleaning
+from meterlake.functions.trip_rules import cleaning_filter, passes_cleaning
 from meterlake.operators import gold as gold_ops
 from meterlake.operators import marts as mart_ops
 from meterlake.operators import quality
@@ -128,7 +128,7 @@ def write_silver(bronze: DataFrame, path: str) -> SilverReport:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(passes_cleaning()).alias("cleaned"),
     )
-    silver = plausible_trips(add_features(counted.filter(passes_cleaning()))).select(*SILVER_COLUMNS)
+    silver = plausible_trips(add_features(counted.filter(cleaning_filter()))).select(*SILVER_COLUMNS)
     silver = silver.observe(after, F.count(F.lit(1)).alias("rows"))
     silver.write.mode("overwrite").partitionBy("pickup_month").parquet(path)
     report = SilverReport(
