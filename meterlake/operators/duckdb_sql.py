@@ -556,3 +556,28 @@ FULL_REFRESH_COUNTS_SQL = _with(
     f"UNION ALL SELECT t, CAST(n AS BIGINT) FROM ({_GOLD_COUNTS}) "
     f"UNION ALL SELECT t, CAST(n AS BIGINT) FROM ({_MART_COUNTS})",
 )
+
+# Further trip queries --------------------------------------------------------------
+
+ZONE_PAIR_DEMAND_SQL = _with(
+    SILVER_CTES,
+    f"""
+SELECT s.PULocationID, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
+  s.DOLocationID, dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone,
+  CAST(count(*) AS BIGINT) AS total_trips, {r2_sum('s.total_amount')} AS total_revenue,
+  {r2_mean('s.fare_amount')} AS avg_fare, {r2_mean('s.trip_distance')} AS avg_distance
+FROM silver s
+LEFT JOIN taxi_zones pz ON pz.LocationID = s.PULocationID
+LEFT JOIN taxi_zones dz ON dz.LocationID = s.DOLocationID
+GROUP BY s.PULocationID, pz.Borough, pz.Zone, s.DOLocationID, dz.Borough, dz.Zone""",
+)
+
+TIP_BEHAVIOUR_BY_HOUR_SQL = _with(
+    SILVER_CTES,
+    f"""
+SELECT pickup_hour, is_weekend, CAST(count(*) AS BIGINT) AS card_trips,
+  CAST(count_if(tip_amount > 0) AS BIGINT) AS tipped_trips,
+  {round_ratio('count_if(tip_amount > 0) * 100', 'count(*)')} AS tipped_share_pct,
+  {r2_mean('tip_percentage')} AS avg_tip_pct
+FROM silver WHERE payment_type = 1 GROUP BY pickup_hour, is_weekend""",
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import ntz_literal
 from meterlake.functions.exact import (
+    round_ratio,
     SUM_TYPE,
     mean_from_micros,
     micros,
@@ -166,3 +167,52 @@ def stray_timestamps(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(is_silver()).alias("silver_rows"),
     )
+
+
+def zone_pair_demand(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue, mean fare and mean distance per (pickup zone, dropoff zone), with names.
+
+    Trips are reduced to one row per zone pair first (at most the square of
+    the zone count), then both ends are named from the lookup.
+    """
+    per_pair = silver.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        r2_sum("total_amount").alias("total_revenue"),
+        r2_mean("fare_amount").alias("avg_fare"),
+        r2_mean("trip_distance").alias("avg_distance"),
+    )
+    lookup = broadcast_if_small(zones.select("LocationID", "Borough", "Zone"))
+    pu = lookup.select(
+        F.col("LocationID").alias("PULocationID"),
+        F.col("Borough").alias("pickup_borough"),
+        F.col("Zone").alias("pickup_zone"),
+    )
+    do = lookup.select(
+        F.col("LocationID").alias("DOLocationID"),
+        F.col("Borough").alias("dropoff_borough"),
+        F.col("Zone").alias("dropoff_zone"),
+    )
+    return (
+        per_pair.join(pu, "PULocationID", "left")
+        .join(do, "DOLocationID", "left")
+        .select(
+            "PULocationID", "pickup_borough", "pickup_zone",
+            "DOLocationID", "dropoff_borough", "dropoff_zone",
+            "total_trips", "total_revenue", "avg_fare", "avg_distance",
+        )
+    )
+
+
+def tip_behaviour_by_hour(silver: DataFrame) -> DataFrame:
+    """Card trips per hour and day type: how many, the share tipped, and the mean tip percentage.
+
+    Cash tips are not recorded, so only card trips (payment code 1) count.
+    """
+    card = silver.filter(F.col("payment_type") == 1)
+    return card.groupBy("pickup_hour", "is_weekend").agg(
+        F.count(F.lit(1)).alias("card_trips"),
+        F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+        r2_mean("tip_percentage").alias("avg_tip_pct"),
+    ).withColumn(
+        "tipped_share_pct", round_ratio(F.col("tipped_trips") * 100, F.col("card_trips"))
+    ).select("pickup_hour", "is_weekend", "card_trips", "tipped_trips", "tipped_share_pct", "avg_tip_pct")

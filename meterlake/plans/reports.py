@@ -94,6 +94,16 @@ def stray_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_insights.stray_timestamps(inputs.raw_trips(spark, data_dir))
 
 
+def zone_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination demand with zone and borough names."""
+    return trip_insights.zone_pair_demand(inputs.silver(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+def tip_behaviour_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card tipping per hour and day type."""
+    return trip_insights.tip_behaviour_by_hour(inputs.silver(spark, data_dir))
+
+
 # Dashboard -----------------------------------------------------------------
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,3 +148,20 @@ FEED_LAG_MONITOR_SQL = (
     "FROM classified c JOIN copies p USING (feed_partition) LEFT JOIN delays d USING (feed_partition) "
     "GROUP BY c.feed_partition"
 )
+
+_FIRST_MICROS = micros("f.total_amount")
+_NOW_MICROS = f"CASE WHEN c.status <> 'voided' THEN {micros('c.total_amount')} END"
+FEED_CORRECTION_IMPACT_SQL = (
+    f"WITH {_CLASSIFIED.strip()},\n"
+    "first_msg AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY trip_key "
+    "ORDER BY revision, published_at, feed_offset, feed_partition) = 1)\n"
+    "SELECT CAST(f.tpep_pickup_datetime AS DATE) AS trip_date, CAST(count(*) AS BIGINT) AS first_trips, "
+    "CAST(count_if(c.status <> 'voided') AS BIGINT) AS current_trips, "
+    "CAST(count_if(c.status = 'corrected') AS BIGINT) AS corrected_trips, "
+    "CAST(count_if(c.status = 'voided') AS BIGINT) AS voided_trips, "
+    f"coalesce({sum_from_micros(f'sum({_FIRST_MICROS})')}, CAST(0 AS DOUBLE)) AS first_revenue, "
+    f"coalesce({sum_from_micros(f'sum({_NOW_MICROS})')}, CAST(0 AS DOUBLE)) AS current_revenue, "
+    f"{sum_from_micros(f'coalesce(sum({_NOW_MICROS}), 0) - coalesce(sum({_FIRST_MICROS}), 0)')} "
+    "AS revenue_change "
+    "FROM first_msg f JOIN current_all c USING (trip_key) GROUP BY 1"
+)

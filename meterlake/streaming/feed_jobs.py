@@ -440,3 +440,42 @@ def lag_monitor(feed: DataFrame) -> DataFrame:
         F.max("feed_offset").alias("max_offset"),
         F.max(F.when(ok, delay_s)).alias("max_delay_seconds"),
     )
+
+
+def correction_impact(feed: DataFrame) -> DataFrame:
+    """Per pickup date of the first message: trips and revenue as first reported and as now.
+
+    For each trip the first message (lowest revision, then earliest publish)
+    and the winning message are found in one aggregation by trip_key;
+    corrected and voided winners are counted, and revenue is summed exactly
+    for both views. A trip's date is the pickup date of its first message.
+    """
+    good = well_formed(classify(feed.dropDuplicates(MESSAGE_ID)))
+    cols = [c for c in good.columns if c != "trip_key"]
+    first_order = F.struct(
+        F.col("revision"), F.col("published_at"), F.col("feed_offset"), F.col("feed_partition")
+    )
+    last_order = F.struct("revision", "published_at", "feed_offset", "feed_partition")
+    per_trip = good.groupBy("trip_key").agg(
+        F.min_by(F.struct(*cols), first_order).alias("first"),
+        F.max_by(F.struct(*cols), last_order).alias("now"),
+    )
+    live = F.col("now.status") != VOIDED
+    first_total = micros(F.col("first.total_amount")).cast(SUM_TYPE)
+    now_total = F.when(live, micros(F.col("now.total_amount"))).cast(SUM_TYPE)
+    per_day = per_trip.groupBy(F.to_date("first.tpep_pickup_datetime").alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("first_trips"),
+        F.count_if(live).alias("current_trips"),
+        F.count_if(F.col("now.status") == "corrected").alias("corrected_trips"),
+        F.count_if(F.col("now.status") == VOIDED).alias("voided_trips"),
+        F.sum(first_total).alias("first_micros"),
+        F.sum(now_total).alias("now_micros"),
+    )
+    return per_day.select(
+        "trip_date", "first_trips", "current_trips", "corrected_trips", "voided_trips",
+        F.coalesce(sum_from_micros(F.col("first_micros")), F.lit(0.0)).alias("first_revenue"),
+        F.coalesce(sum_from_micros(F.col("now_micros")), F.lit(0.0)).alias("current_revenue"),
+        sum_from_micros(
+            F.coalesce(F.col("now_micros"), F.lit(0)) - F.coalesce(F.col("first_micros"), F.lit(0))
+        ).alias("revenue_change"),
+    )

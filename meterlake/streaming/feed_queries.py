@@ -71,6 +71,11 @@ def feed_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.lag_monitor(inputs.feed(spark, data_dir))
 
 
+def feed_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date: trips and revenue as first reported against the current state."""
+    return jobs.correction_impact(inputs.feed(spark, data_dir))
+
+
 # Arriving trip files -------------------------------------------------------------
 
 TRIP_FILES = "yellow_trips.parquet"
