@@ -91,12 +91,16 @@ def lake_root(spark: SparkSession, data_dir: str) -> str:
     """Stable lake folder for the inputs in `data_dir`, under the shared root.
 
     Reruns over the same inputs write to the same place and so replace their
-    earlier outputs; other inputs get their own folder.
+    earlier outputs; other inputs get their own folder. The folder also names
+    the library version, so stream checkpoints written by another version are
+    never resumed by this one.
     """
+    from meterlake import __version__
+
     norm = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     tag = os.path.basename(norm.rstrip("/")) or "data"
     digest = hashlib.sha1(norm.encode()).hexdigest()[:10]
-    return f"{shared_root(spark)}/meterlake/{tag}-{digest}"
+    return f"{shared_root(spark)}/meterlake-{__version__}/{tag}-{digest}"
 
 
 def local_path(path: str) -> str:

@@ -158,20 +158,23 @@ def run_ingest(
     """Parse and validate every available feed file; land good and bad messages.
 
     Runs as two file-sink queries (messages and quarantine) with their own
-    checkpoints, each processing everything available and then stopping.
+    checkpoints, started together; each processes everything available and
+    then stops.
     """
+    queries = []
     for name, pick, columns in (
         ("messages", well_formed, TRIP_MESSAGE_COLUMNS),
         ("quarantine", malformed, QUARANTINE_COLUMNS),
     ):
         stream = pick(classify(deduplicated(feed_source(spark, source_dir, file_glob, max_files_per_trigger))))
-        query = (
+        queries.append(
             stream.select(*columns)
             .writeStream.format("parquet")
             .option("checkpointLocation", paths.checkpoint(name))
             .trigger(availableNow=True)
             .start(paths.table(name))
         )
+    for query in queries:
         _finish(query, timeout_s)
 
 
