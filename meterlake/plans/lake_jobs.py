@@ -25,7 +25,7 @@ from meterlake.operators.silver import (
     plausible_trips,
 )
 from meterlake.plans import inputs
-from meterlake.sources.lake import lake_root, read_layer, write_layer
+from meterlake.sources.lake import lake_root, write_layer
 from meterlake.sources.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 log = logging.getLogger(__name__)

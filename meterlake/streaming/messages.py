@@ -117,8 +117,3 @@ def well_formed(classified: DataFrame) -> DataFrame:
 
 def malformed(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
-
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (feed_partition, feed_offset); redelivered copies are identical."""
-    return messages.dropDuplicates(MESSAGE_ID)
