@@ -422,26 +422,27 @@ def read_hourly(spark: SparkSession, paths: FeedPaths) -> DataFrame:
 def lag_monitor(feed: DataFrame) -> DataFrame:
     """Per feed partition: messages, redeliveries, malformed, offsets and worst delay.
 
-    Delivered rows are first reduced to one row per message id (counting its
-    copies); classification and the per-partition aggregate follow.
+    Every delivered row is classified where it is read (copies are identical,
+    so they classify alike); then only fixed-width facts per message id
+    (copies, malformed, delay) are aggregated, so payload text never enters a
+    shuffle or a sort.
     """
-    per_message = feed.groupBy(*MESSAGE_ID).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("trip_key").alias("trip_key"),
-        F.first("payload").alias("payload"),
-        F.first("published_at").alias("published_at"),
-    )
-    counted = classify(per_message)
+    c = classify(feed)
     ok = F.col("reason").isNull() & F.col("tpep_dropoff_datetime").isNotNull()
     delay_us = F.timestamp_diff("MICROSECOND", F.col("tpep_dropoff_datetime"), F.col("published_at"))
     delay_s = F.call_function("div", delay_us, F.lit(1_000_000))
-    return counted.groupBy("feed_partition").agg(
+    per_message = c.groupBy(*MESSAGE_ID).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(F.col("reason").isNotNull()).alias("bad"),
+        F.max(F.when(ok, delay_s)).alias("delay"),
+    )
+    return per_message.groupBy("feed_partition").agg(
         F.count(F.lit(1)).alias("messages"),
         (F.sum("copies") - F.count(F.lit(1))).alias("redeliveries"),
-        F.count_if(F.col("reason").isNotNull()).alias("malformed"),
+        F.count_if("bad").alias("malformed"),
         F.min("feed_offset").alias("min_offset"),
         F.max("feed_offset").alias("max_offset"),
-        F.max(F.when(ok, delay_s)).alias("max_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
     )
 
 
@@ -453,15 +454,18 @@ def correction_impact(feed: DataFrame) -> DataFrame:
     corrected and voided winners are counted, and revenue is summed exactly
     for both views. A trip's date is the pickup date of its first message.
     """
-    good = well_formed(classify(feed.dropDuplicates(MESSAGE_ID)))
-    cols = [c for c in good.columns if c != "trip_key"]
+    # Copies of a message are identical and the aggregation below picks one
+    # message per trip, so redeliveries need no separate pass.
+    good = well_formed(classify(feed))
+    first_cols = F.struct("tpep_pickup_datetime", "total_amount")
+    now_cols = F.struct("status", "total_amount")
     first_order = F.struct(
         F.col("revision"), F.col("published_at"), F.col("feed_offset"), F.col("feed_partition")
     )
     last_order = F.struct("revision", "published_at", "feed_offset", "feed_partition")
     per_trip = good.groupBy("trip_key").agg(
-        F.min_by(F.struct(*cols), first_order).alias("first"),
-        F.max_by(F.struct(*cols), last_order).alias("now"),
+        F.min_by(first_cols, first_order).alias("first"),
+        F.max_by(now_cols, last_order).alias("now"),
     )
     live = F.col("now.status") != VOIDED
     first_total = micros(F.col("first.total_amount")).cast(SUM_TYPE)
