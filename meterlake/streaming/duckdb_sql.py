@@ -165,3 +165,11 @@ FEED_CORRECTION_IMPACT_SQL = (
     "AS revenue_change "
     "FROM first_msg f JOIN current_all c USING (trip_key) GROUP BY 1"
 )
+
+FEED_OFFSET_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT feed_partition, feed_offset FROM trip_feed),
+l AS (SELECT feed_partition, feed_offset,
+        lag(feed_offset) OVER (PARTITION BY feed_partition ORDER BY feed_offset) AS prev FROM ids)
+SELECT feed_partition, prev + 1 AS gap_start, feed_offset - 1 AS gap_end,
+  feed_offset - prev - 1 AS missing
+FROM l WHERE feed_offset - prev > 1"""

@@ -26,7 +26,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -486,3 +486,41 @@ def correction_impact(feed: DataFrame) -> DataFrame:
             F.coalesce(F.col("now_micros"), F.lit(0)) - F.coalesce(F.col("first_micros"), F.lit(0))
         ).alias("revenue_change"),
     )
+
+
+OFFSET_BLOCK = 1_000_000
+
+
+def offset_gaps(feed: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Ranges of offsets missing inside each feed partition, between its lowest and highest offset.
+
+    Offsets are cut into fixed blocks so that no task ever orders more than
+    `block` offsets, however large one feed partition grows: gaps inside a
+    block come from a window over that block, and gaps that straddle blocks
+    from a window over the per-block minimum and maximum.
+    """
+    ids = feed.select("feed_partition", "feed_offset").distinct().withColumn(
+        "block", F.call_function("div", F.col("feed_offset"), F.lit(block))
+    )
+    prev = F.lag("feed_offset").over(Window.partitionBy("feed_partition", "block").orderBy("feed_offset"))
+    inner = (
+        ids.withColumn("prev", prev)
+        .filter(F.col("feed_offset") - F.col("prev") > 1)
+        .select(
+            "feed_partition",
+            (F.col("prev") + 1).alias("gap_start"),
+            (F.col("feed_offset") - 1).alias("gap_end"),
+        )
+    )
+    bounds = ids.groupBy("feed_partition", "block").agg(
+        F.min("feed_offset").alias("lo"), F.max("feed_offset").alias("hi")
+    )
+    prev_hi = F.lag("hi").over(Window.partitionBy("feed_partition").orderBy("block"))
+    across = (
+        bounds.withColumn("prev_hi", prev_hi)
+        .filter(F.col("lo") - F.col("prev_hi") > 1)
+        .select("feed_partition", (F.col("prev_hi") + 1).alias("gap_start"), (F.col("lo") - 1).alias("gap_end"))
+    )
+    return inner.unionByName(across).withColumn(
+        "missing", F.col("gap_end") - F.col("gap_start") + 1
+    )

@@ -76,6 +76,11 @@ def feed_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.correction_impact(inputs.feed(spark, data_dir))
 
 
+def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges missing inside each feed partition."""
+    return jobs.offset_gaps(inputs.feed(spark, data_dir))
+
+
 # Arriving trip files -------------------------------------------------------------
 
 TRIP_FILES = "yellow_trips.parquet"
