@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import diff, duckdb_for, rows_of_duckdb, rows_of_spark
 from meterlake.operators import duckdb_sql as sql
 from meterlake.operators.quality import sample_rows
-from meterlake.plans import inputs, lake_jobs, pipeline, reports, warehouse_jobs
+from meterlake.plans import inputs, lake_jobs, refresh, reports, warehouse_jobs
 from meterlake.sources import warehouse as wh_io
 from meterlake.sources.lake import read_raw
 from meterlake.sources.schema import RAW_COLUMNS
@@ -54,8 +54,8 @@ def test_cleaning_filters_reach_the_scan_and_no_python_runs(spark, sf0001):
 
 
 def test_full_refresh_reruns_to_the_same_counts(spark, sf0001):
-    first = sorted(pipeline.full_refresh(spark, sf0001).collect())
-    second = sorted(pipeline.full_refresh(spark, sf0001).collect())
+    first = sorted(refresh.full_refresh(spark, sf0001).collect())
+    second = sorted(refresh.full_refresh(spark, sf0001).collect())
     assert first == second
     want = rows_of_duckdb(duckdb_for(sf0001), sql.FULL_REFRESH_COUNTS_SQL)
     a, b = diff([tuple(r) for r in first], want)
@@ -64,13 +64,13 @@ def test_full_refresh_reruns_to_the_same_counts(spark, sf0001):
 
 def test_publish_twice_leaves_one_copy(spark, sf0001):
     lake = lake_jobs.lake_for(spark, sf0001)
-    pipeline.publish_layer(spark, sf0001)
-    rows = dict(pipeline.publish_layer(spark, sf0001).collect())
+    refresh.publish_layer(spark, sf0001)
+    rows = dict(refresh.publish_layer(spark, sf0001).collect())
     published = spark.read.parquet(f"{lake.published}/silver")
     assert published.count() == rows["silver"]
     assert os.path.isdir(f"{lake.published}/silver/pickup_month=1".removeprefix("file:"))
     back = os.path.join(lake.root, "fetched_bronze")
-    assert pipeline.fetch_layer(spark, f"{lake.published}/bronze", back, "bronze") == rows["bronze"]
+    assert refresh.fetch_layer(spark, f"{lake.published}/bronze", back, "bronze") == rows["bronze"]
 
 
 def test_warehouse_keeps_declared_types_across_reloads(spark, sf0001):
