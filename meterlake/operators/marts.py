@@ -152,3 +152,21 @@ def mart_payment_insights(payment: DataFrame) -> DataFrame:
         round_ratio(micros("avg_tip") * 100, micros("avg_fare")).alias("tip_rate_pct"),
         round_ratio(F.col("total_trips") * 100, month_trips).alias("market_share_pct"),
     )
+
+
+def register_views(gold: dict[str, DataFrame], marts: dict[str, DataFrame] | None = None) -> list[str]:
+    """Expose staging projections (and marts, when given) as temporary views for SQL users.
+
+    Staging is a view over each gold table (`stg_<table>`); marts keep their
+    own names. Returns the view names created.
+    """
+    staging = {
+        "stg_hourly_stats": stg_hourly_stats(gold["hourly_stats"]),
+        "stg_location_stats": stg_location_stats(gold["location_stats"]),
+        "stg_payment_stats": stg_payment_stats(gold["payment_stats"]),
+        "stg_daily_summary": stg_daily_summary(gold["daily_summary"]),
+    }
+    views = dict(staging, **(marts or {}))
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -140,3 +140,22 @@ def test_enforce_raises_only_when_asked(spark):
     res = spark.createDataFrame([("a", "FAIL")], "check string, status string")
     with pytest.raises(quality.QualityCheckFailed):
         quality.enforce(res)
+
+
+def test_views_and_invariants_on_real_trips(spark, sf001):
+    from meterlake.operators import gold as gold_ops
+    from meterlake.plans import inputs
+    from meterlake.plans.lake_jobs import build_marts
+
+    silver = inputs.silver(spark, sf001)
+    gold = gold_ops.build_gold(silver)
+    names = marts.register_views(gold, build_marts(gold))
+    assert "stg_location_stats" in names and "mart_payment_insights" in names
+    shares = spark.sql(
+        "SELECT pickup_month, sum(market_share_pct) AS s FROM mart_payment_insights GROUP BY pickup_month"
+    ).collect()
+    assert all(abs(r.s - 100) <= 0.05 for r in shares)
+    assert spark.sql("SELECT count(*) FROM stg_location_stats WHERE pu_location_id IS NULL").first()[0] == 0
+    n = silver.count()
+    assert spark.sql("SELECT sum(total_trips) FROM stg_hourly_stats").first()[0] == n
+    assert spark.sql("SELECT sum(total_trips) FROM mart_peak_hours").first()[0] == n

@@ -118,3 +118,20 @@ def test_sample_is_seeded_and_a_sub_multiset(spark, sf001):
     assert abs(a.count() - target) <= 5 * target ** 0.5
     assert a.exceptAll(silver).count() == 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_warehouse_query_reads_served_rows(spark, sf0001):
+    warehouse_jobs.load_warehouse(spark, sf0001)
+    wh = warehouse_jobs.warehouse_for(spark, sf0001)
+    got = wh_io.read_query(spark, wh, 'SELECT count(*) AS n FROM "public".daily_summary').first()[0]
+    assert got == inputs.gold_table(spark, sf0001, "daily_summary").count()
+
+
+def test_registered_streams_rerun_without_duplicates(spark, sf0001):
+    from meterlake.streaming import feed_queries
+
+    first = feed_queries.incremental_ingest(spark, sf0001).count()
+    again = feed_queries.incremental_ingest(spark, sf0001).count()
+    raw = inputs.raw_trips(spark, sf0001).count()
+    assert first == again == raw
+    assert feed_queries.gold_daily_merge(spark, sf0001).count() == feed_queries.gold_daily_merge(spark, sf0001).count()
