@@ -119,12 +119,18 @@ def kpi_busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row: totals since the cutoff, average fare and busiest hour.
+
+    hourly_stats has at most one row per month, weekday and hour (2,016), so
+    it is checkpointed once and feeds both the average fare and the peak-hour
+    mart instead of being aggregated from the trips twice.
+    """
     silver = inputs.silver(spark, data_dir)
-    gold = gold_ops.build_gold(silver)
+    hourly = gold_ops.hourly_stats(silver).checkpoint()
     return serving.kpi_overview(
-        marts.mart_revenue_trends(gold["daily_summary"]),
-        gold["hourly_stats"],
-        marts.mart_peak_hours(gold["hourly_stats"]),
+        marts.mart_revenue_trends(gold_ops.daily_summary(silver)),
+        hourly,
+        marts.mart_peak_hours(hourly),
     )
 
 
