@@ -581,3 +581,23 @@ SELECT pickup_hour, is_weekend, CAST(count(*) AS BIGINT) AS card_trips,
   {r2_mean('tip_percentage')} AS avg_tip_pct
 FROM silver WHERE payment_type = 1 GROUP BY pickup_hour, is_weekend""",
 )
+
+REFUND_SUMMARY_SQL = f"""
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+  CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month,
+  CAST(count(*) AS BIGINT) AS raw_rows,
+  CAST(count_if(total_amount < 0) AS BIGINT) AS refund_rows,
+  coalesce({r2_sum('CASE WHEN total_amount < 0 THEN -total_amount END')}, CAST(0 AS DOUBLE)) AS refunded_amount,
+  CAST(count_if(fare_amount = 0) AS BIGINT) AS zero_fare_rows
+FROM yellow_trips GROUP BY 1, 2"""
+
+BOROUGH_HOURLY_SPEED_SQL = _with(
+    SILVER_CTES,
+    f"""
+SELECT z.Borough, s.pickup_hour, CAST(count(*) AS BIGINT) AS total_trips,
+  {r2_mean('s.speed_mph')} AS avg_speed_mph,
+  {r2_mean('s.trip_duration_minutes')} AS avg_duration_minutes,
+  {r2_mean('s.trip_distance')} AS avg_distance
+FROM silver s LEFT JOIN taxi_zones z ON z.LocationID = s.PULocationID
+GROUP BY z.Borough, s.pickup_hour""",
+)

@@ -216,3 +216,51 @@ def tip_behaviour_by_hour(silver: DataFrame) -> DataFrame:
     ).withColumn(
         "tipped_share_pct", round_ratio(F.col("tipped_trips") * 100, F.col("card_trips"))
     ).select("pickup_hour", "is_weekend", "card_trips", "tipped_trips", "tipped_share_pct", "avg_tip_pct")
+
+
+def refund_summary(raw: DataFrame) -> DataFrame:
+    """Refund rows (negative total) and zero-fare rows per calendar year and month of pickup.
+
+    Refunds are removed by cleaning; this keeps them visible. Amounts are
+    exact sums of the refunded totals, reported as positive numbers. Rows
+    without a pickup time form their own (NULL) month.
+    """
+    pickup = F.col("tpep_pickup_datetime")
+    refund = F.col("total_amount") < 0
+    return raw.groupBy(
+        F.year(pickup).alias("pickup_year"), F.month(pickup).alias("pickup_month")
+    ).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(refund).alias("refund_rows"),
+        F.coalesce(r2_sum(F.when(refund, -F.col("total_amount"))), F.lit(0.0)).alias("refunded_amount"),
+        F.count_if(F.col("fare_amount") == 0).alias("zero_fare_rows"),
+    )
+
+
+def borough_hourly_speed(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean speed, duration and distance per pickup borough and hour, for congestion views.
+
+    Trips are reduced to one row per (zone, hour) with exact partial sums
+    before the zone lookup is joined.
+    """
+    per_zone = silver.groupBy("PULocationID", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[
+            expr
+            for c in ("speed_mph", "trip_duration_minutes", "trip_distance")
+            for expr in (
+                F.sum(micros(c).cast(SUM_TYPE)).alias(f"{c}_micros"),
+                F.count(micros(c)).alias(f"{c}_n"),
+            )
+        ],
+    )
+    lookup = broadcast_if_small(zones.select(F.col("LocationID").alias("PULocationID"), "Borough"))
+    joined = per_zone.join(lookup, "PULocationID", "left")
+    return joined.groupBy("Borough", "pickup_hour").agg(
+        F.sum("trips").alias("total_trips"),
+        mean_from_micros(F.sum("speed_mph_micros"), F.sum("speed_mph_n")).alias("avg_speed_mph"),
+        mean_from_micros(
+            F.sum("trip_duration_minutes_micros"), F.sum("trip_duration_minutes_n")
+        ).alias("avg_duration_minutes"),
+        mean_from_micros(F.sum("trip_distance_micros"), F.sum("trip_distance_n")).alias("avg_distance"),
+    )

@@ -104,6 +104,16 @@ def tip_behaviour_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_insights.tip_behaviour_by_hour(inputs.silver(spark, data_dir))
 
 
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds and zero fares per calendar month of the raw trips."""
+    return trip_insights.refund_summary(inputs.raw_trips(spark, data_dir))
+
+
+def borough_hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed, duration and distance per pickup borough and hour."""
+    return trip_insights.borough_hourly_speed(inputs.silver(spark, data_dir), inputs.zones(spark, data_dir))
+
+
 # Dashboard -----------------------------------------------------------------
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
