@@ -219,7 +219,16 @@ def merge_messages(
     buckets (silver feed) and touched dates (daily revenue) from absolute
     state, so replaying a batch is harmless.
     """
-    new = winners(batch.select(*TRIP_MESSAGE_COLUMNS)).withColumn("key_bucket", _bucket(buckets))
+    # The batch is read several times below; keep one copy of it (bounded by the batch size).
+    batch = batch.select(*TRIP_MESSAGE_COLUMNS).persist()
+    try:
+        _merge_persisted(spark, batch, paths, buckets)
+    finally:
+        batch.unpersist()
+
+
+def _merge_persisted(spark: SparkSession, batch: DataFrame, paths: FeedPaths, buckets: int) -> None:
+    new = winners(batch).withColumn("key_bucket", _bucket(buckets))
     touched = sorted(r[0] for r in new.select("key_bucket").distinct().collect())
     if not touched:
         return
