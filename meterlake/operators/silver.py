@@ -24,7 +24,7 @@ from meterlake.functions.trip_rules import (
     speed_mph,
     trip_features,
 )
-from meterlake.sources.schema import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
+from meterlake.sources.schema import RAW_COLUMNS, SILVER_COLUMNS
 
 DEFAULT_BATCH_LABEL = "yellow_taxi_2024_q1"
 
@@ -137,17 +137,3 @@ def rejection_reasons(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
     ]
     return counts.select(F.inline(F.array(*rows)))
 
-
-__all__ = [
-    "BRONZE_COLUMNS",
-    "DEFAULT_BATCH_LABEL",
-    "add_features",
-    "add_ingestion_metadata",
-    "clean_trips",
-    "cleaning_audit",
-    "is_silver",
-    "plausible_trips",
-    "rejection_reasons",
-    "silver_from_bronze",
-    "silver_from_raw",
-]

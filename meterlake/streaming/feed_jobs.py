@@ -44,6 +44,7 @@ from meterlake.streaming.messages import (
     malformed,
     well_formed,
 )
+from meterlake.streaming.runtime import await_query, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -107,19 +108,6 @@ class FeedPaths:
         return self.table("hourly_demand")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _finish(query, timeout_s: float | None) -> None:
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
-
-
 # Ingest ----------------------------------------------------------------------
 
 def feed_source(
@@ -175,7 +163,7 @@ def run_ingest(
             .start(paths.table(name))
         )
     for query in queries:
-        _finish(query, timeout_s)
+        await_query(query, timeout_s)
 
 
 def read_messages(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -232,7 +220,7 @@ def _merge_persisted(spark: SparkSession, batch: DataFrame, paths: FeedPaths, bu
     touched = sorted(r[0] for r in new.select("key_bucket").distinct().collect())
     if not touched:
         return
-    have_current = _exists(spark, paths.current)
+    have_current = path_exists(spark, paths.current)
     if have_current:
         old = (
             spark.read.parquet(paths.current)
@@ -249,6 +237,7 @@ def _merge_persisted(spark: SparkSession, batch: DataFrame, paths: FeedPaths, bu
     if old_dates is not None:
         date_rows = date_rows.unionByName(old_dates)
     touched_dates = [r[0] for r in date_rows.distinct().collect()]
+    log.info("feed merge: %d key buckets and %d pickup dates touched", len(touched), len(touched_dates))
 
     merged = (
         winners(candidates.drop("key_bucket"))
@@ -326,7 +315,7 @@ def refresh_daily(spark: SparkSession, paths: FeedPaths, dates: list) -> None:
     if None in dates:
         want = want | F.col("tpep_pickup_datetime").isNull()
     fresh = daily_from_current(current.filter(want))
-    if _exists(spark, paths.daily):
+    if path_exists(spark, paths.daily):
         old = spark.read.parquet(paths.daily)
         keep = F.lit(True)
         if real:
@@ -348,7 +337,7 @@ def run_upsert(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query, timeout_s)
+    await_query(query, timeout_s)
 
 
 def read_daily(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -394,7 +383,7 @@ def hourly_demand_stream(
 
 def _upsert_hourly(spark: SparkSession, batch: DataFrame, paths: FeedPaths) -> None:
     rows = batch
-    if _exists(spark, paths.hourly):
+    if path_exists(spark, paths.hourly):
         old = spark.read.parquet(paths.hourly)
         rows = old.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
     rows.checkpoint().coalesce(1).write.mode("overwrite").parquet(paths.hourly)
@@ -417,7 +406,7 @@ def run_hourly_demand(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query, timeout_s)
+    await_query(query, timeout_s)
 
 
 def read_hourly(spark: SparkSession, paths: FeedPaths) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.gold import daily_summary
 from meterlake.operators.silver import DEFAULT_BATCH_LABEL, add_ingestion_metadata, silver_from_raw
 from meterlake.sources.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_SCHEMA
-from meterlake.streaming.feed_jobs import _exists, _finish
+from meterlake.streaming.runtime import await_query, path_exists
 
 DAILY_COLUMNS = [
     "trip_date", "pickup_month", "total_trips", "daily_revenue", "avg_distance", "avg_fare",
@@ -60,7 +60,7 @@ def run_incremental_ingest(
         .trigger(availableNow=True)
         .start(bronze_path)
     )
-    _finish(query, timeout_s)
+    await_query(query, timeout_s)
 
 
 def read_incremental_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -109,7 +109,7 @@ def merge_daily_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int,
     )
     seen = spark.read.parquet(paths.seen).filter(F.col("trip_date").isin(touched))
     fresh = daily_summary(seen.drop("trip_date", "batch_id")).select(*DAILY_COLUMNS)
-    if _exists(spark, paths.daily):
+    if path_exists(spark, paths.daily):
         old = spark.read.parquet(paths.daily).filter(~F.col("trip_date").isin(touched))
         fresh = old.select(*DAILY_COLUMNS).unionByName(fresh)
     fresh.checkpoint().coalesce(1).write.mode("overwrite").parquet(paths.daily)
@@ -131,7 +131,7 @@ def run_daily_merge(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query, timeout_s)
+    await_query(query, timeout_s)
 
 
 def read_daily(spark: SparkSession, paths: DailyMergePaths) -> DataFrame:
