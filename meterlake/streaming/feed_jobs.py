@@ -68,7 +68,7 @@ SILVER_FEED_COLUMNS = ["trip_key"] + [f.name for f in RAW_SCHEMA.fields] + FEATU
 DEFAULT_BUCKETS = 64
 DEFAULT_DEDUP_HORIZON = "7 days"
 DEFAULT_LATENESS = dt.timedelta(hours=2)
-DEFAULT_WINDOW_STATE_HORIZON = "3 days"
+DEFAULT_WINDOW_STATE_HORIZON = "7 days"
 
 
 @dataclass(frozen=True)
