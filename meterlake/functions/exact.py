@@ -81,6 +81,28 @@ def r2_sum(c: Column | str) -> Column:
     return sum_from_micros(micro_sum(c))
 
 
+def whole_sixtieths(c: Column | str) -> Column:
+    """A value that is a whole number of sixtieths (minutes from whole seconds), as that number."""
+    c = _col(c)
+    return F.when(F.abs(c) < FINITE_LIMIT, F.round(c * 60.0).cast("long"))
+
+
+def r2_mean_sixtieths(c: Column | str) -> Column:
+    """Aggregate: exact mean of values that are whole sixtieths, rounded half up to 2 places.
+
+    Trip durations are whole seconds over 60, which millionths cannot hold
+    exactly; summing the seconds keeps the mean exact.
+    """
+    s = whole_sixtieths(c)
+    return mean_of_sixtieths(F.sum(s.cast(SUM_TYPE)), F.count(s))
+
+
+def mean_of_sixtieths(sixtieths_total: Column, n: Column, places: int = 2) -> Column:
+    """Exact mean rounded half up from a sum of sixtieths and a value count."""
+    scale = 10**places
+    return F.when(n > 0, half_up_div(sixtieths_total * scale, n * 60) / float(scale))
+
+
 def exact_total(c: Column | str) -> Column:
     """Aggregate: sum of values given to the millionth, unrounded, independent of order.
 

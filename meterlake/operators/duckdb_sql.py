@@ -22,10 +22,19 @@ FEATURE_COLS = (
 DBL = "CAST({} AS DOUBLE)"
 
 
+def is_nan(x: str) -> str:
+    """NaN test that DuckDB cannot fold away from Parquet statistics (which omit NaN)."""
+    return f"coalesce(lower(CAST({x} AS VARCHAR)) LIKE '%nan%', false)"
+
+
+def is_non_finite(x: str) -> str:
+    return f"coalesce(regexp_matches(lower(CAST({x} AS VARCHAR)), 'nan|inf'), false)"
+
+
 def micros(x: str) -> str:
     return (
         f"(CASE WHEN abs({x}) < 1e12 THEN "
-        f"CAST(floor(({x}) * CAST(1000000 AS DOUBLE) + CAST(0.5 AS DOUBLE)) AS BIGINT) END)"
+        f"TRY_CAST(floor(({x}) * CAST(1000000 AS DOUBLE) + CAST(0.5 AS DOUBLE)) AS BIGINT) END)"
     )
 
 
@@ -50,6 +59,14 @@ def r2_mean(x: str) -> str:
     return mean_from_micros(f"sum({m})", f"count({m})")
 
 
+def r2_mean_sixtieths(x: str) -> str:
+    s = f"(CASE WHEN abs({x}) < 1e12 THEN TRY_CAST(round(({x}) * CAST(60 AS DOUBLE)) AS BIGINT) END)"
+    return (
+        f"(CASE WHEN count({s}) > 0 THEN "
+        f"{half_up_div(f'sum({s}) * 100', f'count({s}) * 60')} / CAST(100 AS DOUBLE) END)"
+    )
+
+
 def r2_sum(x: str) -> str:
     return sum_from_micros(f"sum({micros(x)})")
 
@@ -68,11 +85,15 @@ def round_ratio(num: str, den: str) -> str:
 
 
 def r2_row(x: str) -> str:
-    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)"
+    """Half-up rounding on the decimal text; NaN and infinities pass through unchanged."""
+    return (
+        f"(CASE WHEN {is_non_finite(x)} THEN {x} "
+        f"ELSE CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) END)"
+    )
 
 
 CLEAN_RULES = [
-    ("fare_amount > 0", "fare_amount > 0 AND fare_amount < CAST('inf' AS DOUBLE)"),
+    ("fare_amount > 0", f"fare_amount > 0 AND NOT {is_non_finite('fare_amount')}"),
     ("trip_distance > 0", "trip_distance > 0"),
     ("trip_distance < 500", "trip_distance < 500"),
     ("total_amount > 0", "total_amount > 0"),
@@ -129,7 +150,7 @@ HOURLY_SELECT = f"""
 SELECT pickup_month, pickup_day_of_week, pickup_hour, time_of_day, is_weekend,
   CAST(count(*) AS BIGINT) AS total_trips,
   {r2_mean('trip_distance')} AS avg_distance_miles,
-  {r2_mean('trip_duration_minutes')} AS avg_duration_minutes,
+  {r2_mean_sixtieths('trip_duration_minutes')} AS avg_duration_minutes,
   {r2_mean('fare_amount')} AS avg_fare,
   {r2_sum('total_amount')} AS total_revenue,
   {r2_mean('tip_percentage')} AS avg_tip_pct,
@@ -290,7 +311,7 @@ PROFILE_OVERVIEW_SQL = (
 PROFILE_DESCRIBE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, CAST(count(v) AS BIGINT) AS value_count, avg(v) AS mean,
   stddev_samp(v) AS stddev, min(v) AS min_value, max(v) AS max_value
-FROM (SELECT CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS v FROM yellow_trips)"""
+FROM (SELECT CASE WHEN NOT {is_nan(f'CAST({c} AS DOUBLE)')} THEN CAST({c} AS DOUBLE) END AS v FROM yellow_trips)"""
     for c in ("fare_amount", "trip_distance", "passenger_count", "tip_amount", "total_amount")
 )
 
@@ -382,19 +403,19 @@ BRONZE_PARTITION_COUNTS_SQL = (
 )
 
 _SILVER_CHECKS = [
-    ("fare_amount is positive", "NOT isnan(fare_amount) AND fare_amount > 0", 100),
-    ("trip_distance is positive", "NOT isnan(trip_distance) AND trip_distance > 0", 100),
-    ("trip_distance under 500 miles", "NOT isnan(trip_distance) AND trip_distance < 500", 100),
+    ("fare_amount is positive", f"NOT {is_nan('fare_amount')} AND fare_amount > 0", 100),
+    ("trip_distance is positive", f"NOT {is_nan('trip_distance')} AND trip_distance > 0", 100),
+    ("trip_distance under 500 miles", f"NOT {is_nan('trip_distance')} AND trip_distance < 500", 100),
     ("passenger_count between 1 and 8", "passenger_count BETWEEN 1 AND 8", 100),
-    ("total_amount is positive", "NOT isnan(total_amount) AND total_amount > 0", 100),
+    ("total_amount is positive", f"NOT {is_nan('total_amount')} AND total_amount > 0", 100),
     ("tpep_pickup_datetime not null", "tpep_pickup_datetime IS NOT NULL", 100),
     ("tpep_dropoff_datetime not null", "tpep_dropoff_datetime IS NOT NULL", 100),
-    ("trip_duration_minutes is positive", "NOT isnan(trip_duration_minutes) AND trip_duration_minutes > 0", 100),
-    ("trip_duration under 180 minutes", "NOT isnan(trip_duration_minutes) AND trip_duration_minutes < 180", 100),
-    ("speed_mph under 150", "NOT isnan(speed_mph) AND speed_mph < 150", 100),
+    ("trip_duration_minutes is positive", f"NOT {is_nan('trip_duration_minutes')} AND trip_duration_minutes > 0", 100),
+    ("trip_duration under 180 minutes", f"NOT {is_nan('trip_duration_minutes')} AND trip_duration_minutes < 180", 100),
+    ("speed_mph under 150", f"NOT {is_nan('speed_mph')} AND speed_mph < 150", 100),
     ("PULocationID not null", "PULocationID IS NOT NULL", 100),
     ("payment_type is valid code", "payment_type IN (1, 2, 3, 4, 5, 6)", 99),
-    ("tip_percentage between 0 and 200", "NOT isnan(tip_percentage) AND tip_percentage BETWEEN 0 AND 200", 100),
+    ("tip_percentage between 0 and 200", f"NOT {is_nan('tip_percentage')} AND tip_percentage BETWEEN 0 AND 200", 100),
 ]
 _CHECK_ROWS = "\nUNION ALL\n".join(
     f"SELECT {i} AS ord, '{name}' AS check_name, count_if(coalesce(({pred}), false)) AS passing, "
@@ -408,11 +429,11 @@ SELECT check_name AS "check", CASE WHEN passing * 100 >= total * need THEN 'PASS
 FROM ({_CHECK_ROWS}) c"""
 DQ_SILVER_CHECKS_SQL = _with(SILVER_CTES, SILVER_CHECKS_SELECT)
 
-GOLD_CHECKS_SELECT = """
+GOLD_CHECKS_SELECT = f"""
 SELECT 'No null trip_date' AS "check", CASE WHEN count_if(trip_date IS NULL) = 0 THEN 'PASS' ELSE 'FAIL' END AS status, '' AS detail FROM daily_summary
 UNION ALL SELECT 'total_trips always positive', CASE WHEN count_if(NOT coalesce(total_trips > 0, false)) = 0 THEN 'PASS' ELSE 'FAIL' END, '' FROM daily_summary
-UNION ALL SELECT 'daily_revenue always positive', CASE WHEN count_if(NOT coalesce(NOT isnan(daily_revenue) AND daily_revenue > 0, false)) = 0 THEN 'PASS' ELSE 'FAIL' END, '' FROM daily_summary
-UNION ALL SELECT 'avg_fare is reasonable', CASE WHEN count_if(NOT coalesce(NOT isnan(avg_fare) AND avg_fare > 0 AND avg_fare < 500, false)) = 0 THEN 'PASS' ELSE 'FAIL' END, '' FROM daily_summary
+UNION ALL SELECT 'daily_revenue always positive', CASE WHEN count_if(NOT coalesce(NOT {is_nan('daily_revenue')} AND daily_revenue > 0, false)) = 0 THEN 'PASS' ELSE 'FAIL' END, '' FROM daily_summary
+UNION ALL SELECT 'avg_fare is reasonable', CASE WHEN count_if(NOT coalesce(NOT {is_nan('avg_fare')} AND avg_fare > 0 AND avg_fare < 500, false)) = 0 THEN 'PASS' ELSE 'FAIL' END, '' FROM daily_summary
 UNION ALL SELECT 'No duplicate dates',
   CASE WHEN count(DISTINCT trip_date) + (CASE WHEN count_if(trip_date IS NULL) > 0 THEN 1 ELSE 0 END) = count(*) THEN 'PASS' ELSE 'FAIL' END,
   '(' || CAST(count(DISTINCT trip_date) AS VARCHAR) || ' unique dates)' FROM daily_summary"""
@@ -596,7 +617,7 @@ BOROUGH_HOURLY_SPEED_SQL = _with(
     f"""
 SELECT z.Borough, s.pickup_hour, CAST(count(*) AS BIGINT) AS total_trips,
   {r2_mean('s.speed_mph')} AS avg_speed_mph,
-  {r2_mean('s.trip_duration_minutes')} AS avg_duration_minutes,
+  {r2_mean_sixtieths('s.trip_duration_minutes')} AS avg_duration_minutes,
   {r2_mean('s.trip_distance')} AS avg_distance
 FROM silver s LEFT JOIN taxi_zones z ON z.LocationID = s.PULocationID
 GROUP BY z.Borough, s.pickup_hour""",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.exact import r2_mean, r2_sum
+from meterlake.functions.exact import r2_mean, r2_mean_sixtieths, r2_sum
 
 GOLD_TABLES = ("hourly_stats", "location_stats", "payment_stats", "daily_summary")
 
@@ -40,7 +40,7 @@ def hourly_stats(silver: DataFrame) -> DataFrame:
     ).agg(
         _trips().alias("total_trips"),
         r2_mean("trip_distance").alias("avg_distance_miles"),
-        r2_mean("trip_duration_minutes").alias("avg_duration_minutes"),
+        r2_mean_sixtieths("trip_duration_minutes").alias("avg_duration_minutes"),
         r2_mean("fare_amount").alias("avg_fare"),
         r2_sum("total_amount").alias("total_revenue"),
         r2_mean("tip_percentage").alias("avg_tip_pct"),

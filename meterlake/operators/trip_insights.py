@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import ntz_literal
 from meterlake.functions.exact import (
+    mean_of_sixtieths,
     round_ratio,
+    whole_sixtieths,
     SUM_TYPE,
     mean_from_micros,
     micros,
@@ -243,24 +245,25 @@ def borough_hourly_speed(silver: DataFrame, zones: DataFrame) -> DataFrame:
     Trips are reduced to one row per (zone, hour) with exact partial sums
     before the zone lookup is joined.
     """
+    secs = whole_sixtieths("trip_duration_minutes")
     per_zone = silver.groupBy("PULocationID", "pickup_hour").agg(
         F.count(F.lit(1)).alias("trips"),
         *[
             expr
-            for c in ("speed_mph", "trip_duration_minutes", "trip_distance")
+            for c in ("speed_mph", "trip_distance")
             for expr in (
                 F.sum(micros(c).cast(SUM_TYPE)).alias(f"{c}_micros"),
                 F.count(micros(c)).alias(f"{c}_n"),
             )
         ],
+        F.sum(secs.cast(SUM_TYPE)).alias("duration_seconds"),
+        F.count(secs).alias("duration_n"),
     )
     lookup = broadcast_if_small(zones.select(F.col("LocationID").alias("PULocationID"), "Borough"))
     joined = per_zone.join(lookup, "PULocationID", "left")
     return joined.groupBy("Borough", "pickup_hour").agg(
         F.sum("trips").alias("total_trips"),
         mean_from_micros(F.sum("speed_mph_micros"), F.sum("speed_mph_n")).alias("avg_speed_mph"),
-        mean_from_micros(
-            F.sum("trip_duration_minutes_micros"), F.sum("trip_duration_minutes_n")
-        ).alias("avg_duration_minutes"),
+        mean_of_sixtieths(F.sum("duration_seconds"), F.sum("duration_n")).alias("avg_duration_minutes"),
         mean_from_micros(F.sum("trip_distance_micros"), F.sum("trip_distance_n")).alias("avg_distance"),
     )
