@@ -50,3 +50,14 @@ def test_order_and_partitioning_do_not_matter(spark):
     one = spark.createDataFrame(values, "x double").coalesce(1).agg(r2_sum("x")).first()[0]
     many = spark.createDataFrame(values[::-1], "x double").repartition(7).agg(r2_sum("x")).first()[0]
     assert one == many == 200100.0
+
+
+def test_duration_means_are_exact_in_seconds(spark):
+    from meterlake.functions.exact import r2_mean_sixtieths
+
+    # Ten made-up durations (in seconds) whose exact mean is 1.005 minutes: a tie
+    # that rounding each value to the millionth first would push below 1.005.
+    seconds = [59, 59, 59, 60, 60, 60, 60, 60, 60, 66]
+    df = spark.createDataFrame([(s / 60,) for s in seconds], "m double")
+    assert df.agg(r2_mean_sixtieths("m")).first()[0] == 1.01
+    assert df.agg(r2_mean("m")).first()[0] == 1.0
