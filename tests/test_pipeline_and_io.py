@@ -135,3 +135,23 @@ def test_registered_streams_rerun_without_duplicates(spark, sf0001):
     raw = inputs.raw_trips(spark, sf0001).count()
     assert first == again == raw
     assert feed_queries.gold_daily_merge(spark, sf0001).count() == feed_queries.gold_daily_merge(spark, sf0001).count()
+
+
+def test_published_layer_round_trips_row_for_row(spark, sf0001):
+    lake = lake_jobs.lake_for(spark, sf0001)
+    refresh.publish_layer(spark, sf0001)
+    back = os.path.join(lake.root, "fetched_silver")
+    refresh.fetch_layer(spark, f"{lake.published}/silver", back, "silver")
+    original = lake_jobs.read_silver(spark, lake.silver)
+    fetched = lake_jobs.read_silver(spark, back)
+    assert original.exceptAll(fetched).count() == 0 and fetched.exceptAll(original).count() == 0
+
+
+def test_reconciliation_flags_a_gold_table_that_lost_trips(spark, sf0001):
+    from meterlake.operators import gold as gold_ops
+
+    silver = inputs.silver(spark, sf0001)
+    gold = gold_ops.build_gold(silver)
+    gold["location_stats"] = gold["location_stats"].filter(F.col("PULocationID") != 138)
+    got = {r.table_name: r.balanced for r in gold_ops.gold_reconciliation(silver, gold).collect()}
+    assert got == {"hourly_stats": True, "location_stats": False, "payment_stats": True, "daily_summary": True}
