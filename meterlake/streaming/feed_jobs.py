@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from meterlake.functions.clock import as_clock, as_instant, ntz_literal
@@ -44,7 +45,7 @@ from meterlake.streaming.messages import (
     malformed,
     well_formed,
 )
-from meterlake.streaming.runtime import await_query, path_exists
+from meterlake.streaming.runtime import path_exists, settle, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -142,12 +143,13 @@ def run_ingest(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     timeout_s: float | None = None,
-) -> None:
+    every: str | None = None,
+) -> list[StreamingQuery]:
     """Parse and validate every available feed file; land good and bad messages.
 
     Runs as two file-sink queries (messages and quarantine) with their own
     checkpoints, started together; each processes everything available and
-    then stops.
+    then stops, or keeps running every `every` (the queries are returned).
     """
     queries = []
     for name, pick, columns in (
@@ -155,15 +157,13 @@ def run_ingest(
         ("quarantine", malformed, QUARANTINE_COLUMNS),
     ):
         stream = pick(classify(deduplicated(feed_source(spark, source_dir, file_glob, max_files_per_trigger))))
-        queries.append(
+        writer = (
             stream.select(*columns)
             .writeStream.format("parquet")
             .option("checkpointLocation", paths.checkpoint(name))
-            .trigger(availableNow=True)
-            .start(paths.table(name))
         )
-    for query in queries:
-        await_query(query, timeout_s)
+        queries.append(start_stream(writer, every, paths.table(name)))
+    return settle(queries, every, timeout_s)
 
 
 def read_messages(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -327,17 +327,18 @@ def refresh_daily(spark: SparkSession, paths: FeedPaths, dates: list) -> None:
 
 
 def run_upsert(
-    spark: SparkSession, paths: FeedPaths, buckets: int = DEFAULT_BUCKETS, timeout_s: float | None = None
-) -> None:
+    spark: SparkSession,
+    paths: FeedPaths,
+    buckets: int = DEFAULT_BUCKETS,
+    timeout_s: float | None = None,
+    every: str | None = None,
+) -> list[StreamingQuery]:
     """Merge every landed message not yet applied into the current-trips table."""
     stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(paths.messages)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _id: merge_messages(spark, df, paths, buckets))
-        .option("checkpointLocation", paths.checkpoint("upsert"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_query(query, timeout_s)
+    writer = stream.writeStream.foreachBatch(
+        lambda df, _id: merge_messages(spark, df, paths, buckets)
+    ).option("checkpointLocation", paths.checkpoint("upsert"))
+    return settle([start_stream(writer, every)], every, timeout_s)
 
 
 def read_daily(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -395,18 +396,17 @@ def run_hourly_demand(
     lateness: dt.timedelta = DEFAULT_LATENESS,
     state_horizon: str = DEFAULT_WINDOW_STATE_HORIZON,
     timeout_s: float | None = None,
-) -> None:
+    every: str | None = None,
+) -> list[StreamingQuery]:
     """Update the hourly demand table from landed messages (update mode, merged by window)."""
     stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(paths.messages)
-    query = (
+    writer = (
         hourly_demand_stream(stream, lateness, state_horizon)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, _id: _upsert_hourly(spark, df, paths))
         .option("checkpointLocation", paths.checkpoint("hourly"))
-        .trigger(availableNow=True)
-        .start()
     )
-    await_query(query, timeout_s)
+    return settle([start_stream(writer, every)], every, timeout_s)
 
 
 def read_hourly(spark: SparkSession, paths: FeedPaths) -> DataFrame:

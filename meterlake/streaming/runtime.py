@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -19,3 +19,19 @@ def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_stream(writer: DataStreamWriter, every: str | None = None, path: str | None = None) -> StreamingQuery:
+    """Start a stream that processes what is available and stops, or, with `every`
+    (for example "1 minute"), keeps running with a processing-time trigger."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(path) if path else writer.start()
+
+
+def settle(queries: list[StreamingQuery], every: str | None, timeout_s: float | None) -> list[StreamingQuery]:
+    """Wait for available-now queries; return continuous ones to the caller still running."""
+    if every:
+        return queries
+    for query in queries:
+        await_query(query, timeout_s)
+    return []

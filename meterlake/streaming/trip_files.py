@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.gold import daily_summary
 from meterlake.operators.silver import DEFAULT_BATCH_LABEL, add_ingestion_metadata, silver_from_raw
 from meterlake.sources.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_SCHEMA
-from meterlake.streaming.runtime import await_query, path_exists
+from meterlake.streaming.runtime import path_exists, settle, start_stream
 
 DAILY_COLUMNS = [
     "trip_date", "pickup_month", "total_trips", "daily_revenue", "avg_distance", "avg_fare",
@@ -45,22 +46,22 @@ def run_incremental_ingest(
     batch_label: str = DEFAULT_BATCH_LABEL,
     max_files_per_trigger: int | None = None,
     timeout_s: float | None = None,
-) -> None:
-    """Append every not-yet-ingested file to bronze (partitioned by vendor), then stop.
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Append every not-yet-ingested file to bronze (partitioned by vendor), then stop
+    (or keep running every `every`; the query is returned).
 
     ingestion_timestamp is the time of the micro-batch that wrote the row.
     """
     rows = add_ingestion_metadata(
         trip_file_source(spark, source_dir, file_glob, max_files_per_trigger), batch_label
     )
-    query = (
+    writer = (
         rows.writeStream.format("parquet")
         .partitionBy("VendorID")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(bronze_path)
     )
-    await_query(query, timeout_s)
+    return settle([start_stream(writer, every, bronze_path)], every, timeout_s)
 
 
 def read_incremental_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -122,16 +123,15 @@ def run_daily_merge(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     timeout_s: float | None = None,
-) -> None:
-    """Apply every not-yet-applied trip file to the daily summary, then stop."""
-    query = (
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Apply every not-yet-applied trip file to the daily summary, then stop (or keep running)."""
+    writer = (
         trip_file_source(spark, source_dir, file_glob, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, bid: merge_daily_batch(spark, df, bid, paths))
         .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    await_query(query, timeout_s)
+    return settle([start_stream(writer, every)], every, timeout_s)
 
 
 def read_daily(spark: SparkSession, paths: DailyMergePaths) -> DataFrame:

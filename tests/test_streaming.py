@@ -109,3 +109,19 @@ def test_incremental_ingest_and_daily_merge_across_restarts(spark, sf001, scratc
     landed = trip_files.read_incremental_bronze(spark, bronze).select(*raw_cols)
     _same(landed, con, f"SELECT {sql.RAW_COLS} FROM yellow_trips")
     _same(trip_files.read_daily(spark, merge), con, sql.GOLD_DAILY_SUMMARY_SQL)
+
+
+def test_feed_streams_keep_running_with_a_processing_time_trigger(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "feed")
+    os.makedirs(src)
+    _split(os.path.join(sf0001, "trip_feed.parquet"), src, 2, "feed")
+    paths = jobs.FeedPaths(os.path.join(scratch_dir, "lake"))
+    running = jobs.run_ingest(spark, src, paths, every="1 second")
+    try:
+        assert len(running) == 2 and all(q.isActive for q in running)
+        for q in running:
+            q.processAllAvailable()
+    finally:
+        for q in running:
+            q.stop()
+    _same(jobs.read_messages(spark, paths), duckdb_for(sf0001), feed_sql.FEED_INGEST_SQL)
