@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -75,15 +74,13 @@ def tokenized_pieces(
     ]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoding(tokenizer_path).encode
+        encode = byte_level_encoding(tokenizer_path).encode_to_numpy
         for part, texts in text_slices(batches, text_column):
             rows: list[int] = []
             found: list[tuple[int, int, int, int]] = []
             pieces: list[np.ndarray] = []
             for row, text in enumerate(texts):
-                ids = array("I", encode(text, allowed_special="all"))
-                ids.append(end_id)
-                ids = np.frombuffer(ids, np.uint32).astype("<u4", copy=False)
+                ids = np.append(encode(text, allowed_special="all"), np.uint32(end_id)).astype("<u4", copy=False)
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append(row)
