@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.packing import pack_documents
 
 
@@ -14,3 +15,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 2048 tokens."""
     return pack_documents(spark, _table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates on two-word shingles."""
+    return near_duplicates(spark, _table(spark, data_dir, "documents"), shingle=2)
