@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.packing import pack_documents
+from meterlake.llm.quality_rules import judge_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates on two-word shingles."""
     return near_duplicates(spark, _table(spark, data_dir, "documents"), shingle=2)
+
+
+def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text counts, the probability that it is good, and whether it is kept."""
+    return judge_documents(spark, _table(spark, data_dir, "documents"))
