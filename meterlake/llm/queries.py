@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.llm.licenses import find_licenses
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.packing import pack_documents
 from meterlake.llm.quality_rules import judge_documents
+from meterlake.llm.secrets import find_secrets, spans_text
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +29,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its text counts, the probability that it is good, and whether it is kept."""
     return judge_documents(spark, _table(spark, data_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its secrets; three kinds are also counted, and their spans hashed."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    counts = [
+        F.expr(f"size(filter(secrets, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
+    base = F.sha2(spans_text("secrets", ("assign", "access", "hex")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, spans_text("secrets").alias("spans"), "secrets")
+
+
+def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licenses that it names or quotes."""
+    return find_licenses(_table(spark, data_dir, "documents"))
