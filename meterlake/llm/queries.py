@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.llm.cotraining import classify_documents
 from meterlake.llm.licenses import find_licenses
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.packing import pack_documents
@@ -45,3 +46,8 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licenses that it names or quotes."""
     return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def documents_by_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its quality as learnt from the table of labels."""
+    return classify_documents(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
