@@ -179,6 +179,15 @@ def fit_views(described: DataFrame, rounds: int = 3) -> list[View] | None:
     return views
 
 
+def _described(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Both views of every document, with its label or null."""
+    views = docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string")).mapInArrow(
+        _describe,
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_view binary, page_view binary, evidence double",
+    )
+    return views.join(labels, "doc_id", "left")
+
+
 def classify_documents(
     spark: SparkSession,
     docs: DataFrame,
@@ -186,22 +195,21 @@ def classify_documents(
     label_column: str = "quality",
     rounds: int = 3,
     least_odds: float = 0.0,
+    learn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Every document with the log odds of both views, their combined `quality` (0 to 1) and `kept`.
 
     `docs` has doc_id, text, source and lang; `labels` has doc_id and 1 for good, 0 for bad
-    documents. Documents are kept if the sum of log odds, PRIOR_ODDS included, is at least `least_odds`. Null texts
+    documents. The views learn from `docs` or, if given, from the documents `learn_from`, which
+    may hold bad ones that are gone from `docs`. Documents are kept if the sum of log odds, PRIOR_ODDS included, is at least `least_odds`. Null texts
     and names count as empty. Null labels are ignored; of several labels of a document the
     largest counts. If good or bad labels are missing, nothing can be learnt: the odds are
     null, quality is 1 and every document is kept.
     """
     shared_root(spark)
-    described = docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string")).mapInArrow(
-        _describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_view binary, page_view binary, evidence double"
-    )
-    known = labels.groupBy("doc_id").agg(F.max(F.col(label_column).cast("int")).alias("label"))
-    described = described.join(known, "doc_id", "left").checkpoint()
-    views = fit_views(described, rounds)
+    labels = labels.groupBy("doc_id").agg(F.max(F.col(label_column).cast("int")).alias("label"))
+    described = _described(docs, labels).checkpoint()
+    views = fit_views(described if learn_from is None else _described(learn_from, labels).checkpoint(), rounds)
     if views is None:
         return described.select(
             "doc_id", *(F.lit(None).cast("double").alias(c) for c in ("text_odds", "page_odds")),

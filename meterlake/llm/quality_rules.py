@@ -173,8 +173,11 @@ def judge_documents(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     )
 
 
-def keep_good_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents that `judge_documents` keeps, with all their columns. Texts are not shuffled."""
-    signals = text_signals(docs, docs.columns, text_column)
-    weights = fit_rule_weights(signals)
-    return signals.filter(~_base_failed() & (weights.probability() >= 0.5)).select("row.*")
+def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents that `judge_documents` keeps, with all their columns; those without an id stay.
+
+    Counts are written before they are compared, since a filter on them would be planned with
+    every count worked out anew for each comparison.
+    """
+    dropped = judge_documents(spark, docs).filter("NOT kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
