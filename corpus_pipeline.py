@@ -17,12 +17,16 @@ from meterlake.sources.lake import shared_root
 
 def reject_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the weighed quality rules."""
-    return quality_rules.keep_good_documents(docs)
+    return quality_rules.keep_good_documents(spark, docs)
 
 
 def reject_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the classifier, trained on the table of labels, holds to be bad."""
-    return cotraining.keep_good_documents(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drops documents that the classifier holds to be bad.
+
+    It learns from the raw documents, since earlier stages may have left no bad examples.
+    """
+    raw, labels = (spark.read.parquet(f"{sf_dir}/{table}.parquet") for table in ("documents", "labels"))
+    return cotraining.keep_good_documents(spark, docs, labels, learn_from=raw)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
