@@ -35,6 +35,6 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
 
 def gather_lists(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The lists numbered `chosen`, one after another, from a flat array of lists."""
-    lengths = (starts[1:] - starts[:-1])[chosen]
+    lengths = starts[chosen + 1] - starts[chosen]
     into = starts_of(lengths)
     return values[np.arange(into[-1]) + np.repeat(starts[chosen] - into[:-1], lengths)]

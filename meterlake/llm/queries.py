@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.cotraining import classify_documents
 from meterlake.llm.licenses import find_licenses
 from meterlake.llm.near_duplicates import near_duplicates
+from meterlake.llm.nearest import top_inner_products
 from meterlake.llm.packing import pack_documents
+from meterlake.llm.pieces import count_tokens, decode_documents, encode_documents
 from meterlake.llm.quality_rules import judge_documents
 from meterlake.llm.secrets import find_secrets, spans_text
+from meterlake.llm.window_lm import score_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +56,27 @@ def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_by_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its quality as learnt from the table of labels."""
     return classify_documents(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def _piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_and_decoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piece ids, and the text that they decode to."""
+    return decode_documents(encode_documents(_table(spark, data_dir, "documents"), _piece_model()), _piece_model())
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pieces each document has."""
+    return count_tokens(_table(spark, data_dir, "documents"), _piece_model())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector, among all others."""
+    return top_inner_products(spark, _table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-log-likelihood under a network trained on all documents."""
+    return score_documents(_table(spark, data_dir, "documents"))
