@@ -16,9 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_UNIT = 1_000_000
-# Magnitudes at or above this are not amounts or distances; together with NaN and
-# infinities they are left out of exact sums and means.
-FINITE_LIMIT = 1e12
+# Below this, millionths fit a long; larger values go through DECIMAL.
+LONG_LIMIT = 1e12
 SUM_TYPE = "decimal(38,0)"
 
 
@@ -27,9 +26,15 @@ def _col(c: Column | str) -> Column:
 
 
 def micros(c: Column | str) -> Column:
-    """The value in millionths as a long, rounded half up; NULL when not finite."""
+    """The value in millionths as DECIMAL(38,0), rounded half up; NULL when not finite.
+
+    Values of 1e31 and more, which DECIMAL can't hold in millionths, count as not finite.
+    """
     c = _col(c)
-    return F.when(F.abs(c) < FINITE_LIMIT, F.floor(c * float(MICROS_PER_UNIT) + 0.5))
+    large = (c.cast("double").try_cast("decimal(38,6)") * MICROS_PER_UNIT).try_cast(SUM_TYPE)
+    return F.when(F.abs(c) < LONG_LIMIT, F.floor(c * float(MICROS_PER_UNIT) + 0.5).cast(SUM_TYPE)).when(
+        F.abs(c) < 1e31, large
+    )
 
 
 def micro_sum(c: Column | str) -> Column:
@@ -56,7 +61,7 @@ def half_up_div(num: Column, den: Column) -> Column:
 def round_ratio(num: Column, den: Column, places: int = 2) -> Column:
     """num / den for integral num and den, rounded half up to `places`, as a double."""
     scale = 10**places
-    return half_up_div(num * scale, den) / float(scale)
+    return half_up_div(num.cast(SUM_TYPE) * scale, den) / float(scale)
 
 
 def mean_from_micros(micro_total: Column, n: Column, places: int = 2) -> Column:
@@ -84,7 +89,7 @@ def r2_sum(c: Column | str) -> Column:
 def whole_sixtieths(c: Column | str) -> Column:
     """A value that is a whole number of sixtieths (minutes from whole seconds), as that number."""
     c = _col(c)
-    return F.when(F.abs(c) < FINITE_LIMIT, F.round(c * 60.0).cast("long"))
+    return F.when(F.abs(c) < 1e17, F.round(c * 60.0).cast("long"))
 
 
 def r2_mean_sixtieths(c: Column | str) -> Column:

@@ -34,7 +34,8 @@ def is_non_finite(x: str) -> str:
 def micros(x: str) -> str:
     return (
         f"(CASE WHEN abs({x}) < 1e12 THEN "
-        f"TRY_CAST(floor(({x}) * CAST(1000000 AS DOUBLE) + CAST(0.5 AS DOUBLE)) AS BIGINT) END)"
+        f"CAST(floor(({x}) * CAST(1000000 AS DOUBLE) + CAST(0.5 AS DOUBLE)) AS HUGEINT) "
+        f"WHEN abs({x}) < 1e31 THEN TRY_CAST(round(({x}) * CAST(1000000 AS DOUBLE)) AS HUGEINT) END)"
     )
 
 
@@ -60,7 +61,7 @@ def r2_mean(x: str) -> str:
 
 
 def r2_mean_sixtieths(x: str) -> str:
-    s = f"(CASE WHEN abs({x}) < 1e12 THEN TRY_CAST(round(({x}) * CAST(60 AS DOUBLE)) AS BIGINT) END)"
+    s = f"(CASE WHEN abs({x}) < 1e17 THEN TRY_CAST(round(({x}) * CAST(60 AS DOUBLE)) AS BIGINT) END)"
     return (
         f"(CASE WHEN count({s}) > 0 THEN "
         f"{half_up_div(f'sum({s}) * 100', f'count({s}) * 60')} / CAST(100 AS DOUBLE) END)"

@@ -8,24 +8,29 @@ partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 5% error bounds sit
-# several standard deviations out.
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch, as a power of two. Small sets are counted exactly;
+# for large ones a 5% error lies several standard deviations out.
+DISTINCT_BITS = 14
 # Rank accuracy of the quantile summaries: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
 
 
-def approx_active_zones_daily(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, bits: int) -> Column:
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(bits)))
+    return F.coalesce(estimate, F.lit(0)).cast("double")
+
+
+def approx_active_zones_daily(silver: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Per pickup date: exact trips and estimated distinct pickup and dropoff zones."""
     return silver.groupBy(F.to_date("tpep_pickup_datetime").alias("trip_date")).agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.round(F.approx_count_distinct("PULocationID", rsd)).cast("double").alias("approx_pickup_zones"),
-        F.round(F.approx_count_distinct("DOLocationID", rsd)).cast("double").alias("approx_dropoff_zones"),
+        _distinct("PULocationID", bits).alias("approx_pickup_zones"),
+        _distinct("DOLocationID", bits).alias("approx_dropoff_zones"),
     )
 
 

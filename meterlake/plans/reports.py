@@ -12,6 +12,7 @@ from meterlake.operators import profiling, quality, serving, silver as silver_op
 from meterlake.operators import gold as gold_ops
 from meterlake.operators import marts
 from meterlake.plans import inputs
+from meterlake.sources.lake import shared_root
 
 
 # Cleaning ------------------------------------------------------------------
@@ -135,6 +136,7 @@ def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     it is checkpointed once and feeds both the average fare and the peak-hour
     mart instead of being aggregated from the trips twice.
     """
+    shared_root(spark)
     silver = inputs.silver(spark, data_dir)
     hourly = gold_ops.hourly_stats(silver).checkpoint()
     return serving.kpi_overview(

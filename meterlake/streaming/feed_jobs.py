@@ -2,17 +2,15 @@
 
 Flow::
 
-    feed files --(ingest: parse, validate, drop redeliveries)--> messages  (file sink)
-                                                             \\-> quarantine (file sink)
-    messages --(foreachBatch merge by trip_key)--> current trips (+ tombstones for voids)
-                                               \\-> silver feed rows, daily revenue
-    messages --(windowed aggregation, watermark)--> hourly demand
+    feed files --(ingest: parse, validate, drop redeliveries)--> messages, quarantine
+    messages --(merge by trip_key)--> current trips (+ tombstones for voids), silver feed rows
+    messages --(sums by pickup hour)--> hourly demand
 
 Every stream keeps its progress in a checkpoint under the shared lake folder,
-so a stop and restart resumes without losing or repeating input. The file
-sinks are exactly-once; the foreachBatch merges are idempotent (each replaces
-table slices with values recomputed from absolute state), so a replayed batch
-changes nothing.
+so a stop and restart resumes without losing or repeating input. Batches write
+slices of their own, or replace slices with values recomputed from absolute
+state, so a replayed batch changes nothing. Daily revenue is summed from the
+current trips when read.
 
 Storage layout of the current-trips table: partitioned by a hash bucket of
 trip_key, so all messages for a trip meet in one bucket and a batch rewrites
@@ -29,9 +27,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from meterlake.functions.clock import as_clock, as_instant, ntz_literal
+from meterlake.functions.clock import as_clock, as_instant
 from meterlake.functions.exact import SUM_TYPE, mean_from_micros, micros, sum_from_micros
 from meterlake.functions.trip_rules import passes_cleaning, passes_plausibility
 from meterlake.operators.silver import add_features
@@ -60,6 +58,7 @@ MESSAGE_SCHEMA = StructType(
         FEED_SCHEMA["published_at"],
     ]
 )
+SLICE_SCHEMA = StructType([FEED_SCHEMA["feed_partition"], FEED_SCHEMA["feed_offset"], StructField("batch", LongType())])
 CURRENT_COLUMNS = (
     ["trip_key", "revision", "status"]
     + [f.name for f in RAW_SCHEMA.fields]
@@ -67,9 +66,7 @@ CURRENT_COLUMNS = (
 )
 SILVER_FEED_COLUMNS = ["trip_key"] + [f.name for f in RAW_SCHEMA.fields] + FEATURE_COLUMNS
 DEFAULT_BUCKETS = 64
-DEFAULT_DEDUP_HORIZON = "7 days"
 DEFAULT_LATENESS = dt.timedelta(hours=2)
-DEFAULT_WINDOW_STATE_HORIZON = "7 days"
 
 
 @dataclass(frozen=True)
@@ -100,10 +97,6 @@ class FeedPaths:
     def silver(self) -> str:
         return self.table("silver_feed")
 
-    @property
-    def daily(self) -> str:
-        return self.table("daily_revenue")
-
     @property
     def hourly(self) -> str:
         return self.table("hourly_demand")
@@ -121,19 +114,30 @@ def feed_source(
     return reader.parquet(source_dir)
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Drop redelivered copies of a message within a bounded state horizon.
+def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths) -> None:
+    """Write one batch's new messages, good and bad, as slices of their tables.
 
-    Copies are identical, published_at included, so the watermark on the
-    publishing time bounds the dedup state without ever separating copies
-    that arrive within `horizon` of each other.
+    A message is new if no earlier slice has it, however old it is. Only the offsets between
+    the batch's smallest and largest are read back. A replayed batch replaces its slices, or
+    leaves them if both are complete.
     """
-    return (
-        stream.withColumn("_published", as_instant(F.col("published_at")))
-        .withWatermark("_published", horizon)
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
-        .drop("_published")
-    )
+    tables = {paths.messages: well_formed, paths.quarantine: malformed}
+    slices = [f"{table}/batch={batch_id}" for table in tables]
+    if all(path_exists(spark, f"{path}/_SUCCESS") for path in slices):
+        return
+    new = batch.dropDuplicates(MESSAGE_ID)
+    first, last = batch.agg(F.min("feed_offset"), F.max("feed_offset")).first()
+    for table in tables:
+        if first is not None and path_exists(spark, table):
+            landed = spark.read.schema(SLICE_SCHEMA).parquet(table)
+            landed = landed.filter((F.col("batch") < batch_id) & F.col("feed_offset").between(first, last))
+            new = new.join(landed.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    classified = classify(new).persist()
+    try:
+        for path, pick in zip(slices, tables.values()):
+            pick(classified).write.mode("overwrite").parquet(path)
+    finally:
+        classified.unpersist()
 
 
 def run_ingest(
@@ -147,23 +151,15 @@ def run_ingest(
 ) -> list[StreamingQuery]:
     """Parse and validate every available feed file; land good and bad messages.
 
-    Runs as two file-sink queries (messages and quarantine) with their own
-    checkpoints, started together; each processes everything available and
-    then stops, or keeps running every `every` (the queries are returned).
+    Processes everything available and then stops, or keeps running every `every` (the query
+    is returned). `source_dir` is a folder of files or a single file.
     """
-    queries = []
-    for name, pick, columns in (
-        ("messages", well_formed, TRIP_MESSAGE_COLUMNS),
-        ("quarantine", malformed, QUARANTINE_COLUMNS),
-    ):
-        stream = pick(classify(deduplicated(feed_source(spark, source_dir, file_glob, max_files_per_trigger))))
-        writer = (
-            stream.select(*columns)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", paths.checkpoint(name))
-        )
-        queries.append(start_stream(writer, every, paths.table(name)))
-    return settle(queries, every, timeout_s)
+    writer = (
+        feed_source(spark, source_dir, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, batch_id: land_batch(spark, df, batch_id, paths))
+        .option("checkpointLocation", paths.checkpoint("ingest"))
+    )
+    return settle([start_stream(writer, every)], every, timeout_s)
 
 
 def read_messages(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -203,9 +199,8 @@ def merge_messages(
 
     Only the key buckets the batch touches are read and rewritten. Voids are
     kept as tombstones so that an older revision arriving later cannot
-    resurrect a voided trip. Derived tables are recomputed for the touched
-    buckets (silver feed) and touched dates (daily revenue) from absolute
-    state, so replaying a batch is harmless.
+    resurrect a voided trip. The silver feed is recomputed for the
+    touched buckets from absolute state, so replaying a batch is harmless.
     """
     # The batch is read several times below; keep one copy of it (bounded by the batch size).
     batch = batch.select(*TRIP_MESSAGE_COLUMNS).persist()
@@ -228,16 +223,9 @@ def _merge_persisted(spark: SparkSession, batch: DataFrame, paths: FeedPaths, bu
             .select(*CURRENT_COLUMNS, "key_bucket")
         )
         candidates = old.unionByName(new.select(*CURRENT_COLUMNS, "key_bucket"))
-        # Dates whose trips change: the new pickups and the old pickups of re-sent keys.
-        old_dates = old.join(new.select("trip_key"), "trip_key", "left_semi").select(_trip_date().alias("d"))
     else:
         candidates = new.select(*CURRENT_COLUMNS, "key_bucket")
-        old_dates = None
-    date_rows = new.select(_trip_date().alias("d"))
-    if old_dates is not None:
-        date_rows = date_rows.unionByName(old_dates)
-    touched_dates = [r[0] for r in date_rows.distinct().collect()]
-    log.info("feed merge: %d key buckets and %d pickup dates touched", len(touched), len(touched_dates))
+    log.info("feed merge: %d key buckets touched", len(touched))
 
     merged = (
         winners(candidates.drop("key_bucket"))
@@ -259,7 +247,6 @@ def _merge_persisted(spark: SparkSession, batch: DataFrame, paths: FeedPaths, bu
         .partitionBy("key_bucket")
         .parquet(paths.silver)
     )
-    refresh_daily(spark, paths, touched_dates)
 
 
 def silver_feed_rows(current: DataFrame) -> DataFrame:
@@ -297,35 +284,6 @@ def daily_from_current(current: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily(spark: SparkSession, paths: FeedPaths, dates: list) -> None:
-    """Recompute the daily rows of `dates` from the current trips and merge them in."""
-    if not dates:
-        return
-    current = spark.read.parquet(paths.current)
-    day = _trip_date()
-    real = [d for d in dates if d is not None]
-    want = F.lit(False)
-    if real:
-        # The range is pushed to the Parquet scan; the exact list is applied after.
-        want = (
-            (F.col("tpep_pickup_datetime") >= ntz_literal(min(real)))
-            & (F.col("tpep_pickup_datetime") < ntz_literal(max(real) + dt.timedelta(days=1)))
-            & day.isin(real)
-        )
-    if None in dates:
-        want = want | F.col("tpep_pickup_datetime").isNull()
-    fresh = daily_from_current(current.filter(want))
-    if path_exists(spark, paths.daily):
-        old = spark.read.parquet(paths.daily)
-        keep = F.lit(True)
-        if real:
-            keep = ~F.coalesce(F.col("trip_date").isin(real), F.lit(False))
-        if None in dates:
-            keep = keep & F.col("trip_date").isNotNull()
-        fresh = old.filter(keep).unionByName(fresh)
-    fresh.checkpoint().coalesce(1).write.mode("overwrite").parquet(paths.daily)
-
-
 def run_upsert(
     spark: SparkSession,
     paths: FeedPaths,
@@ -342,77 +300,54 @@ def run_upsert(
 
 
 def read_daily(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.read.parquet(paths.daily).select("trip_date", "trips", "revenue", "avg_fare")
+    """Daily trips and revenue, always in line with the current trips, also after a stopped merge."""
+    return daily_from_current(spark.read.parquet(paths.current)).select("trip_date", "trips", "revenue", "avg_fare")
 
 
 # Hourly demand -------------------------------------------------------------------
 
-def hourly_demand_stream(
-    messages: DataFrame,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    state_horizon: str = DEFAULT_WINDOW_STATE_HORIZON,
-) -> DataFrame:
-    """Hourly windows of first-revision trips by pickup time, late messages counted apart.
+def hourly_parts(messages: DataFrame, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
+    """Sums of first-revision trips by hour of pickup, late messages counted apart.
 
-    A message is late when it was published more than `lateness` after its
-    window closed. The watermark on pickup time bounds the window state to
-    `state_horizon`, which must exceed the longest publishing delay of the feed.
+    A message is late when it was published more than `lateness` after its window closed.
+    Parts of the same window add up, so no message is ever too late to be counted.
     """
-    firsts = messages.filter(
-        (F.col("revision") == 0) & F.col("tpep_pickup_datetime").isNotNull()
-    ).withColumn("_pickup", as_instant(F.col("tpep_pickup_datetime")))
-    w = F.window("_pickup", "1 hour")
-    window_end = as_clock(w.end)
-    late = F.col("published_at") > (window_end + F.lit(lateness))
-    return (
-        firsts.withWatermark("_pickup", state_horizon)
-        .groupBy(w.alias("window"))
-        .agg(
-            F.count_if(~late).alias("trips"),
-            F.sum(F.when(~late, micros("total_amount")).cast(SUM_TYPE)).alias("rev_micros"),
-            F.count_if(late).alias("late_trips"),
-        )
-        .select(
-            as_clock(F.col("window.start")).alias("window_start"),
-            as_clock(F.col("window.end")).alias("window_end"),
-            "trips",
-            F.coalesce(sum_from_micros(F.col("rev_micros")), F.lit(0.0)).alias("revenue"),
-            "late_trips",
-        )
+    firsts = messages.filter((F.col("revision") == 0) & F.col("tpep_pickup_datetime").isNotNull())
+    w = F.window(as_instant(F.col("tpep_pickup_datetime")), "1 hour")
+    late = F.col("published_at") > (as_clock(F.col("window.end")) + F.lit(lateness))
+    return firsts.withColumn("window", w).groupBy("window").agg(
+        F.count_if(~late).alias("trips"),
+        F.sum(F.when(~late, micros("total_amount")).cast(SUM_TYPE)).alias("rev_micros"),
+        F.count_if(late).alias("late_trips"),
+    ).select(
+        as_clock(F.col("window.start")).alias("window_start"),
+        as_clock(F.col("window.end")).alias("window_end"),
+        "trips", "rev_micros", "late_trips",
     )
 
 
-def _upsert_hourly(spark: SparkSession, batch: DataFrame, paths: FeedPaths) -> None:
-    rows = batch
-    if path_exists(spark, paths.hourly):
-        old = spark.read.parquet(paths.hourly)
-        rows = old.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
-    rows.checkpoint().coalesce(1).write.mode("overwrite").parquet(paths.hourly)
-
-
 def run_hourly_demand(
     spark: SparkSession,
     paths: FeedPaths,
     lateness: dt.timedelta = DEFAULT_LATENESS,
-    state_horizon: str = DEFAULT_WINDOW_STATE_HORIZON,
     timeout_s: float | None = None,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Update the hourly demand table from landed messages (update mode, merged by window)."""
+    """Add the hourly sums of newly landed messages; each batch has a slice that a replay replaces."""
     stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(paths.messages)
-    writer = (
-        hourly_demand_stream(stream, lateness, state_horizon)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, _id: _upsert_hourly(spark, df, paths))
-        .option("checkpointLocation", paths.checkpoint("hourly"))
-    )
+    writer = stream.writeStream.foreachBatch(
+        lambda df, batch_id: hourly_parts(df, lateness).write.mode("overwrite").parquet(f"{paths.hourly}/batch={batch_id}")
+    ).option("checkpointLocation", paths.checkpoint("hourly"))
     return settle([start_stream(writer, every)], every, timeout_s)
 
 
 def read_hourly(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.read.parquet(paths.hourly).select(
-        "window_start", "window_end", "trips", "revenue", "late_trips"
-    )
+    """One row per hour with at least one message, summed over all batches."""
+    return spark.read.parquet(paths.hourly).groupBy("window_start", "window_end").agg(
+        F.sum("trips").alias("trips"),
+        F.coalesce(sum_from_micros(F.sum("rev_micros").cast(SUM_TYPE)), F.lit(0.0)).alias("revenue"),
+        F.sum("late_trips").alias("late_trips"),
+    ).select("window_start", "window_end", "trips", "revenue", "late_trips")
 
 
 # Monitoring ------------------------------------------------------------------------

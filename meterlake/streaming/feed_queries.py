@@ -14,8 +14,7 @@ from meterlake.plans import inputs
 from meterlake.plans.lake_jobs import lake_for
 from meterlake.streaming import feed_jobs as jobs
 from meterlake.streaming import trip_files
-
-FEED_FILES = "trip_feed.parquet"
+from meterlake.streaming.runtime import table_files
 
 
 def feed_paths(spark: SparkSession, data_dir: str) -> jobs.FeedPaths:
@@ -24,7 +23,7 @@ def feed_paths(spark: SparkSession, data_dir: str) -> jobs.FeedPaths:
 
 def _ingested(spark: SparkSession, data_dir: str) -> jobs.FeedPaths:
     paths = feed_paths(spark, data_dir)
-    jobs.run_ingest(spark, data_dir, paths, file_glob=FEED_FILES)
+    jobs.run_ingest(spark, table_files(data_dir, "trip_feed"), paths)
     return paths
 
 
@@ -83,14 +82,11 @@ def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Arriving trip files -------------------------------------------------------------
 
-TRIP_FILES = "yellow_trips.parquet"
-
-
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze built by the restartable file stream over the raw trip files."""
     base = f"{lake_for(spark, data_dir).streams}/incremental_bronze"
     trip_files.run_incremental_ingest(
-        spark, data_dir, f"{base}/bronze", f"{base}/checkpoint", file_glob=TRIP_FILES
+        spark, table_files(data_dir, "yellow_trips"), f"{base}/bronze", f"{base}/checkpoint"
     )
     return trip_files.read_incremental_bronze(spark, f"{base}/bronze")
 
@@ -98,5 +94,5 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summary kept current by merging the dates each arriving file touches."""
     paths = trip_files.DailyMergePaths(f"{lake_for(spark, data_dir).streams}/daily_merge")
-    trip_files.run_daily_merge(spark, data_dir, paths, file_glob=TRIP_FILES)
+    trip_files.run_daily_merge(spark, table_files(data_dir, "yellow_trips"), paths)
     return trip_files.read_daily(spark, paths)

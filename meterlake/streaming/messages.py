@@ -17,7 +17,7 @@ from meterlake.sources.schema import RAW_SCHEMA
 STATUSES = ("completed", "corrected", "voided")
 VOIDED = "voided"
 # Times in payloads: `YYYY-MM-DD HH:MM:SS` with up to six fraction digits.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Payload fields checked for being JSON text rather than for their typed parse.
 TEXT_FIELDS = ("trip_key", "status", "store_and_fwd_flag", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 _TIME_FIELDS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
@@ -44,6 +44,18 @@ def _is_json_text(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")) == "STRING"
 
 
+def _only_value(text: Column) -> Column:
+    """The JSON value of a text that holds nothing else; NULL otherwise.
+
+    The parser stops after the first value. Put in an array and in an object, the value must be
+    followed by both kinds of closing bracket, so whatever comes after it breaks one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    alone = named.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """The messages' own columns plus `revision`, `status`, the 19 raw fields and `reason`.
 
@@ -57,7 +69,7 @@ def classify(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     parsed = messages.withColumns(
         {
-            "_v": F.try_parse_json(payload),
+            "_v": _only_value(payload),
             "_t": F.from_json(payload, _typed_schema(), _STRICT),
             "_s": F.from_json(payload, _text_schema()),
         }
@@ -70,7 +82,7 @@ def classify(messages: DataFrame) -> DataFrame:
         (v.isNull(), "payload is not JSON"),
         (~payload.rlike(r"^\s*\{"), "payload is not a JSON object"),
         (F.col("trip_key").isNull(), "trip_key column is NULL"),
-        (~_is_json_text(v, "trip_key"), "trip_key missing or not text"),
+        (~F.coalesce(_is_json_text(v, "trip_key"), F.lit(False)), "trip_key missing or not text"),
         (s["trip_key"] != F.col("trip_key"), "trip_key differs from the message key"),
         (~F.coalesce(t["revision"] >= 0, F.lit(False)), "revision missing or not a non-negative integer"),
         (~F.coalesce(status.isin(*STATUSES), F.lit(False)), "status missing or unknown"),

@@ -35,3 +35,11 @@ def settle(queries: list[StreamingQuery], every: str | None, timeout_s: float |
     for query in queries:
         await_query(query, timeout_s)
     return []
+
+
+def table_files(data_dir: str, name: str) -> str:
+    """Where a file stream finds a table that is a single file or a folder of part files.
+
+    A stream takes a plain path for a folder; written as a pattern, it may be either.
+    """
+    return f"{data_dir}/{name}.parque[t]"

@@ -110,10 +110,13 @@ def merge_daily_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int,
     )
     seen = spark.read.parquet(paths.seen).filter(F.col("trip_date").isin(touched))
     fresh = daily_summary(seen.drop("trip_date", "batch_id")).select(*DAILY_COLUMNS)
-    if path_exists(spark, paths.daily):
-        old = spark.read.parquet(paths.daily).filter(~F.col("trip_date").isin(touched))
-        fresh = old.select(*DAILY_COLUMNS).unionByName(fresh)
-    fresh.checkpoint().coalesce(1).write.mode("overwrite").parquet(paths.daily)
+    # Only the touched dates are replaced; a stopped write is made good by replaying the batch.
+    (
+        fresh.repartition("trip_date").write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("trip_date")
+        .parquet(paths.daily)
+    )
 
 
 def run_daily_merge(
@@ -135,4 +138,5 @@ def run_daily_merge(
 
 
 def read_daily(spark: SparkSession, paths: DailyMergePaths) -> DataFrame:
-    return spark.read.parquet(paths.daily).select(*DAILY_COLUMNS)
+    daily = spark.read.parquet(paths.daily)
+    return daily.withColumn("trip_date", F.col("trip_date").cast("date")).select(*DAILY_COLUMNS)

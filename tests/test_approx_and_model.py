@@ -81,3 +81,13 @@ def test_model_features_exclude_money(spark):
              "mta_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "Airport_fee"}
     assert not used & money
     assert os.path.basename(__file__)
+
+
+def test_two_zones_are_never_taken_for_one(spark):
+    from pyspark.sql import functions as F
+
+    zones = spark.range(1, 266)
+    pairs = zones.join(zones.withColumnRenamed("id", "other"), F.expr("id < other"))
+    rows = pairs.select(F.concat_ws("-", "id", "other").alias("pair"), F.explode(F.array("id", "other")).alias("zone"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("zone", F.lit(14)))
+    assert rows.groupBy("pair").agg(estimate.alias("n")).filter("n != 2").isEmpty()

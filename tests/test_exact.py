@@ -61,3 +61,10 @@ def test_duration_means_are_exact_in_seconds(spark):
     df = spark.createDataFrame([(s / 60,) for s in seconds], "m double")
     assert df.agg(r2_mean_sixtieths("m")).first()[0] == 1.01
     assert df.agg(r2_mean("m")).first()[0] == 1.0
+
+
+def test_sums_and_means_of_very_large_values_are_exact(spark):
+    from meterlake.functions.exact import r2_mean, r2_sum
+
+    df = spark.createDataFrame([(2e12,), (100.0,), (0.5,)], "v double")
+    assert df.agg(r2_sum("v"), r2_mean("v")).first()[:] == (2000000000100.5, round(2000000000100.5 / 3, 2))

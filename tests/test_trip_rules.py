@@ -23,54 +23,49 @@ def _kept(spark, rows):
     return clean_trips(raw_df(spark, rows)).count()
 
 
-def test_positive_fare(spark):
-    rows = [trip(fare_amount=v) for v in (10.5, 25.0, 0.0, -5.0, 100.0)]
-    assert _kept(spark, rows) == 3
+def test_fares_above_zero_are_kept(spark):
+    rows = [trip(fare_amount=v) for v in (-0.01, 0.0, 0.01, 52.0, None)]
+    assert _kept(spark, rows) == 2
 
 
-def test_distance_bounds(spark):
-    rows = [trip(trip_distance=v) for v in (0.5, 2.0, 600.0, -1.0, 10.0)]
-    assert _kept(spark, rows) == 3
+def test_distances_between_zero_and_the_limit_are_kept(spark):
+    rows = [trip(trip_distance=v) for v in (0.0, 0.01, 499.99, 500.0, None)]
+    assert _kept(spark, rows) == 2
 
 
-def test_passenger_bounds(spark):
-    rows = [trip(passenger_count=v) for v in (0, 1, 4, 8, 9, 3)]
-    assert _kept(spark, rows) == 4
+def test_one_to_six_or_more_passengers_up_to_the_limit(spark):
+    kept = [n for n in range(-1, 12) if _kept(spark, [trip(passenger_count=n)])]
+    assert kept[0] == 1 and kept == list(range(1, kept[-1] + 1)) and 9 not in kept
 
 
-def test_time_of_day_buckets(spark):
-    hours = [7, 13, 18, 23, 0, 6, 5, 11, 12, 16, 17, 20, 21, None]
-    df = spark.createDataFrame([(h,) for h in hours], "h int")
-    got = [r[0] for r in df.select(time_of_day(F.col("h"))).collect()]
-    assert got == [
-        "morning", "afternoon", "evening", "night", "night", "morning", "night", "morning",
-        "afternoon", "afternoon", "evening", "evening", "night", "night",
-    ]
+def test_every_hour_has_its_time_of_day(spark):
+    df = spark.range(24).withColumn("part", time_of_day(F.col("id").cast("int")))
+    got = {}
+    for row in df.orderBy("id").collect():
+        got.setdefault(row.part, []).append(row.id)
+    assert got == {
+        "night": [*range(6), 21, 22, 23], "morning": [*range(6, 12)],
+        "afternoon": [*range(12, 17)], "evening": [*range(17, 21)],
+    }
 
 
-def test_duration_and_positive_durations(spark):
-    rows = [
-        trip(tpep_pickup_datetime=T0, tpep_dropoff_datetime=T0 + dt.timedelta(seconds=500)),
-        trip(tpep_pickup_datetime=T0, tpep_dropoff_datetime=T0 + dt.timedelta(seconds=800)),
-        trip(tpep_pickup_datetime=T0, tpep_dropoff_datetime=T0 - dt.timedelta(seconds=500)),
-    ]
-    feats = add_features(raw_df(spark, rows)).select("trip_duration_minutes").collect()
-    assert round(feats[0][0], 2) == 8.33
-    assert sum(1 for r in feats if r[0] > 0) == 2
+def test_duration_in_minutes_may_be_negative(spark):
+    rows = [trip(tpep_pickup_datetime=T0, tpep_dropoff_datetime=T0 + dt.timedelta(seconds=s)) for s in (90, 0, -45)]
+    assert [r[0] for r in add_features(raw_df(spark, rows)).select("trip_duration_minutes").collect()] == [1.5, 0.0, -0.75]
 
 
-def test_payment_labels(spark):
-    df = spark.createDataFrame([(c,) for c in (1, 2, 3, 4, 99, 0, 5, None)], "c bigint")
-    got = [r[0] for r in df.select(payment_label(F.col("c"))).collect()]
-    assert got == ["Credit Card", "Cash", "No Charge", "Dispute", "Unknown", "Unknown", "Unknown", "Unknown"]
+def test_only_four_payment_codes_have_a_label(spark):
+    df = spark.range(-1, 7).withColumn("label", payment_label(F.col("id")))
+    labels = {r.id: r.label for r in df.collect()}
+    assert [labels.pop(n) for n in (1, 2, 3, 4)] == ["Credit Card", "Cash", "No Charge", "Dispute"]
+    assert set(labels.values()) == {"Unknown"}
 
 
-def test_tip_percentage_and_zero_fare(spark):
-    rows = [trip(tip_amount=2.0, fare_amount=10.0), trip(tip_amount=0.0, fare_amount=15.0),
-            trip(tip_amount=5.0, fare_amount=0.0), trip(tip_amount=None, fare_amount=10.0),
-            trip(tip_amount=2.0, fare_amount=None)]
+def test_tip_share_of_the_fare(spark):
+    cases = [(3.0, 12.0, 25.0), (0.0, 8.0, 0.0), (1.0, 0.0, 0.0), (None, 8.0, None), (1.0, None, 0.0)]
+    rows = [trip(tip_amount=tip, fare_amount=fare) for tip, fare, _ in cases]
     got = [r[0] for r in add_features(raw_df(spark, rows)).select("tip_percentage").collect()]
-    assert got == [20.0, 0.0, 0.0, None, 0.0]
+    assert got == [share for *_, share in cases]
 
 
 def test_weekend_flag(spark):
