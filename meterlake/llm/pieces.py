@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,10 @@ class DoubleArray:
                 taken[at + byte] = 1
                 check[at + byte] = state
             todo += [(child, at + byte) for byte, child in children[node].items()]
-        return cls(base, check, piece)
+        # Room for any byte after the last state in use.
+        used = int(np.flatnonzero(check >= 0).max(initial=0)) + 257
+        used = max(used, int(base.max()) + 257)
+        return cls(base[:used].copy(), check[:used].copy(), piece[:used].copy())
 
     def step(self, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next states, and which of them exist."""
@@ -118,14 +122,14 @@ def distinct_parts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
     A space is put before every text that isn't empty, as the models expect.
     """
+    # Parts are told apart without their first space, which all of them have.
     lists = [
-        [] if not t else _SPACED.findall(" " + t) if "  " in t or t[0] == " " else [" " + part for part in t.split(" ")]
-        for t in texts
+        [] if not t else [p[1:] for p in _SPACED.findall(" " + t)] if "  " in t or t[0] == " " else t.split(" ") for t in texts
     ]
-    numbers = {part: k for k, part in enumerate(dict.fromkeys(part for parts in lists for part in parts))}
+    numbers = dict(zip(dict.fromkeys(chain.from_iterable(lists)), count()))
     first = starts_of(np.array([len(parts) for parts in lists], np.int64))
-    chosen = np.fromiter((numbers[part] for parts in lists for part in parts), np.int64, first[-1])
-    data, starts = text_bytes(pa.array(list(numbers), pa.large_string()))
+    chosen = np.fromiter(map(numbers.__getitem__, chain.from_iterable(lists)), np.int64, first[-1])
+    data, starts = text_bytes(pa.array([" " + part for part in numbers], pa.large_string()))
     return data, starts, chosen, first
 
 
@@ -295,11 +299,11 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id and `n_tokens` of every document, without making the tokens. Null texts have none."""
     pieces = Pieces.load(model_path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             data, starts, chosen, first = distinct_parts(texts.to_pylist())
             sums = starts_of(count_parts(data, starts, pieces)[chosen])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(sums[first]))], ["doc_id", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(counted, f"doc_id {kind}, n_tokens long")
