@@ -12,10 +12,11 @@ slices of their own, or replace slices with values recomputed from absolute
 state, so a replayed batch changes nothing. Daily revenue is summed from the
 current trips when read.
 
-Storage layout of the current-trips table: partitioned by a hash bucket of
-trip_key, so all messages for a trip meet in one bucket and a batch rewrites
-only the buckets it touches. Files are sorted by pickup time within a bucket,
-so date-restricted scans skip row groups by their statistics.
+Storage layout of the current-trips table: each batch adds one slice with its
+winning message per trip, so a batch writes no more than it brought, over as many
+tasks as its size asks for. The winner among slices is picked when read. Now and
+then all slices are merged into a compacted copy, and only later slices are read
+beside it; older slices and copies are never touched again and may be expired.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ from meterlake.streaming.messages import (
     malformed,
     well_formed,
 )
-from meterlake.streaming.runtime import path_exists, settle, start_stream
+from meterlake.streaming.runtime import child_names, path_exists, settle, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ CURRENT_COLUMNS = (
     + ["published_at", "feed_partition", "feed_offset"]
 )
 SILVER_FEED_COLUMNS = ["trip_key"] + [f.name for f in RAW_SCHEMA.fields] + FEATURE_COLUMNS
-DEFAULT_BUCKETS = 64
+DEFAULT_COMPACT_EVERY = 50
 DEFAULT_LATENESS = dt.timedelta(hours=2)
 
 
@@ -94,8 +95,8 @@ class FeedPaths:
         return self.table("current_trips")
 
     @property
-    def silver(self) -> str:
-        return self.table("silver_feed")
+    def compacted(self) -> str:
+        return self.table("current_trips_compacted")
 
     @property
     def hourly(self) -> str:
@@ -184,92 +185,46 @@ def winners(messages: DataFrame) -> DataFrame:
     return best.select("trip_key", *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("trip_key"), F.lit(n)).cast("int")
-
-
 def _trip_date():
     return F.to_date("tpep_pickup_datetime")
 
 
 def merge_messages(
-    spark: SparkSession, batch: DataFrame, paths: FeedPaths, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths, compact_every: int = DEFAULT_COMPACT_EVERY
 ) -> None:
-    """Apply one batch of well-formed messages to the current-trips table and its views.
+    """Store the winners of one batch of well-formed messages as a slice of the current trips.
 
-    Only the key buckets the batch touches are read and rewritten. Voids are
-    kept as tombstones so that an older revision arriving later cannot
-    resurrect a voided trip. The silver feed is recomputed for the
-    touched buckets from absolute state, so replaying a batch is harmless.
+    Voids are kept as tombstones so that an older revision arriving later cannot resurrect a
+    voided trip. A replayed batch replaces its own slice. After every `compact_every` batches
+    all trips are written anew beside the slices; a copy counts only once it is complete, so
+    a stop at any point loses nothing.
     """
-    # The batch is read several times below; keep one copy of it (bounded by the batch size).
-    batch = batch.select(*TRIP_MESSAGE_COLUMNS).persist()
-    try:
-        _merge_persisted(spark, batch, paths, buckets)
-    finally:
-        batch.unpersist()
+    winners(batch.select(*CURRENT_COLUMNS)).write.mode("overwrite").parquet(f"{paths.current}/batch={batch_id}")
+    copy = f"{paths.compacted}/{batch_id}"
+    if (batch_id + 1) % compact_every == 0 and not path_exists(spark, f"{copy}/_SUCCESS"):
+        latest_messages(spark, paths).write.mode("overwrite").parquet(copy)
+        log.info("current trips compacted up to batch %d", batch_id)
 
 
-def _merge_persisted(spark: SparkSession, batch: DataFrame, paths: FeedPaths, buckets: int) -> None:
-    new = winners(batch).withColumn("key_bucket", _bucket(buckets))
-    touched = sorted(r[0] for r in new.select("key_bucket").distinct().collect())
-    if not touched:
-        return
-    have_current = path_exists(spark, paths.current)
-    if have_current:
-        old = (
-            spark.read.parquet(paths.current)
-            .filter(F.col("key_bucket").isin(touched))
-            .select(*CURRENT_COLUMNS, "key_bucket")
-        )
-        candidates = old.unionByName(new.select(*CURRENT_COLUMNS, "key_bucket"))
-    else:
-        candidates = new.select(*CURRENT_COLUMNS, "key_bucket")
-    log.info("feed merge: %d key buckets touched", len(touched))
-
-    merged = (
-        winners(candidates.drop("key_bucket"))
-        .withColumn("key_bucket", _bucket(buckets))
-        .repartition("key_bucket")
-        .sortWithinPartitions("key_bucket", "tpep_pickup_datetime")
-        .checkpoint()
-    )
-    (
-        merged.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("key_bucket")
-        .parquet(paths.current)
-    )
-    silver = silver_feed_rows(merged)
-    (
-        silver.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("key_bucket")
-        .parquet(paths.silver)
-    )
-
-
-def silver_feed_rows(current: DataFrame) -> DataFrame:
-    """Current trips with the ten silver features and a flag for passing the silver rules."""
-    live = F.col("status") != VOIDED
-    return add_features(current).select(
-        *SILVER_FEED_COLUMNS,
-        (live & passes_cleaning() & passes_plausibility()).alias("is_silver"),
-        "key_bucket",
-    )
+def latest_messages(spark: SparkSession, paths: FeedPaths) -> DataFrame:
+    """The winning message per trip over all batches, voids included."""
+    slices = spark.read.parquet(paths.current)
+    complete = [int(n) for n in child_names(spark, paths.compacted) if path_exists(spark, f"{paths.compacted}/{n}/_SUCCESS")]
+    if not complete:
+        return winners(slices.select(*CURRENT_COLUMNS))
+    later = slices.filter(F.col("batch") > max(complete)).select(*CURRENT_COLUMNS)
+    return winners(spark.read.parquet(f"{paths.compacted}/{max(complete)}").select(*CURRENT_COLUMNS).unionByName(later))
 
 
 def read_current(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """Current trips: the winning message per trip, voided trips left out."""
-    return (
-        spark.read.parquet(paths.current)
-        .filter(F.col("status") != VOIDED)
-        .select(*CURRENT_COLUMNS)
-    )
+    return latest_messages(spark, paths).filter(F.col("status") != VOIDED).select(*CURRENT_COLUMNS)
 
 
 def read_silver_feed(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.read.parquet(paths.silver).filter("is_silver").select(*SILVER_FEED_COLUMNS)
+    """Current trips that pass the silver rules, with the ten silver features."""
+    trips = add_features(read_current(spark, paths))
+    return trips.filter(passes_cleaning() & passes_plausibility()).select(*SILVER_FEED_COLUMNS)
 
 
 def daily_from_current(current: DataFrame) -> DataFrame:
@@ -287,21 +242,21 @@ def daily_from_current(current: DataFrame) -> DataFrame:
 def run_upsert(
     spark: SparkSession,
     paths: FeedPaths,
-    buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
     timeout_s: float | None = None,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Merge every landed message not yet applied into the current-trips table."""
     stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(paths.messages)
     writer = stream.writeStream.foreachBatch(
-        lambda df, _id: merge_messages(spark, df, paths, buckets)
+        lambda df, batch_id: merge_messages(spark, df, batch_id, paths, compact_every)
     ).option("checkpointLocation", paths.checkpoint("upsert"))
     return settle([start_stream(writer, every)], every, timeout_s)
 
 
 def read_daily(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """Daily trips and revenue, always in line with the current trips, also after a stopped merge."""
-    return daily_from_current(spark.read.parquet(paths.current)).select("trip_date", "trips", "revenue", "avg_fare")
+    return daily_from_current(latest_messages(spark, paths)).select("trip_date", "trips", "revenue", "avg_fare")
 
 
 # Hourly demand -------------------------------------------------------------------
