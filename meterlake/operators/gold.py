@@ -1,10 +1,14 @@
 """Gold aggregates over silver trips.
 
-Each table is one hash aggregation. Partial aggregation runs before the
-shuffle, so a hot key (one zone or one day holding a third of all trips)
-shrinks to one partial row per map task and never lands whole on one reducer.
-Means and sums are exact (see `meterlake.functions.exact`) and so do not depend
-on how the trips are partitioned.
+Every table adds up trip totals: exact sums and counts for each combination of
+grouping keys. A single table takes totals by its own keys, which costs one hash
+aggregation. All four tables come from one scan of the trips by taking totals once
+by every key; their number depends on dates, zones and payment labels, not on trips.
+
+Partial aggregation runs before the shuffle, so a hot key (one zone or one day
+holding a third of all trips) shrinks to one partial row per map task and never
+lands whole on one reducer. Means and sums are exact (see `meterlake.functions.exact`)
+and so do not depend on how the trips are partitioned.
 """
 
 from __future__ import annotations
@@ -12,7 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.exact import r2_mean, r2_mean_sixtieths, r2_sum
+from meterlake.functions.exact import (
+    SUM_TYPE,
+    mean_from_micros,
+    mean_of_sixtieths,
+    micro_sum,
+    sum_from_micros,
+    value_count,
+    whole_sixtieths,
+)
 
 GOLD_TABLES = ("hourly_stats", "location_stats", "payment_stats", "daily_summary")
 
@@ -25,8 +37,79 @@ TRIP_COUNT_COLUMN = {
 }
 
 
+HOURLY_KEYS = ("pickup_month", "pickup_day_of_week", "pickup_hour", "time_of_day", "is_weekend")
+LOCATION_KEYS = ("PULocationID",)
+PAYMENT_KEYS = ("payment_type_desc", "pickup_month")
+# Zones are counted per day, so they are a key of the daily totals.
+DAILY_KEYS = ("trip_date", "pickup_month", "PULocationID")
+ALL_KEYS = tuple(dict.fromkeys((*DAILY_KEYS, *HOURLY_KEYS, *PAYMENT_KEYS)))
+
+MEASURES = ("trip_distance", "fare_amount", "total_amount", "tip_amount", "tip_percentage", "speed_mph")
+
+
+def trip_totals(silver: DataFrame, keys: tuple[str, ...] = ALL_KEYS) -> DataFrame:
+    """Trips, and the exact sum and number of values of each measure, per combination of keys."""
+    measures = [c for m in MEASURES for c in (micro_sum(m).alias(f"{m}_sum"), value_count(m).alias(f"{m}_n"))]
+    seconds = whole_sixtieths("trip_duration_minutes")
+    return silver.withColumn("trip_date", F.to_date("tpep_pickup_datetime")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *measures,
+        F.sum(seconds.cast(SUM_TYPE)).alias("seconds_sum"),
+        F.count(seconds).alias("seconds_n"),
+    )
+
+
 def _trips():
-    return F.count(F.lit(1))
+    return F.sum("trips")
+
+
+def _mean(measure: str):
+    return mean_from_micros(F.sum(f"{measure}_sum").cast(SUM_TYPE), F.sum(f"{measure}_n"))
+
+
+def _sum(measure: str):
+    return sum_from_micros(F.sum(f"{measure}_sum").cast(SUM_TYPE))
+
+
+def _hourly(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*HOURLY_KEYS).agg(
+        _trips().alias("total_trips"),
+        _mean("trip_distance").alias("avg_distance_miles"),
+        mean_of_sixtieths(F.sum("seconds_sum").cast(SUM_TYPE), F.sum("seconds_n")).alias("avg_duration_minutes"),
+        _mean("fare_amount").alias("avg_fare"),
+        _sum("total_amount").alias("total_revenue"),
+        _mean("tip_percentage").alias("avg_tip_pct"),
+        _mean("speed_mph").alias("avg_speed_mph"),
+    )
+
+
+def _location(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*LOCATION_KEYS).agg(
+        _trips().alias("total_pickups"),
+        _mean("fare_amount").alias("avg_fare"),
+        _mean("trip_distance").alias("avg_distance"),
+        _mean("tip_percentage").alias("avg_tip_pct"),
+        _sum("total_amount").alias("total_revenue"),
+    )
+
+
+def _payment(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*PAYMENT_KEYS).agg(
+        _trips().alias("total_trips"),
+        _mean("fare_amount").alias("avg_fare"),
+        _mean("tip_amount").alias("avg_tip"),
+        _sum("total_amount").alias("total_revenue"),
+    )
+
+
+def _daily(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("trip_date", "pickup_month").agg(
+        _trips().alias("total_trips"),
+        _sum("total_amount").alias("daily_revenue"),
+        _mean("trip_distance").alias("avg_distance"),
+        _mean("fare_amount").alias("avg_fare"),
+        F.count_distinct("PULocationID").alias("active_pickup_zones"),
+    )
 
 
 def hourly_stats(silver: DataFrame) -> DataFrame:
@@ -35,60 +118,30 @@ def hourly_stats(silver: DataFrame) -> DataFrame:
     time_of_day and is_weekend are functions of the hour and weekday and ride
     along as grouping keys. Months carry no year.
     """
-    return silver.groupBy(
-        "pickup_month", "pickup_day_of_week", "pickup_hour", "time_of_day", "is_weekend"
-    ).agg(
-        _trips().alias("total_trips"),
-        r2_mean("trip_distance").alias("avg_distance_miles"),
-        r2_mean_sixtieths("trip_duration_minutes").alias("avg_duration_minutes"),
-        r2_mean("fare_amount").alias("avg_fare"),
-        r2_sum("total_amount").alias("total_revenue"),
-        r2_mean("tip_percentage").alias("avg_tip_pct"),
-        r2_mean("speed_mph").alias("avg_speed_mph"),
-    )
+    return _hourly(trip_totals(silver, HOURLY_KEYS))
 
 
 def location_stats(silver: DataFrame) -> DataFrame:
     """Pickup volume, fares, tips and revenue per pickup zone id."""
-    return silver.groupBy("PULocationID").agg(
-        _trips().alias("total_pickups"),
-        r2_mean("fare_amount").alias("avg_fare"),
-        r2_mean("trip_distance").alias("avg_distance"),
-        r2_mean("tip_percentage").alias("avg_tip_pct"),
-        r2_sum("total_amount").alias("total_revenue"),
-    )
+    return _location(trip_totals(silver, LOCATION_KEYS))
 
 
 def payment_stats(silver: DataFrame) -> DataFrame:
     """Trips, fares, tips and revenue per payment label and pickup month."""
-    return silver.groupBy("payment_type_desc", "pickup_month").agg(
-        _trips().alias("total_trips"),
-        r2_mean("fare_amount").alias("avg_fare"),
-        r2_mean("tip_amount").alias("avg_tip"),
-        r2_sum("total_amount").alias("total_revenue"),
-    )
+    return _payment(trip_totals(silver, PAYMENT_KEYS))
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:
     """Daily trips, revenue, averages and the exact count of active pickup zones.
 
     The date is the clock date of the pickup; every date present appears and
-    gaps are not filled. The distinct count is planned by Spark as a two-level
-    aggregation that first reduces to one row per (date, zone).
+    gaps are not filled.
     """
-    return silver.groupBy(
-        F.to_date("tpep_pickup_datetime").alias("trip_date"), "pickup_month"
-    ).agg(
-        _trips().alias("total_trips"),
-        r2_sum("total_amount").alias("daily_revenue"),
-        r2_mean("trip_distance").alias("avg_distance"),
-        r2_mean("fare_amount").alias("avg_fare"),
-        F.count_distinct("PULocationID").alias("active_pickup_zones"),
-    )
+    return _daily(trip_totals(silver, DAILY_KEYS))
 
 
 def build_gold(silver: DataFrame) -> dict[str, DataFrame]:
-    """All four gold tables from one silver DataFrame."""
+    """All four gold tables, each planned by itself; for callers that need one of them."""
     return {
         "hourly_stats": hourly_stats(silver),
         "location_stats": location_stats(silver),
@@ -97,6 +150,16 @@ def build_gold(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def gold_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """All four gold tables from stored trip totals by every key."""
+    return {
+        "hourly_stats": _hourly(totals),
+        "location_stats": _location(totals),
+        "payment_stats": _payment(totals),
+        "daily_summary": _daily(totals),
+    }
+
+
 def gold_reconciliation(silver: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
     """Trip totals of each gold table against the silver row count.
 

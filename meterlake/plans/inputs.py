@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import gold, marts
 from meterlake.operators.silver import silver_from_raw
-from meterlake.sources.lake import read_feed, read_raw, read_zones, table_path
+from meterlake.sources.lake import read_feed, read_raw, read_zones, shared_root, table_path
 
 TRIPS = "yellow_trips"
 ZONES = "taxi_zones"
@@ -39,6 +39,12 @@ def gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return gold.build_gold(silver(spark, data_dir))[name]
 
 
+def gold_in_one_scan(silver_trips: DataFrame) -> dict[str, DataFrame]:
+    """All four gold tables from one scan of the trips, by way of stored trip totals."""
+    shared_root(silver_trips.sparkSession)
+    return gold.gold_from_totals(gold.trip_totals(silver_trips).checkpoint())
+
+
 def peak_hours(spark: SparkSession, data_dir: str, **thresholds) -> DataFrame:
     return marts.mart_peak_hours(gold_table(spark, data_dir, "hourly_stats"), **thresholds)
 

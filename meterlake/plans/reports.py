@@ -12,7 +12,6 @@ from meterlake.operators import profiling, quality, serving, silver as silver_op
 from meterlake.operators import gold as gold_ops
 from meterlake.operators import marts
 from meterlake.plans import inputs
-from meterlake.sources.lake import shared_root
 
 
 # Cleaning ------------------------------------------------------------------
@@ -35,7 +34,7 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip totals of each gold table against the silver count."""
     silver = inputs.silver(spark, data_dir)
-    return gold_ops.gold_reconciliation(silver, gold_ops.build_gold(silver))
+    return gold_ops.gold_reconciliation(silver, inputs.gold_in_one_scan(silver))
 
 
 # Profiling -----------------------------------------------------------------
@@ -132,17 +131,13 @@ def kpi_busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline row: totals since the cutoff, average fare and busiest hour.
 
-    hourly_stats has at most one row per month, weekday and hour (2,016), so
-    it is checkpointed once and feeds both the average fare and the peak-hour
-    mart instead of being aggregated from the trips twice.
+    All three come from one scan of the trips.
     """
-    shared_root(spark)
-    silver = inputs.silver(spark, data_dir)
-    hourly = gold_ops.hourly_stats(silver).checkpoint()
+    gold = inputs.gold_in_one_scan(inputs.silver(spark, data_dir))
     return serving.kpi_overview(
-        marts.mart_revenue_trends(gold_ops.daily_summary(silver)),
-        hourly,
-        marts.mart_peak_hours(hourly),
+        marts.mart_revenue_trends(gold["daily_summary"]),
+        gold["hourly_stats"],
+        marts.mart_peak_hours(gold["hourly_stats"]),
     )
 
 

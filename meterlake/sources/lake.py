@@ -103,6 +103,12 @@ def lake_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/meterlake-{__version__}/{tag}-{digest}"
 
 
+def file_facts(spark: SparkSession, files: str, file_glob: str = "*.parquet") -> DataFrame:
+    """Path, modificationTime and length of the files in a folder or pattern; contents are not read."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
+    return reader.load(files).select("path", "modificationTime", "length")
+
+
 def local_path(path: str) -> str:
     """Filesystem path for a `file:` URI or plain path (used only for embedded databases)."""
     return path[len("file:"):] if path.startswith("file:") else path

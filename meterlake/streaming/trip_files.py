@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.gold import daily_summary
 from meterlake.operators.silver import DEFAULT_BATCH_LABEL, add_ingestion_metadata, silver_from_raw
+from meterlake.sources.lake import file_facts, shared_root
 from meterlake.sources.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_SCHEMA
 from meterlake.streaming.runtime import path_exists, settle, start_stream
 
@@ -37,6 +38,24 @@ def trip_file_source(
     return reader.parquet(source_dir)
 
 
+def new_files(spark: SparkSession, source_dir: str, file_glob: str, noted: str) -> DataFrame:
+    """The source's files that `noted`, the table of processed files, doesn't hold yet.
+
+    A stream reads each file once. One rewritten under its old name would be passed over in
+    silence, so it raises an error here.
+    """
+    shared_root(spark)
+    files = file_facts(spark, source_dir, file_glob)
+    if path_exists(spark, noted):
+        before = spark.read.parquet(noted).select("path", F.struct("modificationTime", "length").alias("before"))
+        files = files.join(before, "path", "left")
+        changed = files.filter(F.col("before") != F.struct("modificationTime", "length")).select("path").first()
+        if changed:
+            raise ValueError(f"{changed[0]} has changed since it was processed; add new rows as new files")
+        files = files.filter("before IS NULL").drop("before")
+    return files.checkpoint()
+
+
 def run_incremental_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -51,8 +70,10 @@ def run_incremental_ingest(
     """Append every not-yet-ingested file to bronze (partitioned by vendor), then stop
     (or keep running every `every`; the query is returned).
 
-    ingestion_timestamp is the time of the micro-batch that wrote the row.
+    ingestion_timestamp is the time of the micro-batch that wrote the row. Raises an error if
+    a file that an earlier run has finished was rewritten since.
     """
+    files = new_files(spark, source_dir, file_glob, f"{checkpoint}-files")
     rows = add_ingestion_metadata(
         trip_file_source(spark, source_dir, file_glob, max_files_per_trigger), batch_label
     )
@@ -61,7 +82,10 @@ def run_incremental_ingest(
         .partitionBy("VendorID")
         .option("checkpointLocation", checkpoint)
     )
-    return settle([start_stream(writer, every, bronze_path)], every, timeout_s)
+    running = settle([start_stream(writer, every, bronze_path)], every, timeout_s)
+    if not running:
+        files.write.mode("append").parquet(f"{checkpoint}-files")
+    return running
 
 
 def read_incremental_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -128,13 +152,20 @@ def run_daily_merge(
     timeout_s: float | None = None,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Apply every not-yet-applied trip file to the daily summary, then stop (or keep running)."""
+    """Apply every not-yet-applied trip file to the daily summary, then stop (or keep running).
+
+    Raises an error if a file that an earlier run has finished was rewritten since.
+    """
+    files = new_files(spark, source_dir, file_glob, f"{paths.checkpoint}-files")
     writer = (
         trip_file_source(spark, source_dir, file_glob, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, bid: merge_daily_batch(spark, df, bid, paths))
         .option("checkpointLocation", paths.checkpoint)
     )
-    return settle([start_stream(writer, every)], every, timeout_s)
+    running = settle([start_stream(writer, every)], every, timeout_s)
+    if not running:
+        files.write.mode("append").parquet(f"{paths.checkpoint}-files")
+    return running
 
 
 def read_daily(spark: SparkSession, paths: DailyMergePaths) -> DataFrame:

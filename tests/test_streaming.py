@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import diff, duckdb_for, rows_of_duckdb, rows_of_spark
 from meterlake.operators import duckdb_sql as sql
@@ -48,7 +49,7 @@ def test_feed_streams_survive_restarts(spark, sf001, scratch_dir):
         for f in batch:
             os.link(f, os.path.join(src, os.path.basename(f)))
         jobs.run_ingest(spark, src, paths, max_files_per_trigger=1)
-        jobs.run_upsert(spark, paths, buckets=8)
+        jobs.run_upsert(spark, paths, compact_every=3)
         jobs.run_hourly_demand(spark, paths)
     con = duckdb_for(sf001)
     _same(jobs.read_messages(spark, paths), con, feed_sql.FEED_INGEST_SQL)
@@ -61,7 +62,7 @@ def test_feed_streams_survive_restarts(spark, sf001, scratch_dir):
     # Replaying every landed message again (a fresh merge checkpoint) changes nothing.
     replay = jobs.FeedPaths(paths.root)
     before = rows_of_spark(jobs.read_current(spark, paths))
-    jobs.merge_messages(spark, jobs.read_messages(spark, replay), replay, buckets=8)
+    jobs.merge_messages(spark, jobs.read_messages(spark, replay), 99, replay)
     after = rows_of_spark(jobs.read_current(spark, paths))
     assert sorted(before, key=repr) == sorted(after, key=repr)
 
@@ -80,8 +81,15 @@ def test_upsert_ignores_arrival_order(spark, sf001, scratch_dir):
     cuts = messages.approxQuantile("feed_offset", [1 / 3, 2 / 3], 0.0)
     offset = F.col("feed_offset")
     batches = [offset > cuts[1], (offset > cuts[0]) & (offset <= cuts[1]), offset <= cuts[0]]
-    for cond in batches:
-        jobs.merge_messages(spark, messages.filter(cond), paths, buckets=4)
+    for batch_id, cond in enumerate(batches):
+        jobs.merge_messages(spark, messages.filter(cond), batch_id, paths, compact_every=2)
+    # A compaction that stopped half-way is not read, and a replay of its batch completes it.
+    half = f"{paths.compacted}/2"
+    messages.limit(1).write.parquet(half)
+    os.rename(f"{half}/_SUCCESS", f"{half}/_stopped")
+    _same(jobs.read_current(spark, paths), duckdb_for(sf001), feed_sql.FEED_TRIP_UPSERT_SQL)
+    jobs.merge_messages(spark, messages.filter(batches[2]), 2, paths, compact_every=3)
+    assert os.path.exists(f"{half}/_SUCCESS")
     con = duckdb_for(sf001)
     _same(jobs.read_current(spark, paths), con, feed_sql.FEED_TRIP_UPSERT_SQL)
     _same(jobs.read_daily(spark, paths), con, feed_sql.FEED_DAILY_REVENUE_SQL)
@@ -109,6 +117,10 @@ def test_incremental_ingest_and_daily_merge_across_restarts(spark, sf001, scratc
     landed = trip_files.read_incremental_bronze(spark, bronze).select(*raw_cols)
     _same(landed, con, f"SELECT {sql.RAW_COLS} FROM yellow_trips")
     _same(trip_files.read_daily(spark, merge), con, sql.GOLD_DAILY_SUMMARY_SQL)
+    # A processed file that is rewritten under its name is an error, not silence.
+    os.utime(os.path.join(src, os.path.basename(files[0])), (1_800_000_000, 1_800_000_000))
+    with pytest.raises(ValueError, match="has changed"):
+        trip_files.run_incremental_ingest(spark, src, bronze, ckpt)
 
 
 def test_feed_streams_keep_running_with_a_processing_time_trigger(spark, sf0001, scratch_dir):
