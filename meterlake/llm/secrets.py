@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.words import slices
+from meterlake.sources.lake import shared_root
 
 # Keywords match in either case, for ASCII letters only.
 ASSIGN = re.compile(
@@ -83,8 +84,11 @@ def find_secrets(
     secret (SHA-256 of the value), owners, repositories, and `live`: whether fewer than
     `example_owners` owners have the value. Opaque tokens are left out unless a single owner
     has them. Null texts count as empty and have no secrets; rows without an owner count as
-    one owner. Document ids are unique; a document without secrets has an empty array.
+    one owner. A document without secrets has an empty array. Ids are unique; a repeated row
+    comes back as often as it occurs, each time with the same secrets.
     """
+    shared_root(docs.sparkSession)
+    # Texts are scanned once; what is counted and judged afterwards is small.
     scanned = docs.select(
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
@@ -94,25 +98,26 @@ def find_secrets(
         _scan,
         f"doc_id {docs.schema[id_column].dataType.simpleString()}, owner string, repository string, "
         "spans array<struct<start: long, kind: string, end: long, secret: string>>",
-    )
-    # Only documents with candidates take part in the counting; the others pass through.
-    found = scanned.select("doc_id", "owner", "repository", F.explode_outer("spans").alias("span")).select(
+    ).checkpoint()
+    found = scanned.select("doc_id", "owner", "repository", F.explode("spans").alias("span")).select(
         "doc_id", "owner", "repository", "span.*"
     )
     # Copies meet as one row for each task, then as one for each owner and repository.
     spread = (
-        found.filter("secret IS NOT NULL")
-        .groupBy("secret", "owner", "repository").agg(F.lit(1).alias("seen"))
+        found.select("secret", "owner", "repository").distinct()
         .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    judged = found.join(spread, "secret", "left").withColumn("live", F.col("owners") < example_owners)
-    reported = (F.col("kind") != "opaque") | (F.col("owners") == 1)
+    judged = found.join(spread, "secret").withColumn("live", F.col("owners") < example_owners)
+    reported = judged.filter("kind != 'opaque' OR owners = 1")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct(
         "start", order.alias("place"), "end", "kind", "secret", "owners", "repositories", "live"
     )
-    return judged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.when(reported, span))).alias("secrets"))
+    secrets = reported.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("secrets"))
+    # Documents without secrets pass by the counting and the grouping.
+    every = scanned.select("doc_id").join(secrets.withColumnRenamed("doc_id", "own_id"), F.expr("doc_id <=> own_id"), "left")
+    return every.select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def spans_text(secrets: str, kinds: tuple[str, ...] = KINDS) -> F.Column:
