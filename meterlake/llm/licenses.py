@@ -111,12 +111,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, (_, at) = words.data.tobytes(), text_bytes(texts)
         rows = []
         for k in range(len(texts)):
-            first, end = int(at[k]), int(at[k + 1])
+            # Cut out, so that a phrase at the start isn't held against the text before.
+            first, own = int(at[k]), data[at[k] : at[k + 1]]
             places = [
-                (int(np.searchsorted(words.start, m.start()) - words.first[k]), labels[m.lastindex - 1])
-                for m in (phrase.finditer(data, first, end) if data.find(b"license", first, end) >= 0 else ())
+                (int(np.searchsorted(words.start, first + m.start()) - words.first[k]), labels[m.lastindex - 1])
+                for m in (phrase.finditer(own) if b"license" in own else ())
             ]
-            notices = search.spans(data[first:end].decode())
+            notices = search.spans(own.decode())
             base = sorted({label for _, label in places})
             every = sorted({*base, *(n[2] for n in notices)})
             best = max([1.0] * bool(places) + [1 - n[3] / max(1, n[1] - n[0]) for n in notices], default=0.0)
