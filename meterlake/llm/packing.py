@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.llm.batches import text_slices
+from meterlake.llm.batches import starts_of, text_slices
 from meterlake.sources.lake import shared_root
 
 # How the byte-level tokenizer splits text before merging bytes.
@@ -59,18 +59,17 @@ def tokenized_pieces(
     end_id: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
-    with_ids: bool = False,
 ) -> DataFrame:
     """Every document's token ids and `end_id`, cut into pieces of at most `capacity` ids.
 
     Returns the id column, `start`, `length`, `ids_crc32` (over the ids as unsigned
-    little-endian 32-bit numbers), `doc_tokens` and, if asked for, `token_ids`. A null or
-    empty text gives one piece with `end_id` alone. Other columns are not read.
+    little-endian 32-bit numbers), `doc_tokens` and `token_ids`. A null or empty text gives
+    one piece with `end_id` alone. Other columns are not read.
     """
     fields = [
         T.StructField(id_column, docs.schema[id_column].dataType),
         *(T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32", "doc_tokens")),
-        *([T.StructField("token_ids", T.ArrayType(T.IntegerType()))] if with_ids else []),
+        T.StructField("token_ids", T.ArrayType(T.IntegerType())),
     ]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,11 +84,10 @@ def tokenized_pieces(
                     piece = ids[start : start + capacity]
                     rows.append(row)
                     found.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-                    if with_ids:
-                        pieces.append(piece.astype(np.int32))
-            columns = [part.column(id_column).take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in zip(*found))]
-            if with_ids:
-                columns.append(pa.array(pieces, pa.list_(pa.int32())))
+                    pieces.append(piece)
+            ends = pa.array(starts_of([len(piece) for piece in pieces]), pa.int32())
+            token_ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pieces).view(np.int32)))
+            columns = [part.column(id_column).take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in zip(*found)), token_ids]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
 
     return docs.select(id_column, text_column).mapInArrow(cut, T.StructType(fields))
@@ -197,8 +195,9 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 2048, order_by:
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048) -> DataFrame:
     """Tokenize and pack documents; `tokenizer_path` is the 50k byte-level BPE in $TOKENIZER_DIR unless given.
 
-    One row for each piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
-    An empty table gives no rows.
+    One row for each piece: doc_id, start, length, ids_crc32, doc_tokens, token_ids, sequence_id,
+    offset. A sequence is the token_ids of its pieces in the order of their offsets. An empty
+    table gives no rows.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(spark, tokenized_pieces(docs, path, capacity), capacity)

@@ -23,8 +23,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence of 2048 tokens."""
-    return pack_documents(spark, _table(spark, data_dir, "documents"))
+    """Every piece of every document with its place in a training sequence of 2048 tokens, without the tokens."""
+    return pack_documents(spark, _table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
