@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from meterlake.llm.batches import starts_of, text_slices
 from meterlake.sources.lake import shared_root
@@ -52,6 +53,20 @@ def byte_level_encoding(tokenizer_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(tokenizer_path: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path)
+
+
+def encode(text: str, tokenizer_path: str) -> np.ndarray:
+    """The text's token ids, whatever its length."""
+    try:
+        return byte_level_encoding(tokenizer_path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The faster library gives up on a million white-space characters in a row.
+        return np.array(_patient_tokenizer(tokenizer_path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenized_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -73,13 +88,12 @@ def tokenized_pieces(
     ]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoding(tokenizer_path).encode_to_numpy
         for part, texts in text_slices(batches, text_column):
             rows: list[int] = []
             found: list[tuple[int, int, int, int]] = []
             pieces: list[np.ndarray] = []
             for row, text in enumerate(texts):
-                ids = np.append(encode(text, allowed_special="all"), np.uint32(end_id)).astype("<u4", copy=False)
+                ids = np.append(encode(text, tokenizer_path), np.uint32(end_id)).astype("<u4", copy=False)
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append(row)
