@@ -8,8 +8,9 @@
    where an inverted index counts the shingles that sets share. Links are decided on the
    full sets. No pairs are written, only which component a document belongs to.
 4. In a group of several parts, a few of its documents visit every part and tie most of the
-   group together. What is not in the group's main component afterwards is compared with
-   every part, so no link is lost.
+   group together. What is not in the group's main component afterwards is dealt into blocks,
+   and every block is compared with every part, so no link is lost and no task holds more
+   than a part and a block.
 """
 
 from __future__ import annotations
@@ -167,11 +168,23 @@ def link_candidates(spark: SparkSession, members: DataFrame, percent: int = 80,
     placed = large.join(found, F.col("doc_id") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    main = placed.groupBy("candidates", "component").count().groupBy("candidates").agg(F.max_by("component", "count").alias("main"))
-    visitors = placed.join(main, "candidates").filter("component != main").withColumn("part", every_part)
-    columns += ["component"]
-    more = placed.select(*columns, F.lit(False).alias("visits")).union(visitors.select(*columns, F.lit(True)))
-    more = more.groupBy("candidates", "part").applyInArrow(_link_visitors(percent), "a long, b long")
+    sizes = placed.groupBy("candidates", "component").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("n_shingles"))
+    main = sizes.groupBy("candidates").agg(
+        F.max_by(F.struct("component", "n_shingles"), "documents").alias("main"), F.sum("n_shingles").alias("all_shingles")
+    ).select(
+        "candidates", F.col("main.component").alias("main"),
+        F.ceil((F.col("all_shingles") - F.col("main.n_shingles")) / part_shingles).cast("long").alias("blocks"),
+    ).filter("blocks > 0")
+    placed = placed.join(main, "candidates")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    visitors = placed.filter("component != main").withColumn("part", every_part).withColumn(
+        "block", F.expr("pmod(xxhash64(doc_id, 2), blocks)")
+    )
+    columns += ["component", "block"]
+    more = placed.withColumn("block", every_block).select(*columns, F.lit(False).alias("visits")).union(
+        visitors.select(*columns, F.lit(True))
+    )
+    more = more.groupBy("candidates", "part", "block").applyInArrow(_link_visitors(percent), "a long, b long")
     return connected_components(spark, links.union(more))
 
 
