@@ -1,10 +1,11 @@
-"""Secrets in documents, told from widely copied examples by who owns the copies.
+"""Secrets in documents, told from widely used examples by where they stand.
 
 Four kinds of text are found by pattern. Assignments, access keys and long hex strings are
 always reported. Opaque tokens (long runs that mix cases and digits) are too common to be
 reported by their looks alone: the whole corpus decides. Each candidate is hashed and counted
-by distinct owners and repositories. What many owners have is an example from a manual; what
-one owner alone has looks like a live credential, and only then is an opaque token reported.
+by distinct owners, repositories and texts. What stands in many of each is an example from a
+manual; copies of one text or repository make none. All else looks like a live credential,
+and only then is an opaque token reported.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 # In the order in which kinds of equal start are listed.
 KINDS = ("assign", "access", "hex", "opaque")
 
-# A secret that this many owners have is an example.
+# A secret in different texts and repositories of this many owners is an example.
 EXAMPLE_OWNERS = 3
 
 
@@ -65,8 +66,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         kind = pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64()), ("secret", pa.string())])
         yield pa.RecordBatch.from_arrays(
-            [*(part.column(c) for c in ("doc_id", "owner", "repository")), pa.array(spans, pa.list_(kind))],
-            ["doc_id", "owner", "repository", "spans"],
+            [*(part.column(c) for c in ("doc_id", "owner", "repository", "text_key")), pa.array(spans, pa.list_(kind))],
+            ["doc_id", "owner", "repository", "text_key", "spans"],
         )
 
 
@@ -81,38 +82,39 @@ def find_secrets(
     """One row per document with its secrets, in the order in which they begin.
 
     Returns doc_id and `secrets`, an array of start, end (code points, end exclusive), kind,
-    secret (SHA-256 of the value), owners, repositories, and `live`: whether fewer than
-    `example_owners` owners have the value. Opaque tokens are left out unless a single owner
-    has them. Null texts count as empty and have no secrets; rows without an owner count as
-    one owner. A document without secrets has an empty array. Ids are unique; a repeated row
+    secret (SHA-256 of the value), owners, repositories and texts (how many different ones have
+    the value), and `live`: whether any of the three is below `example_owners`. Opaque tokens
+    are left out unless they are live. Null texts count as empty and have no secrets; rows
+    without an owner count as one owner, rows without a repository as one for each text.
+    A document without secrets has an empty array. Ids are unique; a repeated row
     comes back as often as it occurs, each time with the same secrets.
     """
     shared_root(docs.sparkSession)
     # Texts are scanned once; what is counted and judged afterwards is small.
+    text_key = F.sha2(F.col(text_column), 256)
     scanned = docs.select(
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"),
+        F.coalesce(F.col(repository_column).cast("string"), text_key).alias("repository"),
+        text_key.alias("text_key"),
         F.col(text_column).alias("text"),
     ).mapInArrow(
         _scan,
-        f"doc_id {docs.schema[id_column].dataType.simpleString()}, owner string, repository string, "
+        f"doc_id {docs.schema[id_column].dataType.simpleString()}, owner string, repository string, text_key string, "
         "spans array<struct<start: long, kind: string, end: long, secret: string>>",
     ).checkpoint()
-    found = scanned.select("doc_id", "owner", "repository", F.explode("spans").alias("span")).select(
-        "doc_id", "owner", "repository", "span.*"
+    places = ["doc_id", "owner", "repository", "text_key"]
+    found = scanned.select(*places, F.explode("spans").alias("span")).select(*places, "span.*")
+    spread = found.groupBy("secret").agg(
+        F.count_distinct("owner").alias("owners"),
+        F.count_distinct("repository").alias("repositories"),
+        F.count_distinct("text_key").alias("texts"),
     )
-    # Copies meet as one row for each task, then as one for each owner and repository.
-    spread = (
-        found.select("secret", "owner", "repository").distinct()
-        .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    )
-    judged = found.join(spread, "secret").withColumn("live", F.col("owners") < example_owners)
-    reported = judged.filter("kind != 'opaque' OR owners = 1")
+    judged = found.join(spread, "secret").withColumn("live", F.least("owners", "repositories", "texts") < example_owners)
+    reported = judged.filter("kind != 'opaque' OR live")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct(
-        "start", order.alias("place"), "end", "kind", "secret", "owners", "repositories", "live"
+        "start", order.alias("place"), "end", "kind", "secret", "owners", "repositories", "texts", "live"
     )
     secrets = reported.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("secrets"))
     # Documents without secrets pass by the counting and the grouping.
