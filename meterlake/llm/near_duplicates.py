@@ -232,6 +232,11 @@ def near_duplicates(
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller id; all columns stay."""
+    """The documents without those that have a near-duplicate with a smaller id; all columns stay.
+
+    Of rows that repeat both id and text one is kept. Rows without an id all stay.
+    """
     dropped = near_duplicates(spark, docs, shingle, percent).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_apart", apart).dropDuplicates(["doc_id", "text", "_apart"]).select(docs.columns)

@@ -135,7 +135,7 @@ def redact_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     live = find_secrets(docs, id_column=id_column, text_column=text_column, **settings).select(
         "doc_id", F.filter("secrets", lambda s: s["live"]).alias("spans")
-    ).filter("size(spans) > 0")
+    ).filter("size(spans) > 0").dropDuplicates(["doc_id"])
     text = f"texts.`{text_column}`"
     redacted = F.expr(f"""aggregate(secrets.spans, named_struct('done', 0L, 'out', ''), (so_far, span) -> CASE
             WHEN span.end <= so_far.done THEN so_far
