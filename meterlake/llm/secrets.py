@@ -71,14 +71,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def find_secrets(
-    docs: DataFrame,
-    owner_column: str = "source",
-    repository_column: str = "doc_id",
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    example_owners: int = EXAMPLE_OWNERS,
-) -> DataFrame:
+def find_secrets(docs: DataFrame, **settings) -> DataFrame:
     """One row per document with its secrets, in the order in which they begin.
 
     Returns doc_id and `secrets`, an array of start, end (code points, end exclusive), kind,
@@ -86,9 +79,21 @@ def find_secrets(
     the value), and `live`: whether any of the three is below `example_owners`. Opaque tokens
     are left out unless they are live. Null texts count as empty and have no secrets; rows
     without an owner count as one owner, rows without a repository as one for each text.
-    A document without secrets has an empty array. Ids are unique; a repeated row
-    comes back as often as it occurs, each time with the same secrets.
+    A document without secrets has an empty array. Every row comes back with its own secrets,
+    also if its id is missing or repeated. `settings` are those of `secrets_by_text`.
     """
+    return secrets_by_text(docs, **settings).select("doc_id", "secrets")
+
+
+def secrets_by_text(
+    docs: DataFrame,
+    owner_column: str = "source",
+    repository_column: str = "doc_id",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    example_owners: int = EXAMPLE_OWNERS,
+) -> DataFrame:
+    """As `find_secrets`, with `text_key`, the SHA-256 of the text, which tells rows without an id apart."""
     shared_root(docs.sparkSession)
     # Texts are scanned once; what is counted and judged afterwards is small.
     text_key = F.sha2(F.col(text_column), 256)
@@ -116,10 +121,12 @@ def find_secrets(
     span = F.struct(
         "start", order.alias("place"), "end", "kind", "secret", "owners", "repositories", "texts", "live"
     )
-    secrets = reported.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("secrets"))
+    secrets = reported.groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).agg(
+        F.sort_array(F.collect_set(span)).alias("secrets")
+    )
     # Documents without secrets pass by the counting and the grouping.
-    every = scanned.select("doc_id").join(secrets.withColumnRenamed("doc_id", "own_id"), F.expr("doc_id <=> own_id"), "left")
-    return every.select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
+    every = scanned.select("doc_id", "text_key").join(secrets, F.expr("doc_id <=> own_id AND text_key = own_key"), "left")
+    return every.select("doc_id", "text_key", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def spans_text(secrets: str, kinds: tuple[str, ...] = KINDS) -> F.Column:
@@ -133,9 +140,9 @@ def redact_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Widely copied examples stay as they are. Spans that overlap are replaced as one.
     """
-    live = find_secrets(docs, id_column=id_column, text_column=text_column, **settings).select(
-        "doc_id", F.filter("secrets", lambda s: s["live"]).alias("spans")
-    ).filter("size(spans) > 0").dropDuplicates(["doc_id"])
+    live = secrets_by_text(docs, id_column=id_column, text_column=text_column, **settings).select(
+        "doc_id", "text_key", F.filter("secrets", lambda s: s["live"]).alias("spans")
+    ).filter("size(spans) > 0").dropDuplicates(["doc_id", "text_key"])
     text = f"texts.`{text_column}`"
     redacted = F.expr(f"""aggregate(secrets.spans, named_struct('done', 0L, 'out', ''), (so_far, span) -> CASE
             WHEN span.end <= so_far.done THEN so_far
@@ -143,7 +150,8 @@ def redact_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column:
             ELSE named_struct('done', span.end, 'out', concat(so_far.out,
                 substring({text}, int(so_far.done + 1), int(span.start - so_far.done)), '[', span.kind, ']')) END,
         so_far -> concat(so_far.out, substring({text}, int(so_far.done + 1))))""")
-    joined = docs.alias("texts").join(live.alias("secrets"), F.col(f"texts.`{id_column}`") == F.col("secrets.doc_id"), "left")
+    same = F.expr(f"texts.`{id_column}` <=> secrets.doc_id AND sha2({text}, 256) = secrets.text_key")
+    joined = docs.alias("texts").join(live.alias("secrets"), same, "left")
     return joined.select(*(
         F.when(F.col("secrets.spans").isNull(), F.col(text)).otherwise(redacted).alias(c) if c == text_column else F.col(f"texts.`{c}`")
         for c in docs.columns
