@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from meterlake.llm.cotraining import classify_documents
 from meterlake.llm.licenses import find_licenses
 from meterlake.llm.near_duplicates import near_duplicates
+from meterlake.llm.mixing import mix_documents
 from meterlake.llm.nearest import top_inner_products
 from meterlake.llm.packing import pack_documents
+from meterlake.llm.phrases import collocations
 from meterlake.llm.pieces import count_tokens, decode_documents, encode_documents
 from meterlake.llm.quality_rules import judge_documents
 from meterlake.llm.secrets import find_secrets, spans_text
+from meterlake.llm.spelling import document_spelling_variants
 from meterlake.llm.window_lm import score_documents
 
 
@@ -80,3 +83,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-log-likelihood under a network trained on all documents."""
     return score_documents(_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the words that a mix by source takes from it, in training order."""
+    return mix_documents(spark, _table(spark, data_dir, "documents"))
+
+
+def word_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word that occurs twice with its more frequent form; one run in 31 is misspelt on purpose first."""
+    return document_spelling_variants(spark, _table(spark, data_dir, "documents"), one_in=31)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations(spark, _table(spark, data_dir, "documents"))
