@@ -29,10 +29,10 @@ MOST_WORDS = 5
 LEAST_COUNT = 100
 
 # Suffixes in one subtree.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 
 # Suffixes that a task gathers before it deals them out.
-GATHERED_SUFFIXES = 2_000_000
+GATHERED_SUFFIXES = 500_000
 
 # Bits of the filter for frequent words. It never misses one; rarer words that it lets pass are counted in vain.
 FILTER_BITS = 1 << 26
