@@ -67,6 +67,11 @@ def encode(text: str, tokenizer_path: str) -> np.ndarray:
         return np.array(_patient_tokenizer(tokenizer_path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+def id_type(tokenizer_path: str) -> str:
+    """The numpy type that token ids are stored as between steps: two bytes each if the vocabulary allows."""
+    return "<u2" if byte_level_encoding(tokenizer_path).max_token_value < 1 << 16 else "<u4"
+
+
 def tokenized_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -78,30 +83,30 @@ def tokenized_pieces(
     """Every document's token ids and `end_id`, cut into pieces of at most `capacity` ids.
 
     Returns the id column, `start`, `length`, `ids_crc32` (over the ids as unsigned
-    little-endian 32-bit numbers), `doc_tokens` and `token_ids`. A null or empty text gives
-    one piece with `end_id` alone. Other columns are not read.
+    little-endian 32-bit numbers), `doc_tokens` and `token_ids`, packed as numbers of `id_type`.
+    A null or empty text gives one piece with `end_id` alone. Other columns are not read.
     """
     fields = [
         T.StructField(id_column, docs.schema[id_column].dataType),
         *(T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32", "doc_tokens")),
-        T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+        T.StructField("token_ids", T.BinaryType()),
     ]
+    packed = id_type(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, text_column):
             rows: list[int] = []
             found: list[tuple[int, int, int, int]] = []
-            pieces: list[np.ndarray] = []
+            pieces: list[bytes] = []
             for row, text in enumerate(texts):
                 ids = np.append(encode(text, tokenizer_path), np.uint32(end_id)).astype("<u4", copy=False)
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append(row)
                     found.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-                    pieces.append(piece)
-            ends = pa.array(starts_of([len(piece) for piece in pieces]), pa.int32())
-            token_ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pieces).view(np.int32)))
-            columns = [part.column(id_column).take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in zip(*found)), token_ids]
+                    pieces.append(piece.astype(packed).tobytes())
+            columns = [part.column(id_column).take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in zip(*found))]
+            columns.append(pa.array(pieces, pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
 
     return docs.select(id_column, text_column).mapInArrow(cut, T.StructType(fields))
@@ -147,9 +152,19 @@ def fillings(counts: dict[int, int], capacity: int) -> Iterator[tuple[int, dict[
         yield alike, uses
 
 
-def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 2048, order_by: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
+def unpacked_ids(ids: pa.Array, lengths: np.ndarray, packed: str) -> pa.ListArray:
+    """Lists of token ids from their packed form."""
+    values = np.frombuffer(b"".join(ids.to_pylist()), packed).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(starts_of(lengths), pa.int32()), pa.array(values))
+
+
+def pack(
+    spark: SparkSession, pieces: DataFrame, capacity: int = 2048, order_by: tuple[str, ...] = ("doc_id", "start"), packed: str | None = None
+) -> DataFrame:
     """Place pieces in sequences; adds `sequence_id` and `offset` (gapless from 0).
 
+    With `packed`, the type of packed `token_ids`, these become lists in the result.
+
     `pieces` needs a `length` of 1 to `capacity`. No piece is dropped or cut; repeated rows
     are placed apart. The driver holds one count for each length and numbering part, so
     no more than `capacity` + 4096 numbers whatever the number of pieces.
@@ -192,15 +207,19 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 2048, order_by:
                 sequence_id[rows] = sequence + (rank - first) // times
                 offset[rows] = at + (rank - first) % times * length
             kept = [c for c in batch.schema.names if c not in ("_parts", "_part", "_number")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(sequence_id), pa.array(offset)], [*kept, "sequence_id", "offset"]
-            )
+            columns = {c: batch.column(c) for c in kept}
+            if packed:
+                columns["token_ids"] = unpacked_ids(columns["token_ids"], lengths, packed)
+            columns |= {"sequence_id": pa.array(sequence_id), "offset": pa.array(offset)}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     tie = [c for c in ("ids_crc32",) if c in pieces.columns]
     numbered = dealt.withColumn(
         "_number", F.row_number().over(Window.partitionBy("length", "_part").orderBy(*order_by, *tie)).cast("long")
     )
     kept = [f for f in numbered.schema if f.name not in ("_parts", "_part", "_number")]
+    if packed:
+        kept = [T.StructField(f.name, T.ArrayType(T.IntegerType())) if f.name == "token_ids" else f for f in kept]
     return numbered.mapInArrow(
         place, T.StructType([*kept, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     )
@@ -214,4 +233,4 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str | N
     table gives no rows.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(spark, tokenized_pieces(docs, path, capacity), capacity)
+    return pack(spark, tokenized_pieces(docs, path, capacity), capacity, packed=id_type(path))
