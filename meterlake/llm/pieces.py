@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import gather_lists, starts_of
+from meterlake.llm.batches import gather_lists, list_slices, starts_of
 from meterlake.llm.words import slices, text_bytes
 
 MARKER = "\u2581"  # stands for a space in pieces
@@ -280,15 +280,15 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     pieces = Pieces.load(model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("token_ids").fill_null([])
+        for part in list_slices(batches, "token_ids"):
+            lists = part.column("token_ids").fill_null([])
             ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
             sizes = np.concatenate([[0], np.cumsum(np.diff(pieces.text_starts)[ids])])
             text = gather_lists(pieces.text, pieces.text_starts, ids.astype(np.int64)).tobytes()
             cuts = sizes[np.concatenate([[0], ends])]
             texts = [text[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("token_ids"), pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"]
+                [part.column("doc_id"), part.column("token_ids"), pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"]
             )
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
