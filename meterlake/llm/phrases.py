@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import gather_lists, starts_of
+from meterlake.llm.batches import starts_of
 from meterlake.llm.words import BASE, Words, WordHasher, find_words, mix, slices
 from meterlake.sources.lake import shared_root
 
@@ -29,10 +29,10 @@ MOST_WORDS = 5
 LEAST_COUNT = 100
 
 # Suffixes in one subtree.
-GROUP_SUFFIXES = 1_000_000
+GROUP_SUFFIXES = 2_000_000
 
-# Suffixes that a task gathers before it deals them out.
-GATHERED_SUFFIXES = 500_000
+# The most frequent words have numbers that all tasks know; suffixes bring the keys of other words along.
+NUMBERED_WORDS = 1 << 19
 
 # Bits of the filter for frequent words. It never misses one; rarer words that it lets pass are counted in vain.
 FILTER_BITS = 1 << 26
@@ -89,87 +89,116 @@ def passes(word_bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (word_bits[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _is_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    if not len(sorted_keys):
-        return np.zeros(keys.shape, bool)
-    return sorted_keys[np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)] == keys
+class Numbers:
+    """Numbers of words from 1, the most frequent first. The first `large` of them are beyond the budget of a group."""
 
+    def __init__(self, keys: np.ndarray, large: int):
+        self.keys, self.large = np.append(np.uint64(0), keys), large
+        self.order = np.argsort(keys)
+        self.sorted = keys[self.order]
 
-def suffixes(found: LanguageWords, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct suffixes of two to five frequent words of one piece, a row of keys each (0: none), and how often each occurs."""
-    keys, text, piece = found.keys, found.words.text, found.piece
+    def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of `keys`, and the key of every number. Unknown words come after the known ones."""
+        numbers, known = np.zeros(len(keys), np.int32), np.zeros(len(keys), bool)
+        if len(self.sorted):
+            at = np.minimum(np.searchsorted(self.sorted, keys), len(self.sorted) - 1)
+            known = self.sorted[at] == keys
+            numbers[known] = self.order[at[known]] + 1
+        others, at = np.unique(keys[~known], return_inverse=True)
+        numbers[~known] = len(self.keys) + at
+        return numbers, np.concatenate([self.keys, others])
+
+
+def merge(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct row of numbers once and in order, with the sum of its counts."""
+    wide = rows.astype(np.int64)
+    order = np.lexsort((wide[:, 4], wide[:, 2] << 32 | wide[:, 3], wide[:, 0] << 32 | wide[:, 1]))
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)])
+    return rows[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def suffixes(found: LanguageWords, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct suffixes of two to five words of one piece, a row of numbers each (0: none), and how often each occurs.
+
+    They end before a word that has the number 0.
+    """
+    text, piece, frequent = found.words.text, found.piece, numbers > 0
     goes_on = frequent[:-1] & frequent[1:] & (text[:-1] == text[1:]) & (piece[:-1] == piece[1:])
     first = np.flatnonzero(goes_on)
-    rows = np.zeros((len(first), MOST_WORDS), np.uint64)
-    rows[:, 0], rows[:, 1] = keys[first], keys[first + 1]
+    rows = np.zeros((len(first), MOST_WORDS), np.int32)
+    rows[:, 0], rows[:, 1] = numbers[first], numbers[first + 1]
     open_ = np.arange(len(first))
     for k in range(2, MOST_WORDS):
         last = first[open_] + k - 1
-        open_ = open_[(last < len(goes_on)) & goes_on[np.minimum(last, len(goes_on) - 1)]] if len(goes_on) else open_
-        rows[open_, k] = keys[first[open_] + k]
+        open_ = open_[(last < len(goes_on)) & goes_on[np.minimum(last, len(goes_on) - 1)]] if len(open_) else open_
+        rows[open_, k] = numbers[first[open_] + k]
     return merge(rows, np.ones(len(rows), np.int64))
 
 
-def merge(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct row once, with the sum of its counts."""
-    whole = np.zeros(len(rows), np.uint64)
-    for k in range(MOST_WORDS):
-        whole = mix(whole * np.uint64(BASE) + rows[:, k])
-    _, first, at = np.unique(whole, return_index=True, return_inverse=True)
-    return rows[first], np.bincount(at, counts, len(first)).astype(np.int64)
+def pack_rows(rows: np.ndarray) -> bytes:
+    """Rows of numbers with all first bytes together, then all second ones and so on: sorted rows then compress well."""
+    return np.ascontiguousarray(rows, "<u4").view(np.uint8).T.tobytes()
 
 
-def _deal(word_bits, large, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Suffixes with their counts, packed by group: the keys in use, and suffixes as numbers of keys."""
+def unpack_rows(packed: bytes, width: int = MOST_WORDS + 1) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4 * width, -1).T).view("<u4").astype(np.int64)
 
-    def packed(gathered: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        rows, counts = merge(*(np.concatenate(part) for part in zip(*gathered)))
-        prefix, open_ = rows[:, 0].copy(), _is_in(large.value, rows[:, 0])
-        for k in range(1, MOST_WORDS):
-            prefix[open_] = mix(prefix[open_] * np.uint64(BASE) + rows[open_, k])
-            open_ &= _is_in(large.value, rows[:, k])
-        group = (mix(prefix, 4) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=groups))
-        columns: list[list] = [[], [], [], []]
-        for a, b in zip(cuts, cuts[1:]):
-            own = order[a:b]
-            used, numbers = np.unique(rows[own], return_inverse=True)
-            for column, value in zip(columns, (
-                int(group[own[0]]), used.tobytes(), numbers.astype(np.uint32).tobytes(), counts[own].tobytes()
-            )):
-                column.append(value)
-        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "keys", "suffixes", "counts"])
+
+def _deal(word_bits, shared, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Suffixes with their counts, packed by group, and the keys of words without a shared number."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, gathered = WordHasher(), []
+        hasher, known = WordHasher(), shared.value
         for part, texts in slices(batches):
             found = LanguageWords(hasher, part, texts)
-            gathered.append(suffixes(found, passes(word_bits.value, found.keys)))
-            if sum(len(counts) for _, counts in gathered) >= GATHERED_SUFFIXES:
-                yield from packed(gathered)
-                gathered = []
-        if sum(len(counts) for _, counts in gathered):
-            yield from packed(gathered)
+            frequent = passes(word_bits.value, found.keys)
+            numbers = np.zeros(len(frequent), np.int32)
+            numbers[frequent], keys = known(found.keys[frequent])
+            rows, counts = suffixes(found, numbers)
+            prefix, open_ = keys[rows[:, 0]], rows[:, 0] <= known.large
+            for k in range(1, MOST_WORDS):
+                prefix[open_] = mix(prefix[open_] * np.uint64(BASE) + keys[rows[open_, k]])
+                open_ &= (rows[:, k] > 0) & (rows[:, k] <= known.large)
+            group = (mix(prefix, 4) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            group, rows = group[order], np.column_stack([rows[order], counts[order]])
+            cuts = np.flatnonzero(np.append(np.diff(group, prepend=-1), 1))
+            others, packed = [], []
+            for a, b in zip(cuts, cuts[1:]):
+                own = rows[a:b]
+                other = own[:, :MOST_WORDS] >= len(known.keys)
+                used = np.empty(0, np.int64)
+                if other.any():
+                    used, at = np.unique(own[:, :MOST_WORDS][other], return_inverse=True)
+                    own[:, :MOST_WORDS][other] = len(known.keys) + at
+                others.append(keys[used].tobytes())
+                packed.append(pack_rows(own))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[cuts[:-1]]), pa.array(others, pa.binary()), pa.array(packed, pa.binary())], ["part", "others", "suffixes"]
+            )
 
     return deal
 
 
-def _subtree(large, least_count: int) -> Callable[[pa.Table], pa.Table]:
+def _subtree(shared, least_count: int) -> Callable[[pa.Table], pa.Table]:
     """The inner nodes and leaves of a group's suffixes: phrases with their counts."""
 
     def build(part: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(value, np.uint64) for value in part["keys"].to_pylist()]
-        keys, at = np.unique(np.concatenate(lists), return_inverse=True)
-        first = starts_of([len(x) for x in lists])
-        numbers = [np.frombuffer(value, np.uint32) for value in part["suffixes"].to_pylist()]
-        rows = np.concatenate([at[a + x].astype(np.int32) for a, x in zip(first, numbers)]).reshape(-1, MOST_WORDS)
-        counts = np.concatenate([np.frombuffer(value, np.int64) for value in part["counts"].to_pylist()])
-        order = np.lexsort(rows.T[::-1])
-        rows, counts = rows[order], counts[order]
+        known = shared.value
+        others = [np.frombuffer(value, np.uint64) for value in part["others"].to_pylist()]
+        own, at = np.unique(np.concatenate(others), return_inverse=True)
+        keys = np.concatenate([known.keys, own])
+        lists, counts = [], []
+        for value, first in zip(part["suffixes"].to_pylist(), starts_of([len(x) for x in others])):
+            rows = unpack_rows(value)
+            other = rows[:, :MOST_WORDS] >= len(known.keys)
+            rows[:, :MOST_WORDS][other] = len(known.keys) + at[first + rows[:, :MOST_WORDS][other] - len(known.keys)]
+            lists.append(rows[:, :MOST_WORDS].astype(np.int32))
+            counts.append(rows[:, MOST_WORDS])
+        rows, counts = merge(np.concatenate(lists), np.concatenate(counts))
         # Words beyond the budget are prefixes of several groups, each of which has a part of their count.
-        shared = _is_in(large.value, keys)[rows[:, 0]]
+        spread = rows[:, 0] <= known.large
         opens = np.ones(len(rows), bool)
         opens[1:] = rows[1:, 0] != rows[:-1, 0]
         phrases, totals = [], []
@@ -177,11 +206,10 @@ def _subtree(large, least_count: int) -> Callable[[pa.Table], pa.Table]:
             opens[1:] |= rows[1:, k] != rows[:-1, k]
             nodes = np.flatnonzero(opens)
             total = np.add.reduceat(counts, nodes)
-            chosen = (keys[rows[nodes, k]] > 0) & (shared[nodes] | (total >= least_count))
-            nodes = nodes[chosen]
-            phrases.append(keys[rows[nodes, : k + 1]].reshape(-1))
+            chosen = (rows[nodes, k] > 0) & (spread[nodes] | (total >= least_count))
+            phrases.append(keys[rows[nodes[chosen], : k + 1]].reshape(-1))
             totals.append(total[chosen])
-            shared = shared & _is_in(large.value, keys)[rows[:, k]]
+            spread &= rows[:, k] <= known.large
         ends = starts_of(np.repeat(np.arange(2, MOST_WORDS + 1), [len(x) for x in totals]))
         found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(phrases).view(np.int64)))
         return pa.table({"phrase": found, "a": pa.array(np.concatenate(totals))})
@@ -196,12 +224,12 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, words: DataFrame, least_
     """
     total = words.agg(F.sum("n")).first()[0] or 0
     groups = -(-2 * total // group_suffixes) or 1
-    # Each stands for a group's worth of words or more, so there are no more of them than groups.
-    large = np.sort(words.filter(F.col("n") > group_suffixes).select("key").toArrow()["key"].to_numpy().view(np.uint64))
-    large = spark.sparkContext.broadcast(large)
+    known = words.orderBy(F.desc("n"), "key").limit(NUMBERED_WORDS).select("key", "n").toArrow()
+    large = int((known["n"].to_numpy() > group_suffixes).sum())
+    shared = spark.sparkContext.broadcast(Numbers(known["key"].to_numpy().view(np.uint64), large))
     word_bits = spark.sparkContext.broadcast(word_filter(words))
-    dealt = docs.select("lang", "text").mapInArrow(_deal(word_bits, large, groups), "part long, keys binary, suffixes binary, counts binary")
-    nodes = dealt.groupBy("part").applyInArrow(_subtree(large, least_count), "phrase array<long>, a long")
+    dealt = docs.select("lang", "text").mapInArrow(_deal(word_bits, shared, groups), "part long, others binary, suffixes binary")
+    nodes = dealt.groupBy("part").applyInArrow(_subtree(shared, least_count), "phrase array<long>, a long")
     return nodes.groupBy("phrase").agg(F.sum("a").alias("a")).filter(F.col("a") >= least_count)
 
 
