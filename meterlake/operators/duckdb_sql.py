@@ -623,3 +623,50 @@ SELECT z.Borough, s.pickup_hour, CAST(count(*) AS BIGINT) AS total_trips,
 FROM silver s LEFT JOIN taxi_zones z ON z.LocationID = s.PULocationID
 GROUP BY z.Borough, s.pickup_hour""",
 )
+
+
+# Vehicles: every trip is compared with every other one of its vehicle.
+_VEHICLE_TRIPS = """valid AS (
+  SELECT DISTINCT ON (log_id) *, pickup_datetime AS s, dropoff_datetime AS e FROM vehicle_trips
+  WHERE vehicle_id IS NOT NULL AND dropoff_datetime > pickup_datetime
+    AND dropoff_datetime < pickup_datetime + INTERVAL 180 MINUTE)"""
+
+VEHICLE_TRIP_OVERLAPS_SQL = f"""WITH {_VEHICLE_TRIPS}
+SELECT a.log_id, a.vehicle_id, a.s AS pickup_datetime, a.e AS dropoff_datetime, count(*) AS overlapping_trips
+FROM valid a JOIN valid b ON a.vehicle_id = b.vehicle_id AND a.log_id <> b.log_id AND a.s < b.e AND b.s < a.e
+GROUP BY ALL"""
+
+VEHICLE_SHIFTS_SQL = f"""WITH {_VEHICLE_TRIPS},
+reach AS (
+  SELECT *, (SELECT max(b.e) FROM valid b WHERE b.vehicle_id = a.vehicle_id AND b.s < a.s) AS busy FROM valid a),
+opened AS (
+  SELECT *, (SELECT max(b.s) FROM reach b WHERE b.vehicle_id = a.vehicle_id AND b.s <= a.s
+             AND (b.busy IS NULL OR b.s >= b.busy + INTERVAL 4 HOUR)) AS shift_start FROM reach a),
+starts AS (SELECT vehicle_id, shift_start, s, max(e) AS e, any_value(busy) AS busy FROM opened GROUP BY ALL),
+occupied AS (
+  SELECT vehicle_id, shift_start, sum(greatest(0, date_diff('microsecond', greatest(s, coalesce(busy, s)), e))) AS us
+  FROM starts GROUP BY ALL)
+SELECT vehicle_id, shift_start, max(e) AS shift_end, count(*) AS trips,
+  any_value(us) / CAST(60000000 AS DOUBLE) AS occupied_minutes, coalesce({r2_sum('total_amount')}, 0) AS revenue
+FROM opened JOIN occupied USING (vehicle_id, shift_start) GROUP BY ALL"""
+
+ZONE_DWELL_TURNOVER_SQL = f"""WITH {_VEHICLE_TRIPS},
+following AS (
+  SELECT a.log_id, a.DOLocationID, hour(a.e) AS dropoff_hour, a.e,
+    (SELECT min((b.s, b.log_id)) FROM valid b WHERE b.vehicle_id = a.vehicle_id AND b.s >= a.e) AS next
+  FROM valid a WHERE a.DOLocationID IS NOT NULL),
+waits AS (
+  SELECT f.*, CASE WHEN n.PULocationID = f.DOLocationID THEN date_diff('microsecond', f.e, n.s) END AS wait
+  FROM following f LEFT JOIN valid n ON n.log_id = f.next[2])
+SELECT DOLocationID, CAST(dropoff_hour AS INTEGER) AS dropoff_hour, count(*) AS dropoffs, count(wait) AS turnovers,
+  quantile_cont(CAST(wait AS DOUBLE), 0.5) / 60000000 AS median_wait_minutes
+FROM waits GROUP BY ALL"""
+
+FARE_OUTLIERS_SQL = _with(SILVER_CTES, """SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+  trip_distance, fare_amount, route_trips, median_fare,
+  CASE WHEN fare_amount > q3 THEN 'high' ELSE 'low' END AS direction
+FROM silver JOIN (
+  SELECT PULocationID, DOLocationID, count(*) AS route_trips, quantile_cont(fare_amount, 0.25) AS q1,
+    quantile_cont(fare_amount, 0.5) AS median_fare, quantile_cont(fare_amount, 0.75) AS q3
+  FROM silver GROUP BY ALL) USING (PULocationID, DOLocationID)
+WHERE fare_amount > q3 + 3 * (q3 - q1) + 0.001 OR fare_amount < q1 - 3 * (q3 - q1) - 0.001""")

@@ -26,6 +26,7 @@ from meterlake.functions.exact import (
 )
 from meterlake.functions.trip_rules import VALID_PAYMENT_CODES, payment_label
 from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.percentiles import exact_percentiles
 from meterlake.operators.silver import is_silver
 from meterlake.sources.schema import RAW_COLUMNS
 
@@ -267,3 +268,22 @@ def borough_hourly_speed(silver: DataFrame, zones: DataFrame) -> DataFrame:
         mean_of_sixtieths(F.sum("duration_seconds"), F.sum("duration_n")).alias("avg_duration_minutes"),
         mean_from_micros(F.sum("trip_distance_micros"), F.sum("trip_distance_n")).alias("avg_distance"),
     )
+
+
+FARE_TOLERANCE = 0.001
+
+
+def fare_outliers(silver: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Trips whose fare lies more than `spread` interquartile ranges outside the quartiles of their route.
+
+    A route is a pair of pickup and dropoff zone. Quartiles are exact; fares within a tenth of a
+    cent of the limit are no outliers. Trips meet one row per route.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    usual = exact_percentiles(silver, route, "fare_amount", {"q1": 0.25, "median_fare": 0.5, "q3": 0.75})
+    reach = F.lit(spread) * (F.col("q3") - F.col("q1")) + FARE_TOLERANCE
+    direction = F.when(F.col("fare_amount") > F.col("q3") + reach, "high").when(F.col("fare_amount") < F.col("q1") - reach, "low")
+    return silver.join(usual, route).withColumn("direction", direction).filter("direction IS NOT NULL").select(
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", *route, "trip_distance", "fare_amount",
+        F.col("n").alias("route_trips"), "median_fare", "direction",
+    )

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators import gold, marts
 from meterlake.operators.silver import silver_from_raw
 from meterlake.sources.lake import read_feed, read_raw, read_zones, shared_root, table_path
+from meterlake.sources.schema import VEHICLE_SCHEMA
 
 TRIPS = "yellow_trips"
 ZONES = "taxi_zones"
 FEED = "trip_feed"
+VEHICLE_LOG = "vehicle_trips"
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,10 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, FEED))
 
 
+def vehicle_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(VEHICLE_SCHEMA).parquet(table_path(data_dir, VEHICLE_LOG))
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows derived from the raw trips (same rows and columns as the written layer)."""
     return silver_from_raw(raw_trips(spark, data_dir))

@@ -7,8 +7,9 @@ lazily; nothing is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.operators import profiling, quality, serving, silver as silver_ops, trip_insights
+from meterlake.operators import profiling, quality, serving, silver as silver_ops, trip_insights, vehicles
 from meterlake.operators import gold as gold_ops
 from meterlake.operators import marts
 from meterlake.plans import inputs
@@ -58,8 +59,9 @@ def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality -------------------------------------------------------------------
 
 def dq_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded sample of about 50,000 silver rows."""
-    return quality.sample_rows(inputs.silver(spark, data_dir))
+    """Seeded sample of about 50,000 silver rows; a row is known by its file and its place there."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return quality.sample_rows(inputs.silver(spark, data_dir), row_id=place)
 
 
 # Exploration ---------------------------------------------------------------
@@ -183,3 +185,25 @@ def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.payment_by_month(inputs.payment_insights(spark, data_dir))
+
+
+# Vehicles ------------------------------------------------------------------
+
+def vehicle_trip_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that one vehicle can't have made, since they overlap in time."""
+    return vehicles.trip_overlaps(vehicles.valid_trips(inputs.vehicle_log(spark, data_dir)))
+
+
+def vehicle_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working time, occupied time and revenue of every vehicle's shifts."""
+    return vehicles.shifts(vehicles.valid_trips(inputs.vehicle_log(spark, data_dir)))
+
+
+def zone_dwell_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon vehicles pick up again where they dropped a passenger."""
+    return vehicles.dwell_turnover(vehicles.valid_trips(inputs.vehicle_log(spark, data_dir)))
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips charged far outside what their route normally costs."""
+    return trip_insights.fare_outliers(inputs.silver(spark, data_dir))

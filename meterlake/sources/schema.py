@@ -88,3 +88,17 @@ FEED_SCHEMA = StructType(
         StructField("published_at", TimestampNTZType()),
     ]
 )
+
+# Log of the in-vehicle units. Rows with the same log_id are copies of one record.
+VEHICLE_SCHEMA = StructType(
+    [
+        StructField("log_id", LongType()),
+        StructField("vehicle_id", LongType()),
+        StructField("pickup_datetime", TimestampNTZType()),
+        StructField("dropoff_datetime", TimestampNTZType()),
+        StructField("PULocationID", IntegerType()),
+        StructField("DOLocationID", IntegerType()),
+        StructField("trip_distance", DoubleType()),
+        StructField("total_amount", DoubleType()),
+    ]
+)

@@ -105,6 +105,14 @@ FEED_TRIP_UPSERT_SQL = (
     "FROM current_trips"
 )
 
+# A message is a state unless one published by then outranks it; every pair is compared.
+FEED_TRIP_HISTORY_SQL = f"""WITH {_CLASSIFIED.strip()},
+ranked AS (SELECT *, (revision, published_at, feed_offset, feed_partition) AS rank FROM ok),
+states AS (SELECT * FROM ranked a WHERE NOT EXISTS (
+  SELECT 1 FROM ranked b WHERE b.trip_key = a.trip_key AND b.published_at <= a.published_at AND b.rank > a.rank))
+SELECT trip_key, published_at AS valid_from, lead(published_at) OVER (PARTITION BY trip_key ORDER BY published_at) AS valid_to,
+  revision, status, {RAW_COLS}, feed_partition, feed_offset FROM states"""
+
 FEED_SILVER_STREAM_SQL = (
     f"WITH {_CLASSIFIED.strip()},\n{silver_ctes('current_trips', keep='trip_key', label=False).strip()}\n"
     f"SELECT trip_key, {RAW_COLS}, {FEATURE_COLS} FROM silver"

@@ -4,6 +4,7 @@ Flow::
 
     feed files --(ingest: parse, validate, drop redeliveries)--> messages, quarantine
     messages --(merge by trip_key)--> current trips (+ tombstones for voids), silver feed rows
+    messages --(states by trip_key)--> trip history
     messages --(sums by pickup hour)--> hourly demand
 
 Every stream keeps its progress in a checkpoint under the shared lake folder,
@@ -12,17 +13,14 @@ slices of their own, or replace slices with values recomputed from absolute
 state, so a replayed batch changes nothing. Daily revenue is summed from the
 current trips when read.
 
-Storage layout of the current-trips table: each batch adds one slice with its
-winning message per trip, so a batch writes no more than it brought, over as many
-tasks as its size asks for. The winner among slices is picked when read. Now and
-then all slices are merged into a compacted copy, and only later slices are read
-beside it; older slices and copies are never touched again and may be expired.
+The current trips and the trip history are kept as slices that are merged in tiers
+(see `slices`): a batch writes no more than it brought, and what remains to be
+settled between slices is settled when they are read or merged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +31,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from meterlake.functions.clock import as_clock, as_instant
 from meterlake.functions.exact import SUM_TYPE, mean_from_micros, micros, sum_from_micros
 from meterlake.functions.trip_rules import passes_cleaning, passes_plausibility
+from meterlake.operators.running import with_running
 from meterlake.operators.silver import add_features
 from meterlake.sources.schema import FEATURE_COLUMNS, FEED_SCHEMA, RAW_SCHEMA
 from meterlake.streaming.messages import (
@@ -44,9 +43,8 @@ from meterlake.streaming.messages import (
     malformed,
     well_formed,
 )
-from meterlake.streaming.runtime import child_names, path_exists, settle, start_stream
-
-log = logging.getLogger(__name__)
+from meterlake.streaming.runtime import file_stream, path_exists, settle, start_stream
+from meterlake.streaming.slices import FANOUT, add_slice, live_slices, read_slices
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -66,7 +64,6 @@ CURRENT_COLUMNS = (
     + ["published_at", "feed_partition", "feed_offset"]
 )
 SILVER_FEED_COLUMNS = ["trip_key"] + [f.name for f in RAW_SCHEMA.fields] + FEATURE_COLUMNS
-DEFAULT_COMPACT_EVERY = 50
 DEFAULT_LATENESS = dt.timedelta(hours=2)
 
 
@@ -95,8 +92,8 @@ class FeedPaths:
         return self.table("current_trips")
 
     @property
-    def compacted(self) -> str:
-        return self.table("current_trips_compacted")
+    def history(self) -> str:
+        return self.table("trip_history")
 
     @property
     def hourly(self) -> str:
@@ -109,7 +106,7 @@ def feed_source(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The feed files of a folder as a stream of delivered messages."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = file_stream(spark).schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -119,12 +116,13 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Feed
     """Write one batch's new messages, good and bad, as slices of their tables.
 
     A message is new if no earlier slice has it, however old it is. Only the offsets between
-    the batch's smallest and largest are read back. A replayed batch replaces its slices, or
-    leaves them if both are complete.
+    the batch's smallest and largest are read back. A replayed batch leaves slices that are
+    complete as they are, since other streams may have read them, and writes the others.
     """
     tables = {paths.messages: well_formed, paths.quarantine: malformed}
-    slices = [f"{table}/batch={batch_id}" for table in tables]
-    if all(path_exists(spark, f"{path}/_SUCCESS") for path in slices):
+    slices = {f"{table}/batch={batch_id}": pick for table, pick in tables.items()}
+    slices = {path: pick for path, pick in slices.items() if not path_exists(spark, f"{path}/_SUCCESS")}
+    if not slices:
         return
     new = batch.dropDuplicates(MESSAGE_ID)
     first, last = batch.agg(F.min("feed_offset"), F.max("feed_offset")).first()
@@ -135,7 +133,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Feed
             new = new.join(landed.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
     classified = classify(new).persist()
     try:
-        for path, pick in zip(slices, tables.values()):
+        for path, pick in slices.items():
             pick(classified).write.mode("overwrite").parquet(path)
     finally:
         classified.unpersist()
@@ -190,35 +188,24 @@ def _trip_date():
 
 
 def merge_messages(
-    spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths, compact_every: int = DEFAULT_COMPACT_EVERY
+    spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths, fanout: int = FANOUT
 ) -> None:
     """Store the winners of one batch of well-formed messages as a slice of the current trips.
 
     Voids are kept as tombstones so that an older revision arriving later cannot resurrect a
-    voided trip. A replayed batch replaces its own slice. After every `compact_every` batches
-    all trips are written anew beside the slices; a copy counts only once it is complete, so
-    a stop at any point loses nothing.
+    voided trip. A replayed batch changes nothing.
     """
-    winners(batch.select(*CURRENT_COLUMNS)).write.mode("overwrite").parquet(f"{paths.current}/batch={batch_id}")
-    copy = f"{paths.compacted}/{batch_id}"
-    if (batch_id + 1) % compact_every == 0 and not path_exists(spark, f"{copy}/_SUCCESS"):
-        latest_messages(spark, paths).write.mode("overwrite").parquet(copy)
-        log.info("current trips compacted up to batch %d", batch_id)
+    add_slice(spark, paths.current, batch_id, winners(batch.select(*CURRENT_COLUMNS)), winners, fanout)
 
 
-def latest_messages(spark: SparkSession, paths: FeedPaths) -> DataFrame:
+def latest_messages(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) -> DataFrame:
     """The winning message per trip over all batches, voids included."""
-    slices = spark.read.parquet(paths.current)
-    complete = [int(n) for n in child_names(spark, paths.compacted) if path_exists(spark, f"{paths.compacted}/{n}/_SUCCESS")]
-    if not complete:
-        return winners(slices.select(*CURRENT_COLUMNS))
-    later = slices.filter(F.col("batch") > max(complete)).select(*CURRENT_COLUMNS)
-    return winners(spark.read.parquet(f"{paths.compacted}/{max(complete)}").select(*CURRENT_COLUMNS).unionByName(later))
+    return winners(read_slices(spark, live_slices(spark, paths.current, fanout)).select(*CURRENT_COLUMNS))
 
 
-def read_current(spark: SparkSession, paths: FeedPaths) -> DataFrame:
+def read_current(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) -> DataFrame:
     """Current trips: the winning message per trip, voided trips left out."""
-    return latest_messages(spark, paths).filter(F.col("status") != VOIDED).select(*CURRENT_COLUMNS)
+    return latest_messages(spark, paths, fanout).filter(F.col("status") != VOIDED).select(*CURRENT_COLUMNS)
 
 
 def read_silver_feed(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -242,14 +229,13 @@ def daily_from_current(current: DataFrame) -> DataFrame:
 def run_upsert(
     spark: SparkSession,
     paths: FeedPaths,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
     timeout_s: float | None = None,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Merge every landed message not yet applied into the current-trips table."""
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(paths.messages)
+    stream = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: merge_messages(spark, df, batch_id, paths, compact_every)
+        lambda df, batch_id: merge_messages(spark, df, batch_id, paths)
     ).option("checkpointLocation", paths.checkpoint("upsert"))
     return settle([start_stream(writer, every)], every, timeout_s)
 
@@ -259,6 +245,61 @@ def read_daily(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     return daily_from_current(latest_messages(spark, paths)).select("trip_date", "trips", "revenue", "avg_fare")
 
 
+# Trip history --------------------------------------------------------------------
+
+HISTORY_COLUMNS = (
+    ["trip_key", "valid_from", "valid_to", "revision", "status"] + [f.name for f in RAW_SCHEMA.fields] + ["feed_partition", "feed_offset"]
+)
+
+
+def trip_states(messages: DataFrame) -> DataFrame:
+    """The messages that were ever their trip's state: no message published until then outranks them.
+
+    What isn't a state never becomes one, so the states of earlier messages are all that is
+    needed to find the states once more messages have come, in whatever order.
+    """
+    rank = F.struct("revision", "published_at", "feed_offset", "feed_partition")
+    rows = messages.withColumns({"rank": rank, "day": F.to_date("published_at")})
+    # Of messages published at once the highest comes first.
+    rows = with_running(rows, "best", F.max, F.col("rank"), ("trip_key", "day"), [F.col("published_at"), F.desc("rank")])
+    return rows.filter(F.col("best").isNull() | (F.col("rank") > F.col("best"))).select(*messages.columns)
+
+
+def with_validity(states: DataFrame) -> DataFrame:
+    """Adds when each state began and when the trip's next one ended it (null: still valid)."""
+    rows = states.withColumn("day", F.to_date("published_at"))
+    rows = with_running(rows, "valid_to", F.min, F.col("published_at"), ("trip_key", "day"), [F.desc("published_at")], backwards=True)
+    return rows.withColumn("valid_from", F.col("published_at"))
+
+
+def add_history(spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths, fanout: int = FANOUT) -> None:
+    """Store the states that a batch of well-formed messages brings; a replayed batch changes nothing."""
+    def closed(messages: DataFrame) -> DataFrame:
+        return with_validity(trip_states(messages)).select(*CURRENT_COLUMNS, "valid_from", "valid_to")
+
+    add_slice(spark, paths.history, batch_id, closed(batch.select(*CURRENT_COLUMNS)), lambda rows: closed(rows.select(*CURRENT_COLUMNS)), fanout)
+
+
+def run_history(
+    spark: SparkSession, paths: FeedPaths, timeout_s: float | None = None, every: str | None = None
+) -> list[StreamingQuery]:
+    """Bring the trip history up to date with every landed message."""
+    writer = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages).writeStream.foreachBatch(
+        lambda df, batch_id: add_history(spark, df, batch_id, paths)
+    ).option("checkpointLocation", paths.checkpoint("history"))
+    return settle([start_stream(writer, every)], every, timeout_s)
+
+
+def read_history(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) -> DataFrame:
+    """Every state that a trip has had, with its period of validity; voids are states, too.
+
+    The rows valid at a moment (`valid_from` <= moment < `valid_to` or no `valid_to`) are the trips as
+    known then.
+    """
+    states = trip_states(read_slices(spark, live_slices(spark, paths.history, fanout)).select(*CURRENT_COLUMNS))
+    return with_validity(states).select(*HISTORY_COLUMNS)
+
+
 # Hourly demand -------------------------------------------------------------------
 
 def hourly_parts(messages: DataFrame, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
@@ -289,7 +330,7 @@ def run_hourly_demand(
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Add the hourly sums of newly landed messages; each batch has a slice that a replay replaces."""
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(paths.messages)
+    stream = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: hourly_parts(df, lateness).write.mode("overwrite").parquet(f"{paths.hourly}/batch={batch_id}")
     ).option("checkpointLocation", paths.checkpoint("hourly"))

@@ -58,6 +58,13 @@ def feed_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_daily(spark, _merged(spark, data_dir))
 
 
+def feed_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every feed trip with its period of validity."""
+    paths = _ingested(spark, data_dir)
+    jobs.run_history(spark, paths)
+    return jobs.read_history(spark, paths)
+
+
 def feed_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly first-revision trips and revenue by pickup window, late messages apart."""
     paths = _ingested(spark, data_dir)

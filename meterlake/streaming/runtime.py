@@ -3,7 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+
+# Spark passes over files that are older than the newest one by more than this; by default by a week.
+ANY_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for streams of files that misses none, however old its time stamp."""
+    return spark.readStream.option("maxFileAge", ANY_AGE)
 
 
 def _file_system(spark: SparkSession, path: str):

@@ -20,7 +20,7 @@ from meterlake.operators.gold import daily_summary
 from meterlake.operators.silver import DEFAULT_BATCH_LABEL, add_ingestion_metadata, silver_from_raw
 from meterlake.sources.lake import file_facts, shared_root
 from meterlake.sources.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_SCHEMA
-from meterlake.streaming.runtime import path_exists, settle, start_stream
+from meterlake.streaming.runtime import file_stream, path_exists, settle, start_stream
 
 DAILY_COLUMNS = [
     "trip_date", "pickup_month", "total_trips", "daily_revenue", "avg_distance", "avg_fare",
@@ -32,7 +32,7 @@ def trip_file_source(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw trip files arriving in a folder, read under the fixed raw schema."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = file_stream(spark).schema(RAW_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

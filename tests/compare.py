@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("yellow_trips", "taxi_zones", "trip_feed")
+TABLES = ("yellow_trips", "taxi_zones", "trip_feed", "vehicle_trips")
 
 
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:

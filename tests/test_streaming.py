@@ -16,6 +16,7 @@ from meterlake.operators import duckdb_sql as sql
 from meterlake.streaming import duckdb_sql as feed_sql
 from meterlake.streaming import feed_jobs as jobs
 from meterlake.streaming import trip_files
+from meterlake.streaming.slices import live_slices
 
 
 def _split(table_path: str, out_dir: str, parts: int, prefix: str) -> list[str]:
@@ -49,13 +50,15 @@ def test_feed_streams_survive_restarts(spark, sf001, scratch_dir):
         for f in batch:
             os.link(f, os.path.join(src, os.path.basename(f)))
         jobs.run_ingest(spark, src, paths, max_files_per_trigger=1)
-        jobs.run_upsert(spark, paths, compact_every=3)
+        jobs.run_upsert(spark, paths)
+        jobs.run_history(spark, paths)
         jobs.run_hourly_demand(spark, paths)
     con = duckdb_for(sf001)
     _same(jobs.read_messages(spark, paths), con, feed_sql.FEED_INGEST_SQL)
     _same(jobs.read_quarantine(spark, paths), con, feed_sql.FEED_QUARANTINE_SQL)
     _same(jobs.read_current(spark, paths), con, feed_sql.FEED_TRIP_UPSERT_SQL)
     _same(jobs.read_silver_feed(spark, paths), con, feed_sql.FEED_SILVER_STREAM_SQL)
+    _same(jobs.read_history(spark, paths), con, feed_sql.FEED_TRIP_HISTORY_SQL)
     _same(jobs.read_daily(spark, paths), con, feed_sql.FEED_DAILY_REVENUE_SQL)
     _same(jobs.read_hourly(spark, paths), con, feed_sql.FEED_HOURLY_DEMAND_SQL)
 
@@ -82,18 +85,28 @@ def test_upsert_ignores_arrival_order(spark, sf001, scratch_dir):
     offset = F.col("feed_offset")
     batches = [offset > cuts[1], (offset > cuts[0]) & (offset <= cuts[1]), offset <= cuts[0]]
     for batch_id, cond in enumerate(batches):
-        jobs.merge_messages(spark, messages.filter(cond), batch_id, paths, compact_every=2)
-    # A compaction that stopped half-way is not read, and a replay of its batch completes it.
-    half = f"{paths.compacted}/2"
-    messages.limit(1).write.parquet(half)
-    os.rename(f"{half}/_SUCCESS", f"{half}/_stopped")
-    _same(jobs.read_current(spark, paths), duckdb_for(sf001), feed_sql.FEED_TRIP_UPSERT_SQL)
-    jobs.merge_messages(spark, messages.filter(batches[2]), 2, paths, compact_every=3)
-    assert os.path.exists(f"{half}/_SUCCESS")
+        jobs.merge_messages(spark, messages.filter(cond), batch_id, paths, fanout=2)
+        jobs.add_history(spark, messages.filter(cond), batch_id, paths, fanout=2)
     con = duckdb_for(sf001)
-    _same(jobs.read_current(spark, paths), con, feed_sql.FEED_TRIP_UPSERT_SQL)
-    _same(jobs.read_daily(spark, paths), con, feed_sql.FEED_DAILY_REVENUE_SQL)
-    _same(jobs.read_silver_feed(spark, paths), con, feed_sql.FEED_SILVER_STREAM_SQL)
+    for root in (paths.current, paths.history):
+        assert [os.path.relpath(p, root) for p in live_slices(spark, root, 2)] == ["tier=1/slice=0", "tier=0/slice=2"]
+        # A merge that stopped half-way is not read, and a replay of its batch completes it.
+        os.rename(f"{root}/tier=1/slice=0/_SUCCESS", f"{root}/tier=1/slice=0/_stopped")
+        assert len(live_slices(spark, root, 2)) == 3
+    _same(jobs.read_current(spark, paths, 2), con, feed_sql.FEED_TRIP_UPSERT_SQL)
+    _same(jobs.read_history(spark, paths, 2), con, feed_sql.FEED_TRIP_HISTORY_SQL)
+    jobs.merge_messages(spark, messages.filter(batches[1]), 1, paths, fanout=2)
+    assert len(live_slices(spark, paths.current, 2)) == 2
+    _same(jobs.read_current(spark, paths, 2), con, feed_sql.FEED_TRIP_UPSERT_SQL)
+
+    # The rows valid at a moment are the current trips of the messages published by then.
+    moment = F.lit("2024-02-10 12:00:00").cast("timestamp_ntz")
+    valid = jobs.read_history(spark, paths, 2).filter(
+        (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)) & (F.col("status") != "voided")
+    )
+    then = jobs.winners(messages.filter(F.col("published_at") <= moment)).filter("status <> 'voided'")
+    columns = ["trip_key", "revision", "status", "total_amount", "feed_partition", "feed_offset"]
+    assert sorted(rows_of_spark(valid.select(columns))) == sorted(rows_of_spark(then.select(columns)))
 
 
 def test_incremental_ingest_and_daily_merge_across_restarts(spark, sf001, scratch_dir):
@@ -137,3 +150,28 @@ def test_feed_streams_keep_running_with_a_processing_time_trigger(spark, sf0001,
         for q in running:
             q.stop()
     _same(jobs.read_messages(spark, paths), duckdb_for(sf0001), feed_sql.FEED_INGEST_SQL)
+
+
+def test_files_with_old_time_stamps_are_read(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "trips")
+    os.makedirs(src)
+    files = _split(os.path.join(sf0001, "yellow_trips.parquet"), src, 2, "trips")
+    os.utime(files[1], (1_600_000_000, 1_600_000_000))
+    bronze, checkpoint = (os.path.join(scratch_dir, name) for name in ("bronze", "checkpoint"))
+    trip_files.run_incremental_ingest(spark, src, bronze, checkpoint)
+    rows = trip_files.read_incremental_bronze(spark, bronze).count()
+    assert rows == pq.read_table(os.path.join(sf0001, "yellow_trips.parquet")).num_rows
+
+
+def test_a_stop_between_the_two_feed_tables_counts_nothing_twice(spark, sf0001, scratch_dir):
+    paths = jobs.FeedPaths(os.path.join(scratch_dir, "lake"))
+    feed = spark.read.parquet(os.path.join(sf0001, "trip_feed.parquet"))
+    jobs.land_batch(spark, feed, 0, paths)
+    jobs.run_hourly_demand(spark, paths)
+    # The batch is replayed as if it had stopped before the second table was complete.
+    os.rename(f"{paths.quarantine}/batch=0/_SUCCESS", f"{paths.quarantine}/batch=0/_stopped")
+    jobs.land_batch(spark, feed, 0, paths)
+    jobs.run_hourly_demand(spark, paths)
+    con = duckdb_for(sf0001)
+    _same(jobs.read_hourly(spark, paths), con, feed_sql.FEED_HOURLY_DEMAND_SQL)
+    _same(jobs.read_quarantine(spark, paths), con, feed_sql.FEED_QUARANTINE_SQL)
