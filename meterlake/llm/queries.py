@@ -17,7 +17,6 @@ from meterlake.llm.phrases import collocations
 from meterlake.llm.pieces import count_tokens, decode_documents, encode_documents
 from meterlake.llm.quality_rules import judge_documents
 from meterlake.llm.secrets import find_secrets, spans_text
-from meterlake.llm.spelling import document_spelling_variants
 from meterlake.llm.window_lm import score_documents
 
 
@@ -90,11 +89,6 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_documents(spark, _table(spark, data_dir, "documents"))
 
 
-def word_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every longer word that occurs twice with its more frequent form; one run in 31 is misspelt on purpose first."""
-    return document_spelling_variants(spark, _table(spark, data_dir, "documents"), one_in=31)
-
-
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest phrases of every language."""
     return collocations(spark, _table(spark, data_dir, "documents"))

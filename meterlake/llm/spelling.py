@@ -22,6 +22,9 @@ from meterlake.sources.lake import shared_root
 
 LETTERS = "[A-Za-zÀ-ÿ]"
 
+# Shorter words have so many neighbours that one error says little.
+LEAST_LENGTH = 7
+
 # Words that one index holds.
 INDEX_WORDS = 50_000
 
@@ -29,25 +32,17 @@ INDEX_WORDS = 50_000
 LEAD = 10
 
 
-def damage(run: Column, doc_id: Column, one_in: int = 31) -> Column:
-    """The run without one of its characters for one in `one_in` runs, chosen by a checksum of id and run."""
-    sum_ = F.crc32(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(":"), run).cast("binary"))
-    at = F.pmod(sum_, F.length(run)).cast("int")
-    return F.when(F.pmod(sum_, F.lit(one_in)) == 0, F.concat(F.substr(run, F.lit(1), at), F.substr(run, at + 2))).otherwise(run)
-
-
-def word_counts(docs: DataFrame, least_length: int = 7, least_count: int = 2, one_in: int | None = None) -> DataFrame:
-    """`word` and `n` of all runs of Latin letters in `docs` (doc_id, text); only A-Z are lower-cased.
-
-    Shorter and rarer words are left out. With `one_in`, some runs lose a character first,
-    which gives misspellings whose origin is known.
-    """
+def letter_runs(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
+    """doc_id and `word` of every run of Latin letters in `docs` (doc_id, text); only A-Z are lower-cased. Shorter runs are left out."""
     runs = F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{least_length},}}"), F.lit(0))
-    words = docs.select("doc_id", F.explode(runs).alias("run")).withColumn(
-        "run", F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn(
+        "word", F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
     )
-    word = F.col("run") if one_in is None else damage(F.col("run"), F.col("doc_id"), one_in)
-    counted = words.select(word.alias("word")).filter(F.length("word") >= least_length).groupBy("word")
+
+
+def word_counts(words: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = 2) -> DataFrame:
+    """`word` and `n`, how often it occurs; shorter and rarer words are left out."""
+    counted = words.select("word").filter(F.length("word") >= least_length).groupBy("word")
     return counted.agg(F.count("*").alias("n")).filter(F.col("n") >= least_count)
 
 
@@ -133,6 +128,7 @@ def spelling_variants(spark: SparkSession, words: DataFrame, lead: int = LEAD, i
     the near words. A table without words gives no rows.
     """
     shared_root(spark)
+    words = words.checkpoint()
     leads = F.col("near_n") >= lead * F.col("n")
     found = near_counts(words, index_words).select(
         "word", F.when(leads, F.col("near")).alias("form"), "n", "n_near", F.when(leads, F.col("near_n")).alias("form_n")
@@ -141,7 +137,6 @@ def spelling_variants(spark: SparkSession, words: DataFrame, lead: int = LEAD, i
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def document_spelling_variants(spark: SparkSession, docs: DataFrame, one_in: int | None = None) -> DataFrame:
+def document_spelling_variants(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """`spelling_variants` of the words of all documents (doc_id, text); null and empty texts have none."""
-    shared_root(spark)
-    return spelling_variants(spark, word_counts(docs, one_in=one_in).checkpoint())
+    return spelling_variants(spark, word_counts(letter_runs(docs)))
