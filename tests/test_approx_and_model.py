@@ -91,3 +91,24 @@ def test_two_zones_are_never_taken_for_one(spark):
     rows = pairs.select(F.concat_ws("-", "id", "other").alias("pair"), F.explode(F.array("id", "other")).alias("zone"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("zone", F.lit(14)))
     assert rows.groupBy("pair").agg(estimate.alias("n")).filter("n != 2").isEmpty()
+
+
+def test_demand_forecast_beats_the_zone_means(spark, data_root):
+    for folder in ("sf0.001", "sf0.01"):
+        data = os.path.join(data_root, folder)
+        rows = model_jobs.zone_demand_forecast(spark, data).toPandas()
+        silver = inputs.silver(spark, data).select("PULocationID", "tpep_pickup_datetime").toPandas()
+        past = silver[(silver.tpep_pickup_datetime >= "2024-01-01") & (silver.tpep_pickup_datetime < "2024-03-01")]
+        means = past.groupby("PULocationID").size() / 1440
+        assert len(rows) == 744 * len(means) and not rows.duplicated(["PULocationID", "hour_start"]).any()
+        assert (rows.predicted_trips >= 0).all()
+        march = silver[(silver.tpep_pickup_datetime >= "2024-03-01") & (silver.tpep_pickup_datetime < "2024-04-01")]
+        assert rows.actual_trips.sum() == march.PULocationID.isin(means.index).sum()
+        rows["mean"] = rows.PULocationID.map(means)
+
+        def error(frame, column):
+            return ((frame[column] - frame.actual_trips) ** 2).mean() ** 0.5
+
+        assert error(rows, "predicted_trips") <= 1.01 * error(rows, "mean")
+        hourly = rows.groupby("hour_start")[["actual_trips", "predicted_trips", "mean"]].sum()
+        assert error(hourly, "predicted_trips") <= 0.95 * error(hourly, "mean")
