@@ -1,7 +1,7 @@
 """Quality classifier that learns from few labels by co-training two views of a document.
 
-One view sees what the text is made of, the other only facts about the page: its source,
-language, size, layout and how far it compresses. In each round every view labels the documents that it
+One view sees the text: what it is made of, its layout and how far it compresses. The other
+knows only what is stored about the page: its source, language and size. In each round every view labels the documents that it
 is sure of for the other one, over the whole corpus, and both are fitted anew. Their
 calibrated log odds are added for the final score.
 
@@ -25,11 +25,12 @@ from meterlake.llm.words import WordHasher, find_words, slices, text_bytes
 from meterlake.sources.lake import shared_root
 
 PAIR_FEATURES = 96
-TEXT_FEATURES = PAIR_FEATURES + 6
+LAYOUT_FEATURES = 11
+TEXT_FEATURES = PAIR_FEATURES + LAYOUT_FEATURES + 6
 NAME_FEATURES = 24
-PAGE_FEATURES = NAME_FEATURES + 12
+PAGE_FEATURES = NAME_FEATURES + 4
 
-# Bytes of text at which a view's evidence counts half: short texts say little about themselves.
+# Bytes of text at which the text view's evidence counts half: short texts say little about themselves.
 HALF_EVIDENCE = 200
 
 # Log odds of a good document before it is looked at.
@@ -40,13 +41,17 @@ SURE = 5.0
 
 
 def text_view(texts: pa.Array, hasher: WordHasher) -> np.ndarray:
-    """What each text is made of: shares of pairs of characters and of kinds of words."""
+    """What each text is made of: shares of pairs of characters and of kinds of words, and its layout.
+
+    No text has a part in the features of another one.
+    """
     words = find_words(texts, lower=False)
     n, data = len(texts), words.data
     owner = np.repeat(np.arange(n), np.diff(words.text_start))
     pairs = (data[:-1].astype(np.int64) * 31 + data[1:] * 7) % PAIR_FEATURES
     sizes = np.diff(words.text_start) + 1.0
-    shares = np.bincount(owner[:-1] * PAIR_FEATURES + pairs, minlength=n * PAIR_FEATURES).reshape(n, -1) / sizes[:, None]
+    inside = owner[:-1] == owner[1:]
+    shares = np.bincount((owner[:-1] * PAIR_FEATURES + pairs)[inside], minlength=n * PAIR_FEATURES).reshape(n, -1) / sizes[:, None]
     hashes = hasher(words)
     first, last = data[words.start], data[words.end - 1]
     again = np.zeros(len(hashes), bool)
@@ -57,23 +62,31 @@ def text_view(texts: pa.Array, hasher: WordHasher) -> np.ndarray:
     kinds = [again, ~letter(first), ~letter(last), capital(first) & capital(second), words.end - words.start > 15]
     counts = np.diff(words.first) + 1.0
     shares = [10 * shares, *(np.bincount(words.text, kind, n)[:, None] / counts[:, None] for kind in kinds)]
-    return np.hstack([*shares, np.ones((n, 1))]).astype(np.float32)
+    return np.hstack([*shares, layout(texts), np.ones((n, 1))]).astype(np.float32)
 
 
-def page_view(texts: pa.Array, source: list[str], language: list[str]) -> np.ndarray:
-    """Facts about each page: source, language, size, lines, and how far it compresses."""
+def layout(texts: pa.Array) -> np.ndarray:
+    """Size, lines and words of each text, and how far it compresses."""
     data, at = text_bytes(texts)
-    found = np.zeros((len(texts), PAGE_FEATURES), np.float32)
+    found = np.zeros((len(texts), LAYOUT_FEATURES), np.float32)
     for k, (start, end) in enumerate(zip(at, at[1:])):
         text, size = data[start:end].tobytes(), float(end - start)
         lines, spaces = text.count(b"\n") + 1, text.count(b" ") + 1
         packed = max(0, len(zlib.compress(text, 1)) - 11) / (size + 1)
         per_word, big = size / spaces, np.log1p(size)
-        found[k, zlib.crc32(source[k].encode()) % 16] = 0.1
-        found[k, 16 + zlib.crc32(language[k].encode()) % 8] = 1
         facts = (packed, packed**2, packed * big, min(per_word, 30) / 10, (min(per_word, 30) / 10) ** 2, big / 10)
-        found[k, NAME_FEATURES:] = (*facts, (big / 10) ** 2, np.log1p(lines) / 5, np.log1p(size / lines) / 10,
-                                    packed * per_word / 10, np.log1p(spaces) / 10, 1)
+        found[k] = (*facts, (big / 10) ** 2, np.log1p(lines) / 5, np.log1p(size / lines) / 10, packed * per_word / 10, np.log1p(spaces) / 10)
+    return found
+
+
+def page_view(source: list[str], language: list[str], size: np.ndarray) -> np.ndarray:
+    """What is stored about each page: source, language and size (NaN: unknown)."""
+    found = np.zeros((len(source), PAGE_FEATURES), np.float32)
+    for k, (name, lang) in enumerate(zip(source, language)):
+        found[k, zlib.crc32(name.encode()) % 16] = 0.1
+        found[k, 16 + zlib.crc32(lang.encode()) % 8] = 1
+    big = np.log1p(np.maximum(np.nan_to_num(size), 0)) / 10
+    found[:, NAME_FEATURES:] = np.column_stack([big, big**2, np.isnan(size), np.ones(len(size))])
     return found
 
 
@@ -81,7 +94,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for part, texts in slices(batches):
         names = (part.column(c).fill_null("").to_pylist() for c in ("source", "lang"))
-        views = text_view(texts, hasher), page_view(texts, *names)
+        stored = part.column("n_chars").cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
+        views = text_view(texts, hasher), page_view(*names, stored)
         columns = [pa.array([row.tobytes() for row in view], pa.binary()) for view in views]
         sizes = np.diff(text_bytes(texts)[1])
         yield pa.RecordBatch.from_arrays(
@@ -98,7 +112,7 @@ class View:
     slope: float
     shift: float
 
-    def odds(self, features: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    def odds(self, features: np.ndarray, evidence: np.ndarray | float) -> np.ndarray:
         return np.clip(self.slope * (features @ self.weights) + self.shift, -20, 20) * evidence
 
 
@@ -109,14 +123,22 @@ def _features(batch: pa.RecordBatch) -> list[np.ndarray]:
     ]
 
 
+def _evidence(batch: pa.RecordBatch) -> tuple[np.ndarray, float]:
+    """How much each view's odds count: those of the text less if it is short."""
+    return batch.column("evidence").to_numpy(), 1.0
+
+
 def _summed(described: DataFrame, add) -> np.ndarray:
-    """The sum over all documents of `add(features, labels, evidence)`, an array of fixed size; tasks add up their own rows first."""
+    """The sum over all documents of `add(features, labels, evidence)`, each of the first and last for both views.
+
+    The sum is an array of fixed size; tasks add up their own rows first.
+    """
     def each_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
             if batch.num_rows:
                 labels = batch.column("label").cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
-                total = total + add(_features(batch), labels, batch.column("evidence").to_numpy())
+                total = total + add(_features(batch), labels, _evidence(batch))
         if not np.isscalar(total):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "value"])
 
@@ -132,14 +154,14 @@ def fit_views(described: DataFrame, rounds: int = 3) -> list[View] | None:
     views: list[View] | None = None
     sizes = (TEXT_FEATURES, PAGE_FEATURES)
     for _ in range(rounds):
-        def products(features: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray, views=views) -> np.ndarray:
+        def products(features: list[np.ndarray], labels: np.ndarray, evidence: tuple, views=views) -> np.ndarray:
             out = []
             for k, own in enumerate(features):
                 target = np.where(labels > 0.5, 1.0, -1.0)
                 known = ~np.isnan(labels)
                 if views:
                     # The other view speaks where no label is given and it is sure.
-                    odds = views[1 - k].odds(features[1 - k], evidence)
+                    odds = views[1 - k].odds(features[1 - k], evidence[1 - k])
                     target = np.where(known, target, np.sign(odds))
                     known = known | (np.abs(odds) > SURE)
                 for side in (-1.0, 1.0):
@@ -161,7 +183,7 @@ def fit_views(described: DataFrame, rounds: int = 3) -> list[View] | None:
                 at += size * size + size + 1
             weights.append(np.linalg.solve(squares, means))
 
-        def moments(features: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray, weights=weights) -> np.ndarray:
+        def moments(features: list[np.ndarray], labels: np.ndarray, evidence: tuple, weights=weights) -> np.ndarray:
             out = []
             for own, w in zip(features, weights):
                 for side in (0.0, 1.0):
@@ -181,7 +203,8 @@ def fit_views(described: DataFrame, rounds: int = 3) -> list[View] | None:
 
 def _described(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Both views of every document, with its label or null."""
-    views = docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string")).mapInArrow(
+    size = F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double").alias("n_chars")
+    views = docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string"), size).mapInArrow(
         _describe,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_view binary, page_view binary, evidence double",
     )
@@ -199,7 +222,7 @@ def classify_documents(
 ) -> DataFrame:
     """Every document with the log odds of both views, their combined `quality` (0 to 1) and `kept`.
 
-    `docs` has doc_id, text, source and lang; `labels` has doc_id and 1 for good, 0 for bad
+    `docs` has doc_id, text, source, lang and, if known, n_chars; `labels` has doc_id and 1 for good, 0 for bad
     documents. The views learn from `docs` or, if given, from the documents `learn_from`, which
     may hold bad ones that are gone from `docs`. Documents are kept if the sum of log odds, PRIOR_ODDS included, is at least `least_odds`. Null texts
     and names count as empty. Null labels are ignored; of several labels of a document the
@@ -220,8 +243,7 @@ def classify_documents(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            evidence = batch.column("evidence").to_numpy()
-            text, page = (view.odds(own, evidence) for view, own in zip(views, _features(batch)))
+            text, page = (view.odds(own, evidence) for view, own, evidence in zip(views, _features(batch), _evidence(batch)))
             both = text + page + PRIOR_ODDS
             columns = [batch.column("doc_id"), *map(pa.array, (text, page, 1 / (1 + np.exp(-both)), both >= least_odds))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_odds", "page_odds", "quality", "kept"])
