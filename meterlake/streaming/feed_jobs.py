@@ -23,12 +23,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from meterlake.functions.clock import as_clock, as_instant
+from meterlake.functions.clock import as_clock, as_instant, ntz_literal
 from meterlake.functions.exact import SUM_TYPE, mean_from_micros, micros, sum_from_micros
 from meterlake.functions.trip_rules import passes_cleaning, passes_plausibility
 from meterlake.operators.running import with_running
@@ -43,7 +43,7 @@ from meterlake.streaming.messages import (
     malformed,
     well_formed,
 )
-from meterlake.streaming.runtime import file_stream, path_exists, settle, start_stream
+from meterlake.streaming.runtime import child_names, file_stream, path_exists, settle, start_stream
 from meterlake.streaming.slices import FANOUT, add_slice, live_slices, read_slices
 
 MESSAGE_SCHEMA = StructType(
@@ -65,6 +65,8 @@ CURRENT_COLUMNS = (
 )
 SILVER_FEED_COLUMNS = ["trip_key"] + [f.name for f in RAW_SCHEMA.fields] + FEATURE_COLUMNS
 DEFAULT_LATENESS = dt.timedelta(hours=2)
+# How far messages may arrive out of the order in which they were published before hours are closed.
+DEFAULT_DISORDER = dt.timedelta(hours=1)
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,10 @@ class FeedPaths:
     def hourly(self) -> str:
         return self.table("hourly_demand")
 
+    @property
+    def open_hours(self) -> str:
+        return self.table("hourly_demand_open")
+
 
 # Ingest ----------------------------------------------------------------------
 
@@ -322,6 +328,63 @@ def hourly_parts(messages: DataFrame, lateness: dt.timedelta = DEFAULT_LATENESS)
     )
 
 
+HOUR_SUMS = ["trips", "rev_micros", "late_trips", "closed"]
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast(SUM_TYPE if c == "rev_micros" else "long").alias(c) for c in HOUR_SUMS]
+    return parts.groupBy("window_start", "window_end").agg(*sums)
+
+
+def _clock(time: dt.datetime | None) -> Column:
+    return ntz_literal(time) if time else F.lit(None).cast("timestamp_ntz")
+
+
+def _open_hours(spark: SparkSession, paths: FeedPaths, before: int | None = None) -> tuple[int, DataFrame] | None:
+    """The hours still open after the latest complete batch (with a number under `before`), and that batch."""
+    numbers = sorted((int(name.removeprefix("batch=")) for name in child_names(spark, paths.open_hours)), reverse=True)
+    for number in numbers:
+        path = f"{paths.open_hours}/batch={number}"
+        if (before is None or number < before) and path_exists(spark, f"{path}/_SUCCESS"):
+            return number, spark.read.parquet(path)
+    return None
+
+
+def add_hours(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    paths: FeedPaths,
+    lateness: dt.timedelta = DEFAULT_LATENESS,
+    disorder: dt.timedelta = DEFAULT_DISORDER,
+    fanout: int = FANOUT,
+) -> None:
+    """Add a batch to the open hours, and close those that the watermark has passed.
+
+    The watermark is the latest time of publication less `disorder`. An hour whose lateness has
+    run out by then leaves the open hours with its final counts, marked `closed` this once, so
+    the open hours stay few however long the stream runs. Whatever comes for it afterwards is
+    stored beside it. The batch counts once its open hours are written; a replay changes nothing.
+    """
+    earlier = _open_hours(spark, paths, before=batch_id)
+    parts = hourly_parts(batch, lateness).withColumn("closed", F.lit(0).cast("long"))
+    seen, passed = batch.agg(F.max("published_at")).first()[0], None
+    if earlier:
+        # The row without an hour keeps the time up to which messages had been seen.
+        until = earlier[1].filter("window_start IS NULL").first()["seen"]
+        passed, seen = until and until - disorder, max(filter(None, (seen, until)), default=None)
+        parts = parts.unionByName(earlier[1].filter("window_start IS NOT NULL").drop("seen"))
+    due = F.col("window_end") + F.lit(lateness)
+    watermark = _clock(seen and seen - disorder)
+    hours = _add_up(parts).withColumn("over", F.coalesce(due < watermark, F.lit(False)))
+    closes = F.coalesce(due >= _clock(passed), F.lit(True))
+    over = hours.filter("over").withColumn("closed", closes.cast("long")).drop("over")
+    add_slice(spark, paths.hourly, batch_id, over, _add_up, fanout)
+    still_open = hours.filter("NOT over").drop("over").withColumn("seen", _clock(None))
+    clock = spark.range(1).select(_clock(seen).alias("seen"))
+    still_open.unionByName(clock, allowMissingColumns=True).coalesce(1).write.mode("overwrite").parquet(f"{paths.open_hours}/batch={batch_id}")
+
+
 def run_hourly_demand(
     spark: SparkSession,
     paths: FeedPaths,
@@ -329,21 +392,26 @@ def run_hourly_demand(
     timeout_s: float | None = None,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Add the hourly sums of newly landed messages; each batch has a slice that a replay replaces."""
+    """Bring the hourly sums up to date with every landed message."""
     stream = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: hourly_parts(df, lateness).write.mode("overwrite").parquet(f"{paths.hourly}/batch={batch_id}")
+        lambda df, batch_id: add_hours(spark, df, batch_id, paths, lateness)
     ).option("checkpointLocation", paths.checkpoint("hourly"))
     return settle([start_stream(writer, every)], every, timeout_s)
 
 
-def read_hourly(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    """One row per hour with at least one message, summed over all batches."""
-    return spark.read.parquet(paths.hourly).groupBy("window_start", "window_end").agg(
-        F.sum("trips").alias("trips"),
-        F.coalesce(sum_from_micros(F.sum("rev_micros").cast(SUM_TYPE)), F.lit(0.0)).alias("revenue"),
-        F.sum("late_trips").alias("late_trips"),
-    ).select("window_start", "window_end", "trips", "revenue", "late_trips")
+def hour_sums(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) -> DataFrame:
+    """Sums of every hour, closed or open; `closed` is 1 for hours whose on-time counts are final."""
+    last, still_open = _open_hours(spark, paths)
+    closed = read_slices(spark, live_slices(spark, paths.hourly, fanout, range(last + 1)))
+    return _add_up(closed.unionByName(still_open.filter("window_start IS NOT NULL").drop("seen")))
+
+
+def read_hourly(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) -> DataFrame:
+    """One row per hour with at least one message."""
+    return hour_sums(spark, paths, fanout).select(
+        "window_start", "window_end", "trips", F.coalesce(sum_from_micros(F.col("rev_micros")), F.lit(0.0)).alias("revenue"), "late_trips"
+    )
 
 
 # Monitoring ------------------------------------------------------------------------

@@ -175,3 +175,30 @@ def test_a_stop_between_the_two_feed_tables_counts_nothing_twice(spark, sf0001,
     con = duckdb_for(sf0001)
     _same(jobs.read_hourly(spark, paths), con, feed_sql.FEED_HOURLY_DEMAND_SQL)
     _same(jobs.read_quarantine(spark, paths), con, feed_sql.FEED_QUARANTINE_SQL)
+
+
+def test_hours_are_closed_once_and_late_messages_still_count(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    paths = jobs.FeedPaths(os.path.join(scratch_dir, "lake"))
+    jobs.land_batch(spark, spark.read.parquet(os.path.join(sf001, "trip_feed.parquet")), 0, paths)
+    messages = jobs.read_messages(spark, paths)
+    cuts = ["2024-01-20", "2024-02-01", "2024-02-20", "2024-03-10", "2025-01-01"]
+    closed, still_open = [], []
+    for batch_id, (first, end) in enumerate(zip(["2000-01-01", *cuts], cuts)):
+        part = messages.filter(F.col("published_at").between(first, end) & (F.col("published_at") < end))
+        jobs.add_hours(spark, part, batch_id, paths, fanout=2)
+        # A replay, also one that had stopped before its last write, changes nothing.
+        os.rename(f"{paths.open_hours}/batch={batch_id}/_SUCCESS", f"{paths.open_hours}/batch={batch_id}/_stopped")
+        if batch_id:
+            assert jobs.hour_sums(spark, paths, 2).agg(F.max("closed")).first()[0] == 1
+        jobs.add_hours(spark, part, batch_id, paths, fanout=2)
+        hours = jobs.hour_sums(spark, paths, 2).toPandas()
+        assert hours.closed.isin([0, 1]).all()
+        final = hours[hours.closed == 1].set_index("window_start").trips
+        if closed:
+            assert final[closed[-1].index].equals(closed[-1])
+        closed.append(final)
+        still_open.append((hours.closed == 0).sum())
+    assert max(still_open) < 12 and len(closed[-1]) > 1500
+    _same(jobs.read_hourly(spark, paths, 2), duckdb_for(sf001), feed_sql.FEED_HOURLY_DEMAND_SQL)
