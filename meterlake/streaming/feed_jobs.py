@@ -3,29 +3,31 @@
 Flow::
 
     feed files --(ingest: parse, validate, drop redeliveries)--> messages, quarantine
-    messages --(merge by trip_key)--> current trips (+ tombstones for voids), silver feed rows
+    messages --(merge by trip_key)--> current trips (+ tombstones for voids), silver feed
     messages --(states by trip_key)--> trip history
+    messages --(changes by trip_key)--> daily revenue
     messages --(sums by pickup hour)--> hourly demand
 
 Every stream keeps its progress in a checkpoint under the shared lake folder,
 so a stop and restart resumes without losing or repeating input. Batches write
-slices of their own, or replace slices with values recomputed from absolute
-state, so a replayed batch changes nothing. Daily revenue is summed from the
-current trips when read.
+slices of their own, so a replayed batch changes nothing.
 
-The current trips and the trip history are kept as slices that are merged in tiers
-(see `slices`): a batch writes no more than it brought, and what remains to be
+All tables but the landed messages are kept as slices that are merged in tiers (see
+`slices`): a batch writes no more than it brought, and what remains to be
 settled between slices is settled when they are read or merged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from meterlake.functions.clock import as_clock, as_instant, ntz_literal
@@ -93,6 +95,14 @@ class FeedPaths:
     def current(self) -> str:
         return self.table("current_trips")
 
+    @property
+    def silver(self) -> str:
+        return self.table("silver_feed")
+
+    @property
+    def daily(self) -> str:
+        return self.table("daily_revenue")
+
     @property
     def history(self) -> str:
         return self.table("trip_history")
@@ -214,24 +224,6 @@ def read_current(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) ->
     return latest_messages(spark, paths, fanout).filter(F.col("status") != VOIDED).select(*CURRENT_COLUMNS)
 
 
-def read_silver_feed(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    """Current trips that pass the silver rules, with the ten silver features."""
-    trips = add_features(read_current(spark, paths))
-    return trips.filter(passes_cleaning() & passes_plausibility()).select(*SILVER_FEED_COLUMNS)
-
-
-def daily_from_current(current: DataFrame) -> DataFrame:
-    """Trips, exact revenue and mean fare per pickup date over live current trips."""
-    live = current.filter(F.col("status") != VOIDED)
-    return live.groupBy(_trip_date().alias("trip_date")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        sum_from_micros(F.sum(micros("total_amount").cast(SUM_TYPE))).alias("revenue"),
-        mean_from_micros(
-            F.sum(micros("fare_amount").cast(SUM_TYPE)), F.count(micros("fare_amount"))
-        ).alias("avg_fare"),
-    )
-
-
 def run_upsert(
     spark: SparkSession,
     paths: FeedPaths,
@@ -246,9 +238,98 @@ def run_upsert(
     return settle([start_stream(writer, every)], every, timeout_s)
 
 
-def read_daily(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    """Daily trips and revenue, always in line with the current trips, also after a stopped merge."""
-    return daily_from_current(latest_messages(spark, paths)).select("trip_date", "trips", "revenue", "avg_fare")
+# Silver feed ---------------------------------------------------------------------
+
+def add_silver(spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths, fanout: int = FANOUT) -> None:
+    """Store the silver rows of one batch's trips; a replayed batch changes nothing.
+
+    Trips that are voided or fail the rules are stored with `passes` false, so that they take the
+    place of an earlier row of the trip.
+    """
+    trips = add_features(winners(batch.select(*CURRENT_COLUMNS)))
+    passes = (F.col("status") != VOIDED) & passes_cleaning() & passes_plausibility()
+    add_slice(spark, paths.silver, batch_id, trips.withColumn("passes", F.coalesce(passes, F.lit(False))), winners, fanout)
+
+
+def run_silver_feed(
+    spark: SparkSession, paths: FeedPaths, timeout_s: float | None = None, every: str | None = None
+) -> list[StreamingQuery]:
+    """Bring the silver feed table up to date with every landed message."""
+    writer = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages).writeStream.foreachBatch(
+        lambda df, batch_id: add_silver(spark, df, batch_id, paths)
+    ).option("checkpointLocation", paths.checkpoint("silver"))
+    return settle([start_stream(writer, every)], every, timeout_s)
+
+
+def read_silver_feed(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) -> DataFrame:
+    """Current trips that pass the silver rules, with the ten silver features."""
+    return winners(read_slices(spark, live_slices(spark, paths.silver, fanout))).filter("passes").select(*SILVER_FEED_COLUMNS)
+
+
+# Daily revenue -------------------------------------------------------------------
+
+DAY_SUMS = ["trips", "revenue", "revenue_n", "fares", "fares_n"]
+
+
+def _changed_days(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new messages of a trip change in the daily sums, given the state that counts so far."""
+    before = state.get if state.exists else None
+    # Rank of the message, then whether the trip is live, its date and its amounts.
+    rows = [row[1:] for part in parts for row in part.astype(object).where(part.notna(), None).itertuples(index=False, name=None)]
+    best = max(rows, key=lambda row: row[:4])
+    best = (*best[:5], None if best[5] is None else int(best[5]), *best[6:])
+    if before is None or best[:4] > tuple(before[:4]):
+        state.update(best)
+        counted = [(*x[5:], times) for x, times in ((before, -1), (best, 1)) if x is not None and x[4]]
+        yield pd.DataFrame(counted, columns=["day", "total_amount", "fare_amount", "times"]).astype({"day": "Int32"})
+
+
+def _add_up_days(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast(SUM_TYPE if c in ("revenue", "fares") else "long").alias(c) for c in DAY_SUMS]
+    return parts.groupBy("trip_date").agg(*sums)
+
+
+def add_days(spark: SparkSession, changes: DataFrame, batch_id: int, paths: FeedPaths, fanout: int = FANOUT) -> None:
+    """Store what a batch changes in the daily sums; a replayed batch changes nothing."""
+    date, times = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")), F.col("times")
+    amounts = {"revenue": micros("total_amount"), "fares": micros("fare_amount")}
+    signed = changes.select(
+        date.alias("trip_date"), times.alias("trips"), *((amount * times).alias(name) for name, amount in amounts.items()),
+        *(F.when(amount.isNotNull(), times).alias(f"{name}_n") for name, amount in amounts.items()),
+    )
+    add_slice(spark, paths.daily, batch_id, _add_up_days(signed), _add_up_days, fanout)
+
+
+def run_daily(
+    spark: SparkSession, paths: FeedPaths, timeout_s: float | None = None, every: str | None = None
+) -> list[StreamingQuery]:
+    """Bring the daily sums up to date with every landed message.
+
+    The stream's state holds what each trip counts for. A correction or void takes that back and
+    adds the new amounts, so a batch touches only its own trips and their days.
+    """
+    rank = "revision int, published bigint, feed_offset bigint, feed_partition int"
+    counts = "live boolean, day int, total_amount double, fare_amount double"
+    messages = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages).select(
+        "trip_key", "revision", F.unix_micros(as_instant(F.col("published_at"))).alias("published"), "feed_offset", "feed_partition",
+        (F.col("status") != VOIDED).alias("live"), F.unix_date(_trip_date()).alias("day"), "total_amount", "fare_amount",
+    )
+    changes = messages.groupBy("trip_key").applyInPandasWithState(
+        _changed_days, "day int, total_amount double, fare_amount double, times int", f"{rank}, {counts}", "append", "NoTimeout"
+    )
+    writer = changes.writeStream.foreachBatch(lambda df, batch_id: add_days(spark, df, batch_id, paths)).option(
+        "checkpointLocation", paths.checkpoint("daily")
+    )
+    return settle([start_stream(writer, every)], every, timeout_s)
+
+
+def read_daily(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT) -> DataFrame:
+    """Trips, exact revenue and mean fare per pickup date over the current trips."""
+    days = _add_up_days(read_slices(spark, live_slices(spark, paths.daily, fanout))).filter("trips > 0")
+    return days.select(
+        "trip_date", "trips", F.when(F.col("revenue_n") > 0, sum_from_micros(F.col("revenue"))).alias("revenue"),
+        mean_from_micros(F.col("fares"), F.col("fares_n")).alias("avg_fare")
+    )
 
 
 # Trip history --------------------------------------------------------------------

@@ -50,12 +50,16 @@ def feed_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current trips passing the silver rules, with the silver features."""
-    return jobs.read_silver_feed(spark, _merged(spark, data_dir))
+    paths = _ingested(spark, data_dir)
+    jobs.run_silver_feed(spark, paths)
+    return jobs.read_silver_feed(spark, paths)
 
 
 def feed_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips, revenue and mean fare over current trips."""
-    return jobs.read_daily(spark, _merged(spark, data_dir))
+    paths = _ingested(spark, data_dir)
+    jobs.run_daily(spark, paths)
+    return jobs.read_daily(spark, paths)
 
 
 def feed_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ import pytest
 
 from compare import diff, duckdb_for, rows_of_duckdb, rows_of_spark
 from meterlake.operators import duckdb_sql as sql
+from meterlake.sources.schema import RAW_SCHEMA
 from meterlake.streaming import duckdb_sql as feed_sql
 from meterlake.streaming import feed_jobs as jobs
-from meterlake.streaming import trip_files
+from meterlake.streaming import feed_queries, trip_files
 from meterlake.streaming.slices import live_slices
 
 
@@ -52,6 +53,8 @@ def test_feed_streams_survive_restarts(spark, sf001, scratch_dir):
         jobs.run_ingest(spark, src, paths, max_files_per_trigger=1)
         jobs.run_upsert(spark, paths)
         jobs.run_history(spark, paths)
+        jobs.run_silver_feed(spark, paths)
+        jobs.run_daily(spark, paths)
         jobs.run_hourly_demand(spark, paths)
     con = duckdb_for(sf001)
     _same(jobs.read_messages(spark, paths), con, feed_sql.FEED_INGEST_SQL)
@@ -202,3 +205,38 @@ def test_hours_are_closed_once_and_late_messages_still_count(spark, sf001, scrat
         still_open.append((hours.closed == 0).sum())
     assert max(still_open) < 12 and len(closed[-1]) > 1500
     _same(jobs.read_hourly(spark, paths, 2), duckdb_for(sf001), feed_sql.FEED_HOURLY_DEMAND_SQL)
+
+
+def test_daily_sums_follow_corrections_of_missing_values(spark, scratch_dir):
+    """Messages made up for the test: dates and amounts that appear, move and vanish."""
+    import datetime as dt
+
+    def message(offset, key, revision, status, day, total, fare):
+        trip = dict.fromkeys((f.name for f in RAW_SCHEMA.fields)) | {"total_amount": total, "fare_amount": fare}
+        trip["tpep_pickup_datetime"] = day and dt.datetime(2024, 1, day, 8)
+        return (0, offset, key, revision, status, *trip.values(), dt.datetime(2024, 2, 1) + dt.timedelta(minutes=offset))
+
+    paths = jobs.FeedPaths(os.path.join(scratch_dir, "lake"))
+    batches = [
+        [message(1, "a", 0, "completed", None, 10.0, None), message(2, "b", 0, "completed", 5, None, 7.5), message(3, "c", 1, "voided", 5, 0.0, 0.0)],
+        [message(4, "a", 1, "corrected", 5, 12.25, 8.0), message(5, "c", 0, "completed", 5, 99.0, 99.0), message(6, "d", 0, "completed", 6, 1.0, float("nan"))],
+        [message(7, "a", 2, "corrected", None, None, 1.0), message(8, "d", 1, "voided", 6, 0.0, 0.0)],
+    ]
+    want = [
+        {(None, 1, 10.0, None), (5, 1, None, 7.5)},
+        {(5, 2, 12.25, 7.75), (6, 1, 1.0, None)},
+        {(None, 1, None, 1.0), (5, 1, None, 7.5)},
+    ]
+    for number, (rows, expected) in enumerate(zip(batches, want)):
+        spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA).write.parquet(f"{paths.messages}/batch={number}")
+        jobs.run_daily(spark, paths)
+        got = {(r.trip_date and r.trip_date.day, r.trips, r.revenue, r.avg_fare) for r in jobs.read_daily(spark, paths).collect()}
+        assert got == expected
+
+
+def test_feed_tables_of_odd_rows(spark, odd_dir):
+    con = duckdb_for(odd_dir)
+    _same(feed_queries.feed_silver_stream(spark, odd_dir), con, feed_sql.FEED_SILVER_STREAM_SQL)
+    _same(feed_queries.feed_daily_revenue(spark, odd_dir), con, feed_sql.FEED_DAILY_REVENUE_SQL)
+    _same(feed_queries.feed_trip_history(spark, odd_dir), con, feed_sql.FEED_TRIP_HISTORY_SQL)
+    _same(feed_queries.feed_hourly_demand(spark, odd_dir), con, feed_sql.FEED_HOURLY_DEMAND_SQL)
