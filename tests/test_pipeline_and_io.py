@@ -155,3 +155,24 @@ def test_reconciliation_flags_a_gold_table_that_lost_trips(spark, sf0001):
     gold["location_stats"] = gold["location_stats"].filter(F.col("PULocationID") != 138)
     got = {r.table_name: r.balanced for r in gold_ops.gold_reconciliation(silver, gold).collect()}
     assert got == {"hourly_stats": True, "location_stats": False, "payment_stats": True, "daily_summary": True}
+
+
+def test_a_sample_is_the_same_on_every_run_and_split(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from meterlake.plans import inputs
+
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+    def sample():
+        return sample_rows(inputs.silver(spark, sf001), target_rows=2000, row_id=place).drop("ingestion_timestamp")
+
+    first = sample().toPandas()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        again = sample().toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert abs(len(first) - 2000) < 5 * 2000**0.5
+    assert sorted(map(repr, first.itertuples(index=False))) == sorted(map(repr, again.itertuples(index=False)))
