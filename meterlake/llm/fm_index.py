@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from meterlake.llm.batches import gather_lists, starts_of
+from meterlake.llm.batches import gather_lists
 
 
 class WordIndex:
