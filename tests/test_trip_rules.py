@@ -33,9 +33,8 @@ def test_distances_between_zero_and_the_limit_are_kept(spark):
     assert _kept(spark, rows) == 2
 
 
-def test_one_to_six_or_more_passengers_up_to_the_limit(spark):
-    kept = [n for n in range(-1, 12) if _kept(spark, [trip(passenger_count=n)])]
-    assert kept[0] == 1 and kept == list(range(1, kept[-1] + 1)) and 9 not in kept
+def test_one_to_eight_passengers_are_kept(spark):
+    assert [n for n in range(-1, 12) if _kept(spark, [trip(passenger_count=n)])] == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
 def test_every_hour_has_its_time_of_day(spark):
