@@ -1,148 +1,237 @@
 """Scores documents by how well each word is predicted from the words on both sides of it.
 
-A word is one of 256 tokens: a frequent word, or a shape (length and kinds of characters) for
-all others. A small network sees the tokens before and after a masked one and gives each
-token's probability. The corpus enters as counts of (before, token, after) over all documents,
-which the number of tokens bounds at 16.8 million and which carry all that the network could
-learn from the texts themselves. It is trained in numpy on these counts. The network's answers
-for all contexts fit in one table, so scoring a document is a sum of looked-up values: its
-pseudo-log-likelihood.
+A small network sees the words around a masked one and gives the masked word's log probability;
+a document's score is the sum over its words, its pseudo-log-likelihood. The corpus decides how
+much the network knows: its vocabulary grows with the root of the number of words, as the number
+of different words in a language does, and its window with their logarithm. For a word outside the
+vocabulary, the network predicts its shape (length and kinds of characters); the word's share of
+that shape comes from how often it occurs in all texts, which Spark counts without a bound.
+
+The network is trained in numpy, in the tasks that read the texts. Each task starts from the same
+weights, learns from all of its texts, and returns only the weights of words that it met; Spark
+averages them word by word. Training is by noise contrast: the network tells each word from words
+drawn at random, which makes its scores log probabilities without a sum over the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from math import isqrt, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.words import LOWER, WordHasher, find_words, slices
+from meterlake.llm.words import WordHasher, find_words, slices
+
+# Token 0 stands for a text's edge; shapes follow; the rest are the words of the vocabulary.
+SHAPES = 6 * 4
+HIDDEN = 16
+NOISE = 64
+BATCH = 2048
+LEARNING_RATE = 0.1
+
 
-# Token 0 stands for a text's edge; shapes follow; the rest are frequent words.
-SHAPES = 6 * 8
-TOKENS = 256
-FREQUENT_WORDS = TOKENS - SHAPES - 1
-HIDDEN = 32
+@dataclass
+class Vocabulary:
+    """Sorted hashes of the known words, each token's share of all words, and how often other words of each shape occur."""
+
+    words: np.ndarray
+    shares: np.ndarray
+    others: np.ndarray
+    window: int
 
 
 def _hashed(texts: pa.Array, hasher: WordHasher):
-    """The words of the texts with their lower-cased hashes and shape tokens."""
-    words = find_words(texts, lower=False)
-    raw = words.data
-    words.data = LOWER[raw]
-    hashes = hasher(words)
-    flags = np.zeros((3, len(raw) + 1), np.int32)
-    for row, found in zip(flags, ((raw >= 0x30) & (raw <= 0x39), raw != words.data, (raw < 0x30) | (raw > 0x39) & (raw < 0x41))):
+    """The lower-cased words of the texts with their hashes and shape tokens."""
+    words = find_words(texts)
+    data = words.data
+    counts = np.zeros((2, len(data) + 1), np.int32)
+    digit = (data >= 0x30) & (data <= 0x39)
+    for row, found in zip(counts, (digit, (data < 0x61) & ~digit)):
         np.cumsum(found, out=row[1:])
-    digits, capitals, marks = (row[words.end] - row[words.start] for row in flags)
+    digits, marks = (row[words.end] - row[words.start] for row in counts)
     length = np.digitize(words.end - words.start, [3, 5, 7, 10, 16])
-    shape = 1 + length * 8 + 4 * (digits > 0) + 2 * (capitals > 1) + (marks > 1)
-    return words, hashes, shape
+    return words, hasher(words), 1 + length * 4 + 2 * (digits > 0) + (marks > 1)
+
 
+def vocabulary_size(n_words: int) -> int:
+    """Words that the network knows: twice the root of the corpus, and 16384 that small corpora need."""
+    return (1 << 14) + 2 * isqrt(n_words)
 
-def frequent_words(docs: DataFrame, count: int = FREQUENT_WORDS) -> np.ndarray:
-    """Sorted hashes of the words that occur most often in all texts."""
+
+def window_size(n_words: int) -> int:
+    """Words seen on each side: one for every thousandfold growth of the corpus."""
+    return max(1, int(log10(max(n_words, 1)) / 3))
+
+
+def learn_vocabulary(docs: DataFrame) -> Vocabulary:
+    """The most frequent words of all texts that occur at least twice, with their counts."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for _, texts in slices(batches):
-            found, times = np.unique(_hashed(texts, hasher)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "times"])
+            _, hashes, shape = _hashed(texts, hasher)
+            found, at, times = np.unique(hashes, return_index=True, return_counts=True)
+            columns = [pa.array(found.view(np.int64)), pa.array(shape[at]), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "shape", "times"])
 
-    words = docs.select("text").mapInArrow(counts, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    top = words.orderBy(F.desc("times"), "word").limit(count).collect()
-    return np.sort(np.array([row["word"] for row in top], np.int64).view(np.uint64))
+    found = docs.select("text").mapInArrow(counts, "word long, shape long, times long")
+    words = found.groupBy("word", "shape").agg(F.sum("times").alias("times")).persist(StorageLevel.DISK_ONLY)
+    shapes = words.groupBy("shape").agg(F.sum("times").alias("times")).toArrow()
+    n_words = sum(shapes["times"].to_pylist())
+    known = words.where("times > 1").orderBy(F.desc("times"), "word").limit(vocabulary_size(n_words)).toArrow()
+    words.unpersist()
 
+    hashes, times, shape = known["word"].to_numpy().view(np.uint64), known["times"].to_numpy(), known["shape"].to_numpy()
+    order = np.argsort(hashes)
+    others = -np.bincount(shape, times, 1 + SHAPES)
+    others[shapes["shape"].to_numpy()] += shapes["times"].to_numpy()
+    weights = np.concatenate([others, times[order]]) + 0.5
+    return Vocabulary(hashes[order], weights / weights.sum(), others, window_size(n_words))
 
-def _tokens(texts: pa.Array, hasher: WordHasher, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One number for each word that holds the tokens before, at and after it, and each text's first word."""
+
+def _tokens(texts: pa.Array, hasher: WordHasher, known: np.ndarray):
+    """The words of the texts, their hashes and their tokens."""
     words, hashes, token = _hashed(texts, hasher)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        token = np.where(frequent[at] == hashes, SHAPES + 1 + at, token)
-    before, after = np.zeros_like(token), np.zeros_like(token)
-    same = words.text[1:] == words.text[:-1]
-    before[1:], after[:-1] = token[:-1] * same, token[1:] * same
-    return ((before * TOKENS + after) * TOKENS + token).astype(np.int64), words.first
+    if len(known):
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        token = np.where(known[at] == hashes, 1 + SHAPES + at, token)
+    return words, hashes, token
 
 
-def context_counts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often each token stands in each context, over all texts."""
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+def _neighbours(token: np.ndarray, text: np.ndarray, window: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The tokens 1, 2, ... words before each word and after it; 0 beyond the edges of its text."""
+    before, after = [], []
+    for distance in range(1, window + 1):
+        same = text[distance:] == text[:-distance]
+        left, right = np.zeros_like(token), np.zeros_like(token)
+        left[distance:], right[:-distance] = token[:-distance] * same, token[distance:] * same
+        before.append(left)
+        after.append(right)
+    return before, after
+
+
+class WindowNetwork:
+    """Predicts a masked token from the tokens around it."""
+
+    def __init__(self, shares: np.ndarray, weights: np.ndarray | None = None):
+        self.log_shares = np.log(shares).astype(np.float32)
+        self.cumulated = np.cumsum(shares)
+        if weights is None:
+            weights = np.random.default_rng(0).normal(0, 0.1, (len(shares), 3 * HIDDEN + 1)).astype(np.float32)
+            weights[:, 2 * HIDDEN : 3 * HIDDEN] = 0
+            weights[:, -1] = self.log_shares
+        parts = np.split(weights, [HIDDEN, 2 * HIDDEN, 3 * HIDDEN], axis=1)
+        self.before, self.after, self.out, self.bias = (np.ascontiguousarray(part, np.float32) for part in parts)
+
+    def weights(self, tokens: np.ndarray) -> np.ndarray:
+        return np.hstack([table[tokens] for table in (self.before, self.after, self.out, self.bias)])
+
+    def hidden(self, before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
+        """What the network makes of the neighbours; nearer ones weigh more."""
+        sides = zip(before, after)
+        return np.tanh(sum((self.before[left] + self.after[right]) / np.float32(k) for k, (left, right) in enumerate(sides, 1)))
+
+    def log_chances(self, token: np.ndarray, before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
+        """Log probability of each token between its neighbours."""
+        return np.einsum("ij,ij->i", self.hidden(before, after), self.out[token]) + self.bias[token, 0]
+
+
+class Trainer:
+    """Improves a network by noise contrast, with step sizes that shrink as a weight is corrected (Adagrad)."""
+
+    def __init__(self, network: WindowNetwork):
+        self.network = network
+        self.squares = {name: np.full_like(getattr(network, name), 0.01) for name in ("before", "after", "out", "bias")}
+        self.random = np.random.default_rng(1)
+
+    def _step(self, name: str, tokens: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(tokens, kind="stable")
+        ordered = tokens[order]
+        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+        rows, total = ordered[first], np.add.reduceat(slopes[order], first, axis=0)
+        squares = self.squares[name][rows] + total**2
+        self.squares[name][rows] = squares
+        getattr(self.network, name)[rows] -= LEARNING_RATE * total / np.sqrt(squares)
+
+    def learn(self, token: np.ndarray, before: list[np.ndarray], after: list[np.ndarray]) -> None:
+        """One step towards telling these tokens from noise, given their neighbours."""
+        net = self.network
+        noise = np.searchsorted(net.cumulated[:-1], self.random.random(NOISE), side="right")
+        hidden = net.hidden(before, after)
+        offset = net.log_shares + np.float32(np.log(NOISE))
+        real = np.einsum("ij,ij->i", hidden, net.out[token]) + net.bias[token, 0] - offset[token]
+        false = hidden @ net.out[noise].T + net.bias[noise, 0] - offset[noise]
+        real = -1 / (1 + np.exp(np.clip(real, -30, 30)))
+        false = 1 / (1 + np.exp(np.clip(-false, -30, 30)))
+        inner = (real[:, None] * net.out[token] + false @ net.out[noise]) * (1 - hidden**2)
+        own, drawn = real[:, None] * hidden, false.T @ hidden
+        tokens = np.concatenate([token, noise])
+        self._step("out", tokens, np.concatenate([own, drawn]))
+        self._step("bias", tokens, np.concatenate([real, false.sum(axis=0)])[:, None])
+        scaled = np.concatenate([inner / np.float32(k) for k in range(1, len(before) + 1)])
+        self._step("before", np.concatenate(before), scaled)
+        self._step("after", np.concatenate(after), scaled)
+
+
+def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The weights of a network that has learnt from every text; tasks' weights count by how often they met a token."""
+    spark = docs.sparkSession
+    columns = [f"w{k}" for k in range(3 * HIDDEN + 1)]
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, hasher = shared.value, WordHasher()
+        trainer = Trainer(WindowNetwork(known.shares))
+        times = np.zeros(len(known.shares))
         for _, texts in slices(batches):
-            found, times = np.unique(_tokens(texts, hasher, frequent)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["place", "times"])
+            words, _, token = _tokens(texts, hasher, known.words)
+            before, after = _neighbours(token, words.text, known.window)
+            for start in range(0, len(token), BATCH):
+                part = slice(start, start + BATCH)
+                trainer.learn(token[part], [side[part] for side in before], [side[part] for side in after])
+            times += np.bincount(token, minlength=len(times))
+            times[0] += len(texts)
+        met = np.flatnonzero(times)
+        for start in range(0, len(met), 1 << 14):
+            tokens = met[start : start + (1 << 14)]
+            values = trainer.network.weights(tokens) * times[tokens, None]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens), pa.array(times[tokens]), *(pa.array(row.astype(np.float32)) for row in values.T)],
+                ["token", "times", *columns],
+            )
 
-    return docs.select("text").mapInArrow(counts, "place long, times long").groupBy("place").agg(F.sum("times").alias("times"))
+    learnt = docs.select("text").mapInArrow(train, ", ".join(["token long, times double", *(f"{c} float" for c in columns)]))
+    means = learnt.groupBy("token").agg(*((F.sum(c) / F.sum("times")).cast("float").alias(c) for c in columns)).toArrow()
+    network = WindowNetwork(vocabulary.shares)
+    weights = network.weights(np.arange(len(vocabulary.shares)))
+    if len(means):
+        weights[means["token"].to_numpy()] = np.column_stack([means[c].to_numpy() for c in columns])
+    return weights
 
 
-class WindowNetwork:
-    """Predicts a masked token from the tokens before and after it."""
-
-    def __init__(self, seed: int = 0):
-        draw = np.random.default_rng(seed).normal
-        shapes = {"before": (TOKENS, HIDDEN), "after": (TOKENS, HIDDEN), "out": (HIDDEN, TOKENS)}
-        self.weights = {k: draw(0, 0.3, v).astype(np.float32) for k, v in shapes.items()} | {"bias": np.zeros(TOKENS, np.float32)}
-
-    def log_chances(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of each token in each context, and the hidden values."""
-        w = self.weights
-        hidden = np.tanh(w["before"][contexts // TOKENS] + w["after"][contexts % TOKENS])
-        scores = hidden @ w["out"] + w["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), hidden
-
-    def train(self, places: np.ndarray, times: np.ndarray, epochs: int = 12, batch: int = 2048) -> None:
-        """Fits the counts by Adam; `places` are sorted. A context weighs as the root of its count."""
-        contexts, first = np.unique(places // TOKENS, return_index=True)
-        if not len(contexts):
-            return
-        ends = np.append(first[1:], len(places))
-        total = np.add.reduceat(times, first).astype(np.float64)
-        self.weights["bias"] = np.log(np.bincount(places % TOKENS, times, TOKENS) + 1).astype(np.float32)
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        random, step = np.random.default_rng(1), 0
-        for epoch in range(epochs):
-            order = random.permutation(len(contexts))
-            for start in range(0, len(order), batch):
-                own = order[start : start + batch]
-                lengths = ends[own] - first[own]
-                cells = np.concatenate([np.arange(first[k], ends[k]) for k in own])
-                wanted = np.zeros((len(own), TOKENS), np.float32)
-                wanted[np.repeat(np.arange(len(own)), lengths), places[cells] % TOKENS] = times[cells]
-                wanted /= wanted.sum(axis=1, keepdims=True)
-                weight = np.sqrt(total[own]).astype(np.float32)[:, None]
-                weight /= weight.sum()
-                logs, hidden = self.log_chances(contexts[own])
-                wrong = (np.exp(logs) - wanted) * weight
-                inner = (wrong @ self.weights["out"].T) * (1 - hidden**2)
-                slopes = {"out": hidden.T @ wrong, "bias": wrong.sum(axis=0)}
-                for side, tokens in (("before", contexts[own] // TOKENS), ("after", contexts[own] % TOKENS)):
-                    slopes[side] = np.zeros((TOKENS, HIDDEN), np.float32)
-                    np.add.at(slopes[side], tokens, inner)
-                step += 1
-                for k, slope in slopes.items():
-                    mean, square = moments[k]
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope**2 - square)
-                    rate = 0.02 / (1 + epoch)
-                    self.weights[k] -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-
-    def table(self) -> np.ndarray:
-        """Log probability of every token in every context, in the order of a place's number."""
-        every = np.arange(TOKENS * TOKENS)
-        return np.concatenate([self.log_chances(part)[0] for part in np.split(every, 64)]).astype(np.float32).ravel()
-
-
-@lru_cache(maxsize=1)
-def _table(*weights: bytes) -> np.ndarray:
-    network = WindowNetwork()
-    for (name, old), new in zip(network.weights.items(), weights):
-        network.weights[name] = np.frombuffer(new, np.float32).reshape(old.shape)
-    return network.table()
+def rare_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For every different text with words outside the vocabulary: the mean log of how often these occur in all texts.
+
+    Columns: text_key (the text's hash) and log_count. No word is too frequent for one task here,
+    since the most frequent ones are in the vocabulary.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for part, texts in slices(batches):
+            words, hashes, token = _tokens(texts, hasher, shared.value.words)
+            rare = token <= SHAPES
+            columns = [part.column("text_key").take(pa.array(words.text[rare])), pa.array(hashes[rare].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["text_key", "word"])
+
+    words = docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(found, "text_key long, word long")
+    counted = words.withColumn("times", F.count("*").over(Window.partitionBy("word")))
+    return counted.groupBy("text_key").agg(F.avg(F.log("times")).alias("log_count"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -150,27 +239,35 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens, log_likelihood (the sum over all words of the log probability of
     each, given its neighbours) and mean_log_likelihood, which is null for texts without words.
-    Null texts count as empty. Higher values mean more usual text.
+    Null texts count as empty; repeated rows are scored alike. Higher values mean more usual text.
     """
-    frequent = frequent_words(docs)
-    counts = context_counts(docs, frequent).orderBy("place").toArrow()
-    network = WindowNetwork()
-    network.train(counts["place"].to_numpy(), counts["times"].to_numpy())
-    weights = [value.tobytes() for value in network.weights.values()]
+    vocabulary = learn_vocabulary(docs)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train_network(docs, vocabulary)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, table = WordHasher(), _table(*weights)
+        known, weights = shared.value
+        hasher, network = WordHasher(), WindowNetwork(known.shares, weights)
+        network.bias[: 1 + SHAPES, 0] -= np.log(np.maximum(known.others, 1))
         for part, texts in slices(batches):
-            places, first = _tokens(texts, hasher, frequent)
-            sums = np.concatenate([[0], np.cumsum(table[places], dtype=np.float64)])
-            likelihood, sizes = sums[first[1:]] - sums[first[:-1]], np.diff(first)
-            mean = pa.array(likelihood / np.maximum(sizes, 1), mask=sizes == 0)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), pa.array(likelihood), mean],
-                ["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"],
-            )
+            words, _, token = _tokens(texts, hasher, known.words)
+            before, after = _neighbours(token, words.text, known.window)
+            sums = np.zeros((2, len(token) + 1))
+            np.cumsum(token <= SHAPES, out=sums[0, 1:])
+            for start in range(0, len(token), BATCH):
+                own = slice(start, start + BATCH)
+                sums[1, 1:][own] = network.log_chances(token[own], [side[own] for side in before], [side[own] for side in after])
+            np.cumsum(sums[1], out=sums[1])
+            rare, likelihood = sums[:, words.first[1:]] - sums[:, words.first[:-1]]
+            columns = [part.column("doc_id"), part.column("text_key"), *map(pa.array, (np.diff(words.first), rare, likelihood))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_tokens", "n_rare", "known"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, log_likelihood double, mean_log_likelihood double"
+    scored = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        score, f"doc_id {kind}, text_key long, n_tokens long, n_rare double, known double"
+    )
+    likelihood = F.col("known") + F.when(F.col("n_rare") > 0, F.col("n_rare") * F.col("log_count")).otherwise(0)
+    return (
+        scored.join(rare_words(docs, vocabulary), "text_key", "left")
+        .select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
+        .withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
     )
