@@ -30,7 +30,7 @@ from meterlake.llm.words import WordHasher, find_words, slices
 # Token 0 stands for a text's edge; shapes follow; the rest are the words of the vocabulary.
 SHAPES = 6 * 4
 HIDDEN = 16
-NOISE = 64
+NOISE = 32
 BATCH = 2048
 LEARNING_RATE = 0.1
 
@@ -102,42 +102,46 @@ def _tokens(texts: pa.Array, hasher: WordHasher, known: np.ndarray):
     return words, hashes, token
 
 
-def _neighbours(token: np.ndarray, text: np.ndarray, window: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The tokens 1, 2, ... words before each word and after it; 0 beyond the edges of its text."""
-    before, after = [], []
-    for distance in range(1, window + 1):
-        same = text[distance:] == text[:-distance]
-        left, right = np.zeros_like(token), np.zeros_like(token)
-        left[distance:], right[:-distance] = token[:-distance] * same, token[distance:] * same
-        before.append(left)
-        after.append(right)
-    return before, after
+def _stretches(count: int, window: int) -> Iterator[tuple[slice, slice]]:
+    """Words to handle at once, with the neighbours that they need on both sides, and which of them are no mere neighbours."""
+    for start in range(0, count, BATCH):
+        first, end = max(0, start - window), min(count, start + BATCH)
+        yield slice(first, min(count, end + window)), slice(start - first, end - first)
 
 
 class WindowNetwork:
-    """Predicts a masked token from the tokens around it."""
+    """Predicts a masked token from the tokens around it.
 
-    def __init__(self, shares: np.ndarray, weights: np.ndarray | None = None):
+    Each token has one row of weights: what it says to the words after it, what it says to the
+    words before it, how it answers to what its neighbours say, and how likely it is by itself.
+    """
+
+    def __init__(self, shares: np.ndarray, window: int, weights: np.ndarray | None = None):
+        self.window = window
         self.log_shares = np.log(shares).astype(np.float32)
-        self.cumulated = np.cumsum(shares)
         if weights is None:
             weights = np.random.default_rng(0).normal(0, 0.1, (len(shares), 3 * HIDDEN + 1)).astype(np.float32)
             weights[:, 2 * HIDDEN : 3 * HIDDEN] = 0
             weights[:, -1] = self.log_shares
-        parts = np.split(weights, [HIDDEN, 2 * HIDDEN, 3 * HIDDEN], axis=1)
-        self.before, self.after, self.out, self.bias = (np.ascontiguousarray(part, np.float32) for part in parts)
-
-    def weights(self, tokens: np.ndarray) -> np.ndarray:
-        return np.hstack([table[tokens] for table in (self.before, self.after, self.out, self.bias)])
-
-    def hidden(self, before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
-        """What the network makes of the neighbours; nearer ones weigh more."""
-        sides = zip(before, after)
-        return np.tanh(sum((self.before[left] + self.after[right]) / np.float32(k) for k, (left, right) in enumerate(sides, 1)))
-
-    def log_chances(self, token: np.ndarray, before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
+        self.weights = weights
+
+    def hidden(self, rows: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """What the network makes of each word's neighbours in its text; nearer ones weigh more, and edges count as words."""
+        before, after = rows[:, :HIDDEN], rows[:, HIDDEN : 2 * HIDDEN]
+        first, last = np.split(self.weights[0, : 2 * HIDDEN], 2)
+        said = np.zeros((len(rows), HIDDEN), np.float32)
+        for k in range(1, self.window + 1):
+            same = (text[k:] == text[:-k])[:, None]
+            said[k:] += np.where(same, before[:-k], first) / np.float32(k)
+            said[:k] += first / np.float32(k)
+            said[:-k] += np.where(same, after[k:], last) / np.float32(k)
+            said[-k:] += last / np.float32(k)
+        return np.tanh(said)
+
+    def log_chances(self, token: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Log probability of each token between its neighbours."""
-        return np.einsum("ij,ij->i", self.hidden(before, after), self.out[token]) + self.bias[token, 0]
+        rows = self.weights.take(token, axis=0)
+        return np.einsum("ij,ij->i", self.hidden(rows, text), rows[:, 2 * HIDDEN : -1]) + rows[:, -1]
 
 
 class Trainer:
@@ -145,36 +149,49 @@ class Trainer:
 
     def __init__(self, network: WindowNetwork):
         self.network = network
-        self.squares = {name: np.full_like(getattr(network, name), 0.01) for name in ("before", "after", "out", "bias")}
+        self.squares = np.full_like(network.weights, 0.01)
+        self.cumulated = np.cumsum(np.exp(network.log_shares, dtype=np.float64))[:-1]
         self.random = np.random.default_rng(1)
 
-    def _step(self, name: str, tokens: np.ndarray, slopes: np.ndarray) -> None:
+    def _step(self, tokens: np.ndarray, slopes: np.ndarray) -> None:
         order = np.argsort(tokens, kind="stable")
         ordered = tokens[order]
         first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        rows, total = ordered[first], np.add.reduceat(slopes[order], first, axis=0)
-        squares = self.squares[name][rows] + total**2
-        self.squares[name][rows] = squares
-        getattr(self.network, name)[rows] -= LEARNING_RATE * total / np.sqrt(squares)
+        total = np.add.reduceat(slopes.take(order, axis=0), first, axis=0)
+        squares = self.squares.take(ordered[first], axis=0) + total**2
+        self.squares[ordered[first]] = squares
+        self.network.weights[ordered[first]] -= LEARNING_RATE * total / np.sqrt(squares)
 
-    def learn(self, token: np.ndarray, before: list[np.ndarray], after: list[np.ndarray]) -> None:
-        """One step towards telling these tokens from noise, given their neighbours."""
+    def learn(self, token: np.ndarray, text: np.ndarray, own: slice = slice(None)) -> None:
+        """One step towards telling the words in `own` from noise, given their neighbours."""
         net = self.network
-        noise = np.searchsorted(net.cumulated[:-1], self.random.random(NOISE), side="right")
-        hidden = net.hidden(before, after)
-        offset = net.log_shares + np.float32(np.log(NOISE))
-        real = np.einsum("ij,ij->i", hidden, net.out[token]) + net.bias[token, 0] - offset[token]
-        false = hidden @ net.out[noise].T + net.bias[noise, 0] - offset[noise]
-        real = -1 / (1 + np.exp(np.clip(real, -30, 30)))
-        false = 1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        inner = (real[:, None] * net.out[token] + false @ net.out[noise]) * (1 - hidden**2)
-        own, drawn = real[:, None] * hidden, false.T @ hidden
-        tokens = np.concatenate([token, noise])
-        self._step("out", tokens, np.concatenate([own, drawn]))
-        self._step("bias", tokens, np.concatenate([real, false.sum(axis=0)])[:, None])
-        scaled = np.concatenate([inner / np.float32(k) for k in range(1, len(before) + 1)])
-        self._step("before", np.concatenate(before), scaled)
-        self._step("after", np.concatenate(after), scaled)
+        noise = np.searchsorted(self.cumulated, self.random.random(NOISE), side="right")
+        rows, drawn = net.weights.take(token, axis=0), net.weights.take(noise, axis=0)
+        answers, noise_answers = rows[:, 2 * HIDDEN : -1], drawn[:, 2 * HIDDEN : -1]
+        hidden = net.hidden(rows, text)
+        noisiness = net.log_shares + np.float32(np.log(NOISE))
+        learnt = np.zeros(len(token), np.float32)
+        learnt[own] = 1
+        real = np.einsum("ij,ij->i", hidden, answers) + rows[:, -1] - noisiness[token]
+        real = -learnt / (1 + np.exp(np.minimum(real, 30)))
+        false = hidden @ noise_answers.T + (drawn[:, -1] - noisiness[noise])
+        false = learnt[:, None] / (1 + np.exp(np.minimum(-false, 30)))
+        said = (real[:, None] * answers + false @ noise_answers) * (1 - hidden**2)
+
+        # One row of slopes for each word, each drawn word, and the edge of a text.
+        slopes = np.zeros((len(token) + NOISE + 1, 3 * HIDDEN + 1), np.float32)
+        words, edge, ones = slopes[: len(token)], slopes[-1], np.ones(len(token), np.float32)
+        for k in range(1, net.window + 1):
+            part = said / np.float32(k)
+            total = ones @ part
+            same = (text[k:] == text[:-k])[:, None]
+            for side, heard, into in ((slice(0, HIDDEN), part[k:], words[:-k]), (slice(HIDDEN, 2 * HIDDEN), part[:-k], words[k:])):
+                inside = heard * same
+                into[:, side] += inside
+                edge[side] += total - ones[: len(inside)] @ inside
+        words[:, 2 * HIDDEN : -1], words[:, -1] = real[:, None] * hidden, real
+        slopes[len(token) : -1, 2 * HIDDEN : -1], slopes[len(token) : -1, -1] = false.T @ hidden, false.sum(axis=0)
+        self._step(np.concatenate([token, noise, [0]]), slopes)
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -185,20 +202,18 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, hasher = shared.value, WordHasher()
-        trainer = Trainer(WindowNetwork(known.shares))
+        trainer = Trainer(WindowNetwork(known.shares, known.window))
         times = np.zeros(len(known.shares))
         for _, texts in slices(batches):
             words, _, token = _tokens(texts, hasher, known.words)
-            before, after = _neighbours(token, words.text, known.window)
-            for start in range(0, len(token), BATCH):
-                part = slice(start, start + BATCH)
-                trainer.learn(token[part], [side[part] for side in before], [side[part] for side in after])
+            for part, own in _stretches(len(token), known.window):
+                trainer.learn(token[part], words.text[part], own)
             times += np.bincount(token, minlength=len(times))
             times[0] += len(texts)
         met = np.flatnonzero(times)
         for start in range(0, len(met), 1 << 14):
             tokens = met[start : start + (1 << 14)]
-            values = trainer.network.weights(tokens) * times[tokens, None]
+            values = trainer.network.weights[tokens] * times[tokens, None]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tokens), pa.array(times[tokens]), *(pa.array(row.astype(np.float32)) for row in values.T)],
                 ["token", "times", *columns],
@@ -206,8 +221,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     learnt = docs.select("text").mapInArrow(train, ", ".join(["token long, times double", *(f"{c} float" for c in columns)]))
     means = learnt.groupBy("token").agg(*((F.sum(c) / F.sum("times")).cast("float").alias(c) for c in columns)).toArrow()
-    network = WindowNetwork(vocabulary.shares)
-    weights = network.weights(np.arange(len(vocabulary.shares)))
+    weights = WindowNetwork(vocabulary.shares, vocabulary.window).weights
     if len(means):
         weights[means["token"].to_numpy()] = np.column_stack([means[c].to_numpy() for c in columns])
     return weights
@@ -246,16 +260,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights = shared.value
-        hasher, network = WordHasher(), WindowNetwork(known.shares, weights)
-        network.bias[: 1 + SHAPES, 0] -= np.log(np.maximum(known.others, 1))
+        hasher, network = WordHasher(), WindowNetwork(known.shares, known.window, weights)
+        among_others = np.zeros(len(weights))
+        among_others[: 1 + SHAPES] = np.log(np.maximum(known.others, 1))
         for part, texts in slices(batches):
             words, _, token = _tokens(texts, hasher, known.words)
-            before, after = _neighbours(token, words.text, known.window)
             sums = np.zeros((2, len(token) + 1))
             np.cumsum(token <= SHAPES, out=sums[0, 1:])
-            for start in range(0, len(token), BATCH):
-                own = slice(start, start + BATCH)
-                sums[1, 1:][own] = network.log_chances(token[own], [side[own] for side in before], [side[own] for side in after])
+            sums[1, 1:] -= among_others[token]
+            done = 1
+            for stretch, own in _stretches(len(token), known.window):
+                chances = network.log_chances(token[stretch], words.text[stretch])[own]
+                sums[1, done : done + len(chances)] += chances
+                done += len(chances)
             np.cumsum(sums[1], out=sums[1])
             rare, likelihood = sums[:, words.first[1:]] - sums[:, words.first[:-1]]
             columns = [part.column("doc_id"), part.column("text_key"), *map(pa.array, (np.diff(words.first), rare, likelihood))]

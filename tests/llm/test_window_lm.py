@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from meterlake.llm.window_lm import (
-    BATCH, SHAPES, Trainer, WindowNetwork, learn_vocabulary, score_documents, vocabulary_size, window_size,
+    BATCH, HIDDEN, SHAPES, Trainer, WindowNetwork, _stretches, learn_vocabulary, score_documents, vocabulary_size, window_size,
 )
 
 
@@ -45,17 +45,33 @@ def test_scores_are_nearly_log_probabilities():
     """Trained on pairs where one token always follows another, made up for the test."""
     draw = np.random.default_rng(2)
     shares = np.full(SHAPES + 41, 1 / (SHAPES + 41))
-    network = WindowNetwork(shares)
+    network = WindowNetwork(shares, 1)
     trainer = Trainer(network)
+    every = np.arange(1, len(shares))
+    follower = np.roll(every, 1)
+    text = np.arange(2 * BATCH) // 2
     for _ in range(300):
-        before = draw.integers(0, len(shares), BATCH)
-        trainer.learn((before + 1) % len(shares), [before], [np.zeros_like(before)])
-    every = np.arange(len(shares))
-    scores = network.hidden([every], [np.zeros_like(every)]) @ network.out.T + network.bias[:, 0]
-    assert (scores.argmax(axis=1) == (every + 1) % len(shares)).mean() > 0.9
+        first = draw.integers(0, len(every), BATCH)
+        trainer.learn(np.column_stack([every[first], follower[first]]).ravel(), text)
+    pairs = np.column_stack([every, follower]).ravel()
+    hidden = network.hidden(network.weights[pairs], np.arange(len(pairs)) // 2)[1::2]
+    scores = hidden @ network.weights[:, 2 * HIDDEN : -1].T + network.weights[:, -1]
+    assert (scores.argmax(axis=1) == follower).mean() > 0.9
     assert abs(np.log(np.exp(scores).sum(axis=1)).mean()) < 0.3
 
 
+def test_scores_do_not_depend_on_how_words_are_batched(spark, monkeypatch):
+    docs = documents(spark, invented_texts(30))
+    vocabulary = learn_vocabulary(docs)
+    network = WindowNetwork(vocabulary.shares, 2)
+    network.weights[:] = np.random.default_rng(4).normal(size=network.weights.shape)
+    token, text = np.arange(50) % len(vocabulary.shares), np.arange(50) // 7
+    whole = network.log_chances(token, text)
+    monkeypatch.setattr("meterlake.llm.window_lm.BATCH", 4)
+    parts = [network.log_chances(token[part], text[part])[own] for part, own in _stretches(50, 2)]
+    assert np.allclose(np.concatenate(parts), whole, atol=1e-5)
+
+
 def test_vocabulary_and_window_grow_with_the_corpus():
     sizes = [10**k for k in range(4, 14, 3)]
     assert all(vocabulary_size(a) < vocabulary_size(b) and window_size(a) < window_size(b) for a, b in zip(sizes, sizes[1:]))
