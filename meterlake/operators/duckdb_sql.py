@@ -9,6 +9,8 @@ double, as Spark's `round` does.
 
 from __future__ import annotations
 
+from meterlake.operators.month_drift import CODES, MEASURES
+
 RAW_COLS = (
     "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
     "RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, "
@@ -670,3 +672,44 @@ FROM silver JOIN (
     quantile_cont(fare_amount, 0.5) AS median_fare, quantile_cont(fare_amount, 0.75) AS q3
   FROM silver GROUP BY ALL) USING (PULocationID, DOLocationID)
 WHERE fare_amount > q3 + 3 * (q3 - q1) + 0.001 OR fare_amount < q1 - 3 * (q3 - q1) - 0.001""")
+
+FLEET_UTILISATION_SQL = f"""WITH shift AS ({VEHICLE_SHIFTS_SQL}),
+{_VEHICLE_TRIPS},
+cuts AS (SELECT vehicle_id, s AS since FROM valid UNION SELECT vehicle_id, e FROM valid
+  UNION SELECT vehicle_id, unnest(generate_series(date_trunc('hour', shift_start), shift_end, INTERVAL 1 HOUR)) FROM shift),
+spans AS (SELECT vehicle_id, since, lead(since) OVER (PARTITION BY vehicle_id ORDER BY since) AS until FROM cuts),
+told AS (
+  SELECT *, date_diff('microsecond', since, until) AS us,
+    EXISTS (SELECT 1 FROM valid v WHERE v.vehicle_id = p.vehicle_id AND v.s <= p.since AND v.e >= p.until) AS busy
+  FROM spans p WHERE EXISTS (
+    SELECT 1 FROM shift t WHERE t.vehicle_id = p.vehicle_id AND t.shift_start <= p.since AND t.shift_end >= p.until))
+SELECT date_trunc('hour', since) AS hour_start, count(DISTINCT vehicle_id) AS vehicles,
+  sum(us) / CAST(60000000 AS DOUBLE) AS shift_minutes,
+  coalesce(sum(us) FILTER (busy), 0) / CAST(60000000 AS DOUBLE) AS occupied_minutes,
+  (coalesce(sum(us) FILTER (busy), 0) / CAST(60000000 AS DOUBLE)) / (sum(us) / CAST(60000000 AS DOUBLE)) * 100 AS utilisation_pct
+FROM told GROUP BY 1"""
+
+
+def _column_drift(name: str, ordered: bool) -> str:
+    """One column's drift: every month's counts of values next to those of the month before."""
+    value = f"CAST({name} AS DOUBLE) + 0.0" if ordered else name
+    gap = "max(abs(up_now / all_now - up_before / all_before))" if ordered else "CAST(sum(abs(CAST(now AS HUGEINT) * all_before - CAST(before AS HUGEINT) * all_now)) AS DOUBLE) / (2.0::DOUBLE * max(all_now) * max(all_before))"
+    return f"""SELECT m AS month_start, '{name}' AS column_name, any_value(null_now) AS null_share,
+  any_value(null_before) AS previous_null_share, {gap} AS drift
+FROM (
+  SELECT m, v, now, before, null_now, null_before,
+    sum(now) OVER (PARTITION BY m ORDER BY v) AS up_now, sum(before) OVER (PARTITION BY m ORDER BY v) AS up_before,
+    nullif(sum(now) OVER (PARTITION BY m), 0) AS all_now, nullif(sum(before) OVER (PARTITION BY m), 0) AS all_before
+  FROM (
+    SELECT a.m, {value} AS v, count({name}) FILTER (t.m = a.m) AS now,
+      count({name}) FILTER (t.m < a.m) AS before
+    FROM months a JOIN trips t ON t.m = a.m OR t.m = a.m - INTERVAL 1 MONTH GROUP BY ALL)
+  JOIN (SELECT m, (count(*) - count({name})) / count(*) AS null_now FROM trips GROUP BY m) USING (m)
+  JOIN (SELECT m + INTERVAL 1 MONTH AS m, (count(*) - count({name})) / count(*) AS null_before FROM trips GROUP BY m) USING (m))
+GROUP BY m"""
+
+
+MONTH_DRIFT_SQL = """WITH trips AS (
+  SELECT *, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS m FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL),
+months AS (SELECT DISTINCT m FROM trips)
+""" + "\nUNION ALL\n".join([_column_drift(name, True) for name in MEASURES] + [_column_drift(name, False) for name in CODES])

@@ -79,6 +79,36 @@ def shifts(trips: DataFrame, pause: dt.timedelta = SHIFT_BREAK) -> DataFrame:
     )
 
 
+def _clock_hour(moment: Column) -> Column:
+    """The clock hour that holds a moment; no session time zone has a part in it."""
+    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
+def fleet_utilisation(trips: DataFrame, pause: dt.timedelta = SHIFT_BREAK) -> DataFrame:
+    """Per clock hour, the vehicles on shift, the time they are on shift and the time they carry passengers.
+
+    Each trip adds to its shift the time from the last dropoff before it, or from its pickup if it
+    opens the shift, to its own dropoff. These pieces don't overlap, so they are cut at whole hours
+    and summed without looking at a shift as a whole.
+    """
+    ends = trips.groupBy("vehicle_id", F.col("pickup_datetime").alias("start")).agg(F.max("dropoff_datetime").alias("end"))
+    rows = with_running(ends.withColumn("day", F.to_date("start")), "busy_until", F.max, F.col("end"), ("vehicle_id", "day"), [F.col("start")])
+    opens = F.col("busy_until").isNull() | (F.col("start") >= F.col("busy_until") + F.lit(pause))
+    pieces = rows.withColumn("since", F.when(opens, F.col("start")).otherwise(F.col("busy_until"))).filter("end > since")
+    last = _clock_hour(F.col("end") - F.lit(dt.timedelta(microseconds=1)))
+    hours = F.sequence(_clock_hour(F.col("since")), last, F.lit(dt.timedelta(hours=1)))
+    cut = pieces.select("*", F.explode(hours).alias("hour_start"))
+    until = F.least(F.col("end"), F.col("hour_start") + F.lit(dt.timedelta(hours=1)))
+    on_shift = _micros_between(F.greatest("since", "hour_start"), until)
+    occupied = F.greatest(F.lit(0), _micros_between(F.greatest("start", "since", "hour_start"), until))
+    by_vehicle = cut.groupBy("hour_start", "vehicle_id").agg(F.sum(on_shift).alias("on_shift"), F.sum(occupied).alias("occupied"))
+    return by_vehicle.groupBy("hour_start").agg(
+        F.count("*").alias("vehicles"),
+        (F.sum("on_shift") / MICROS_PER_MINUTE).alias("shift_minutes"),
+        (F.sum("occupied") / MICROS_PER_MINUTE).alias("occupied_minutes"),
+    ).withColumn("utilisation_pct", F.col("occupied_minutes") / F.col("shift_minutes") * 100)
+
+
 def dwell_turnover(trips: DataFrame) -> DataFrame:
     """Per dropoff zone and hour: dropoffs, how many of the vehicles pick up next in the same zone, and the median wait.
 

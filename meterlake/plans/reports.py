@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators import profiling, quality, serving, silver as silver_ops, trip_insights, vehicles
+from meterlake.operators import month_drift as drift, profiling, quality, serving, silver as silver_ops, trip_insights, vehicles
 from meterlake.operators import gold as gold_ops
 from meterlake.operators import marts
 from meterlake.plans import inputs
@@ -204,6 +204,16 @@ def zone_dwell_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.dwell_turnover(vehicles.valid_trips(inputs.vehicle_log(spark, data_dir)))
 
 
+def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour, how many vehicles are on shift and how much of their time they carry passengers."""
+    return vehicles.fleet_utilisation(vehicles.valid_trips(inputs.vehicle_log(spark, data_dir)))
+
+
+def month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each raw column changed against the month before."""
+    return drift.month_drift(inputs.raw_trips(spark, data_dir))
+
+
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips charged far outside what their route normally costs."""
     return trip_insights.fare_outliers(inputs.silver(spark, data_dir))
