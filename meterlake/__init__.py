@@ -9,4 +9,4 @@ Every function builds a Spark logical plan; nothing is collected to the driver
 beyond scalar counts.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -20,14 +20,11 @@ settled between slices is settled when they are read or merged.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from meterlake.functions.clock import as_clock, as_instant, ntz_literal
@@ -103,6 +100,11 @@ class FeedPaths:
     def daily(self) -> str:
         return self.table("daily_revenue")
 
+    @property
+    def counted(self) -> str:
+        """What each trip counts for in the daily revenue."""
+        return self.table("daily_revenue_trips")
+
     @property
     def history(self) -> str:
         return self.table("trip_history")
@@ -271,55 +273,57 @@ def read_silver_feed(spark: SparkSession, paths: FeedPaths, fanout: int = FANOUT
 DAY_SUMS = ["trips", "revenue", "revenue_n", "fares", "fares_n"]
 
 
-def _changed_days(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new messages of a trip change in the daily sums, given the state that counts so far."""
-    before = state.get if state.exists else None
-    # Rank of the message, then whether the trip is live, its date and its amounts.
-    rows = [row[1:] for part in parts for row in part.astype(object).where(part.notna(), None).itertuples(index=False, name=None)]
-    best = max(rows, key=lambda row: row[:4])
-    best = (*best[:5], None if best[5] is None else int(best[5]), *best[6:])
-    if before is None or best[:4] > tuple(before[:4]):
-        state.update(best)
-        counted = [(*x[5:], times) for x, times in ((before, -1), (best, 1)) if x is not None and x[4]]
-        yield pd.DataFrame(counted, columns=["day", "total_amount", "fare_amount", "times"]).astype({"day": "Int32"})
-
-
 def _add_up_days(parts: DataFrame) -> DataFrame:
     sums = [F.sum(c).cast(SUM_TYPE if c in ("revenue", "fares") else "long").alias(c) for c in DAY_SUMS]
     return parts.groupBy("trip_date").agg(*sums)
 
 
-def add_days(spark: SparkSession, changes: DataFrame, batch_id: int, paths: FeedPaths, fanout: int = FANOUT) -> None:
-    """Store what a batch changes in the daily sums; a replayed batch changes nothing."""
-    date, times = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")), F.col("times")
-    amounts = {"revenue": micros("total_amount"), "fares": micros("fare_amount")}
-    signed = changes.select(
-        date.alias("trip_date"), times.alias("trips"), *((amount * times).alias(name) for name, amount in amounts.items()),
-        *(F.when(amount.isNotNull(), times).alias(f"{name}_n") for name, amount in amounts.items()),
-    )
-    add_slice(spark, paths.daily, batch_id, _add_up_days(signed), _add_up_days, fanout)
+def changed_trips(counted: DataFrame, before: DataFrame | None) -> DataFrame:
+    """What new states of trips change: each that outranks its trip's state before, and that one with `times` -1."""
+    fresh = counted.withColumn("times", F.lit(1))
+    if before is None:
+        return fresh.filter("live")
+    columns = [c for c in counted.columns if c != "trip_key"]
+    rank = ("revision", "published_at", "feed_offset", "feed_partition")
+    old = winners(before.join(counted.select("trip_key"), "trip_key", "left_semi")).select("trip_key", F.struct(*columns).alias("old"))
+    both = fresh.join(old, "trip_key", "left")
+    newer = both.filter(F.col("old").isNull() | (F.struct(*rank) > F.struct(*(F.col(f"old.{c}").alias(c) for c in rank))))
+    sides = F.array(F.struct(*columns, "times"), F.struct(*(F.col(f"old.{c}").alias(c) for c in columns), F.lit(-1).alias("times")))
+    return newer.select("trip_key", F.inline(sides)).filter("live")
+
+
+def add_days(spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths, fanout: int = FANOUT) -> None:
+    """Store what a batch of well-formed messages changes in the daily sums; a replayed batch changes nothing.
+
+    What each trip counts for is kept beside the sums. A correction or void takes that back and
+    adds the new amounts, so that only the days of the batch's own trips change.
+    """
+    counted = winners(batch.select(
+        "trip_key", "revision", "published_at", "feed_offset", "feed_partition",
+        (F.col("status") != VOIDED).alias("live"), _trip_date().alias("trip_date"), "total_amount", "fare_amount",
+    )).persist()
+    try:
+        earlier = live_slices(spark, paths.counted, fanout, range(batch_id))
+        changes = changed_trips(counted, read_slices(spark, earlier) if earlier else None)
+        times, amounts = F.col("times"), {"revenue": micros("total_amount"), "fares": micros("fare_amount")}
+        signed = changes.select(
+            "trip_date", times.alias("trips"), *((amount * times).alias(name) for name, amount in amounts.items()),
+            *(F.when(amount.isNotNull(), times).alias(f"{name}_n") for name, amount in amounts.items()),
+        )
+        add_slice(spark, paths.daily, batch_id, _add_up_days(signed), _add_up_days, fanout)
+        # Written last: until then, a replay finds the trips as they were before the batch.
+        add_slice(spark, paths.counted, batch_id, counted, winners, fanout)
+    finally:
+        counted.unpersist()
 
 
 def run_daily(
     spark: SparkSession, paths: FeedPaths, timeout_s: float | None = None, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Bring the daily sums up to date with every landed message.
-
-    The stream's state holds what each trip counts for. A correction or void takes that back and
-    adds the new amounts, so a batch touches only its own trips and their days.
-    """
-    rank = "revision int, published bigint, feed_offset bigint, feed_partition int"
-    counts = "live boolean, day int, total_amount double, fare_amount double"
-    messages = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages).select(
-        "trip_key", "revision", F.unix_micros(as_instant(F.col("published_at"))).alias("published"), "feed_offset", "feed_partition",
-        (F.col("status") != VOIDED).alias("live"), F.unix_date(_trip_date()).alias("day"), "total_amount", "fare_amount",
-    )
-    changes = messages.groupBy("trip_key").applyInPandasWithState(
-        _changed_days, "day int, total_amount double, fare_amount double, times int", f"{rank}, {counts}", "append", "NoTimeout"
-    )
-    writer = changes.writeStream.foreachBatch(lambda df, batch_id: add_days(spark, df, batch_id, paths)).option(
-        "checkpointLocation", paths.checkpoint("daily")
-    )
+    """Bring the daily sums up to date with every landed message."""
+    writer = file_stream(spark).schema(MESSAGE_SCHEMA).parquet(paths.messages).writeStream.foreachBatch(
+        lambda df, batch_id: add_days(spark, df, batch_id, paths)
+    ).option("checkpointLocation", paths.checkpoint("daily"))
     return settle([start_stream(writer, every)], every, timeout_s)
 
 

@@ -234,6 +234,33 @@ def test_daily_sums_follow_corrections_of_missing_values(spark, scratch_dir):
         assert got == expected
 
 
+def test_daily_sums_take_trips_back_across_merges_and_stops(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    src = os.path.join(scratch_dir, "feed")
+    os.makedirs(src)
+    _split(os.path.join(sf001, "trip_feed.parquet"), src, 1, "feed")
+    paths = jobs.FeedPaths(os.path.join(scratch_dir, "lake"))
+    jobs.run_ingest(spark, src, paths)
+    messages = jobs.read_messages(spark, paths)
+    parts = [messages.filter(F.pmod(F.xxhash64("feed_offset", "feed_partition"), F.lit(5)) == n) for n in range(5)]
+    for number, part in enumerate(parts):
+        jobs.add_days(spark, part, number, paths, fanout=2)
+        # A stop between the sums and the trips: the replay counts nothing twice.
+        os.rename(f"{paths.counted}/tier=0/slice={number}/_SUCCESS", f"{paths.counted}/tier=0/slice={number}/_stopped")
+        jobs.add_days(spark, part, number, paths, fanout=2)
+    _same(jobs.read_daily(spark, paths, 2), duckdb_for(sf001), feed_sql.FEED_DAILY_REVENUE_SQL)
+
+
+def test_daily_sums_call_no_python_for_each_trip(spark, scratch_dir, monkeypatch):
+    paths, plans = jobs.FeedPaths(os.path.join(scratch_dir, "lake")), []
+    monkeypatch.setattr(jobs, "add_slice", lambda spark, root, batch_id, rows, *_: plans.append(rows._jdf.queryExecution().toString()))
+    spark.createDataFrame([], jobs.MESSAGE_SCHEMA).write.parquet(f"{paths.messages}/batch=0")
+    jobs.run_daily(spark, paths)
+    jobs.add_days(spark, spark.read.schema(jobs.MESSAGE_SCHEMA).parquet(paths.messages), 1, paths)
+    assert plans and not any("Pandas" in plan or "Python" in plan for plan in plans)
+
+
 def test_feed_tables_of_odd_rows(spark, odd_dir):
     con = duckdb_for(odd_dir)
     _same(feed_queries.feed_silver_stream(spark, odd_dir), con, feed_sql.FEED_SILVER_STREAM_SQL)
