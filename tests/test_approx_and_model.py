@@ -75,6 +75,24 @@ def test_fare_model_halves_the_baseline_error(spark, sf001):
     assert abs(stats.rmse - report.rmse) < 1e-9
 
 
+def _metered_trips(spark, rows):
+    """Trips from January to March, in one partition, whose fares follow from their distance."""
+    pickup = F.expr("timestampadd(MINUTE, id * 37 % 120000, timestamp_ntz'2024-01-01 00:00:00')")
+    return spark.range(0, rows, 1, 1).select(
+        pickup.alias("tpep_pickup_datetime"), F.timestamp_add("MINUTE", F.lit(12), pickup).alias("tpep_dropoff_datetime"),
+        (F.col("id") % 20 + 1.0).alias("trip_distance"), (3.0 + 2 * (F.col("id") % 20 + 1.0)).alias("fare_amount"),
+        F.lit(12.0).alias("trip_duration_minutes"), F.hour(pickup).alias("pickup_hour"), F.dayofweek(pickup).alias("pickup_day_of_week"),
+        F.lit(1).alias("passenger_count"), F.lit(1).alias("RatecodeID"),
+    )
+
+
+def test_fitting_reads_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(fare_model, "ROWS_PER_TASK", 500)
+    for rows in (4000, 8000):
+        sizes = fare_model.spread(_metered_trips(spark, rows)).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.sum() == rows and sizes.max() < 1000
+
+
 def test_model_features_exclude_money(spark):
     used = set(fare_model.NUMERIC_FEATURES) | set(fare_model.CATEGORICAL_FEATURES)
     money = {"fare_amount", "total_amount", "tip_amount", "tip_percentage", "fare_per_mile", "extra",
