@@ -93,6 +93,20 @@ def test_fitting_reads_partitions_of_bounded_size(spark, monkeypatch):
         assert sizes.sum() == rows and sizes.max() < 1000
 
 
+def test_training_spreads_its_trips_and_learns_as_well(spark, monkeypatch):
+    trips, spread, parts = _metered_trips(spark, 3000), fare_model.spread, []
+
+    def noted(rows):
+        parts.append(spread(rows).rdd.getNumPartitions())
+        return spread(rows)
+
+    monkeypatch.setattr(fare_model, "spread", noted)
+    monkeypatch.setattr(fare_model, "ROWS_PER_TASK", 500)
+    report = fare_model.evaluate(fare_model.train(trips, max_iter=2), trips).first()
+    assert parts[0] > 1 and report.train_rows + report.test_rows == 3000
+    assert report.rmse <= 0.5 * report.baseline_rmse
+
+
 def test_model_features_exclude_money(spark):
     used = set(fare_model.NUMERIC_FEATURES) | set(fare_model.CATEGORICAL_FEATURES)
     money = {"fare_amount", "total_amount", "tip_amount", "tip_percentage", "fare_per_mile", "extra",
